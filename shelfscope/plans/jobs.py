@@ -312,7 +312,7 @@ def compact_table(
     n = max(1, math.ceil(rows / target_file_rows))
     keys = [partition_by, *cluster_by]
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    return storage.publish(laid_out, target, name, partition_by=partition_by).select(*df.columns)
+    return storage.publish(laid_out, target, name, partition_by=partition_by, arrange=False).select(*df.columns)
 
 
 def backup_table(df: DataFrame, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators import analytics as A
 from shelfscope.operators import dashboard as D
 from shelfscope.operators import derive, policies, quality, views
 from shelfscope.operators import executive as E
@@ -26,6 +27,7 @@ from shelfscope.operators import supply as C
 from shelfscope.plans import jobs
 from shelfscope.sources import pos_feed
 from shelfscope.session import checkpoint_root
+from shelfscope.streaming import pos_stream
 from shelfscope.sources.tables import DEFAULT_AS_OF, Tables, load_tables
 
 RUN_TIME = dt.datetime(DEFAULT_AS_OF.year, DEFAULT_AS_OF.month, DEFAULT_AS_OF.day, 6, 0, tzinfo=dt.timezone.utc)
@@ -441,3 +443,55 @@ def dashboard_refresh(spark, path):
 def pos_lines(spark, path) -> DataFrame:
     """The point-of-sale feed as clean sales lines (batch)."""
     return pos_feed.pos_sales_lines(tables(spark, path).pos_events)
+
+
+# --------------------------------------------------------------- analytics
+def abc_analysis(spark, path):
+    return A.abc_analysis(tables(spark, path))
+
+
+def approx_unique_customers(spark, path):
+    return A.approx_unique_customers(tables(spark, path))
+
+
+def approx_basket_percentiles(spark, path):
+    return A.approx_basket_percentiles(tables(spark, path))
+
+
+def demand_forecast(spark, path):
+    return A.demand_forecast(tables(spark, path))
+
+
+def churn_propensity(spark, path):
+    return A.churn_propensity(tables(spark, path))
+
+
+def sales_anomalies(spark, path):
+    return A.sales_anomalies(tables(spark, path))
+
+
+def customer_journey(spark, path):
+    return A.customer_journey(tables(spark, path))
+
+
+# --------------------------------------------------------------- streaming
+def _run_stream(spark, path, table, job, label):
+    target = scratch_location(spark, label)
+    query = job(spark, f"{path}/{table}.parquet", target, f"{target}/_checkpoint")
+    query.awaitTermination()
+    return target
+
+
+def stream_pos_ingest(spark, path):
+    """Runs the ingest stream over the whole feed, then returns the lines it wrote."""
+    return pos_stream.ingested_lines(spark, _run_stream(spark, path, "pos_events", pos_stream.stream_pos_ingest, "pos-stream"))
+
+
+def stream_store_hourly_revenue(spark, path):
+    target = _run_stream(spark, path, "pos_events", pos_stream.stream_store_hourly_revenue, "hourly-stream")
+    return pos_stream.store_hourly_revenue(spark, target)
+
+
+def stream_stock_alerts(spark, path):
+    target = _run_stream(spark, path, "inventory_snapshots", pos_stream.stream_stock_alerts, "alerts-stream")
+    return pos_stream.current_stock_alerts(spark, target)

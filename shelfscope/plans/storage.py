@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -79,13 +84,18 @@ def publish(
     name: str,
     version: str | None = None,
     partition_by: str | list[str] | None = None,
+    arrange: bool = True,
 ) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and repoint readers to it; return the new version."""
+    """Write ``df`` as a new version of table ``name`` and repoint readers to it; return the new version.
+
+    With ``partition_by`` and ``arrange`` the rows are first range-partitioned
+    on the storage key; pass ``arrange=False`` when ``df`` is already laid out.
+    """
     spark = df.sparkSession
     version = version or f"v={uuid.uuid4().hex}"
     path = f"{root}/{name}/{version}"
     parts = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
-    if parts:
+    if parts and arrange:
         # Range-partition on the storage key: each task writes a contiguous
         # run of partition values, so a day lands in few files, not one per task.
         df = df.repartitionByRange(*parts)
