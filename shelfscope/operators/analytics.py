@@ -2,7 +2,7 @@
 
 * ``abc_analysis`` - Pareto classes of products by cumulative revenue share.
 * ``approx_unique_customers`` / ``approx_basket_percentiles`` - sketch-based
-  dashboard measures (HyperLogLog++ and Greenwald-Khanna quantiles).
+  dashboard measures (HyperLogLog sketches and Greenwald-Khanna quantiles).
 * ``demand_forecast`` - weekly unit forecasts per store and product.
 * ``churn_propensity`` - probability of no purchase in the next 90 days.
 * ``sales_anomalies`` - store-days far from the store's usual revenue.
@@ -41,15 +41,21 @@ def abc_analysis(t: Tables, days: int = 90, a_cut: float = 0.80, b_cut: float =
     ).select("product_id", "revenue", "revenue_rank", "cumulative_share", "abc_class")
 
 
-def approx_unique_customers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per store and month over the whole history, with exact line counts."""
+def approx_unique_customers(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct customers per store and month over the whole history, with exact line counts.
+
+    Uses a mergeable HyperLogLog sketch (Apache DataSketches). Small sets
+    stay in the sketch's exact list mode; large ones carry a relative error
+    of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% by default). Sketches
+    combine map-side, so no group's customers are ever gathered together.
+    """
     return (
         t.sales_between()
         .filter(F.col("customer_id").isNotNull())
         .groupBy("store_id", month_start("sale_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("approx_customers"),
         )
     )
 
