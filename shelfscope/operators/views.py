@@ -30,21 +30,54 @@ from shelfscope.sources.tables import Tables
 
 
 # ---------------------------------------------------------------- sales views
+# Store-day is the natural shuffle key of the daily views: it is spread over
+# every day of history, so even a store with a large share of sales is split
+# into many small groups.
+DAY_STORE = ("sale_date", "store_id")
+
+
+def distinct_counts(lines: DataFrame, keys: list[str], measures: dict[str, F.Column]) -> DataFrame:
+    """Per ``keys``: ``transactions`` and ``customers`` as exact distinct counts, plus per-basket ``measures``.
+
+    Rather than one aggregate with several ``count_distinct`` (which Spark
+    rewrites with an ``Expand`` that multiplies rows and drops the input's
+    partitioning), this takes two plain aggregates over the same lines:
+    one per basket, one per customer. When ``lines`` are already
+    hash-partitioned on a subset of ``keys`` (see ``Tables.sales_between``),
+    both aggregates and their join run without any further shuffle.
+    ``measures`` are aggregate expressions over lines, each summed across baskets.
+    """
+    per_basket = lines.groupBy(*keys, "transaction_id").agg(*[v.alias(k) for k, v in measures.items()])
+    tx = per_basket.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transactions"), *[F.sum(k).alias(k) for k in measures]
+    )
+    cust = (
+        lines.groupBy(*keys, "customer_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(F.count("customer_id").alias("customers"))
+    )
+    # Both sides hold exactly the same keys (anonymous lines form their own
+    # customer group), so an inner join is exact; it also lets Spark infer
+    # the same filters on both sides and reuse a single shuffle for them.
+    return tx.join(cust, keys)
+
+
 def daily_store_summary(t: Tables) -> DataFrame:
     """Revenue, distinct customers and transactions per day and store over the whole history.
 
     Distinct counts do not add up across categories, so this cannot be
-    rolled up from ``daily_sales_agg``; it is its own aggregate.
+    rolled up from ``daily_sales_agg``; it is its own aggregate. Lines are
+    hash-partitioned on (sale_date, store_id) once; de-duplication and
+    both distinct counts reuse that layout.
     """
-    return (
-        t.sales_between()
-        .groupBy("sale_date", "store_id")
-        .agg(
-            money(F.sum("total_amount")).alias("revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+    lines = t.sales_between(cluster_by=DAY_STORE)
+    out = distinct_counts(
+        lines, list(DAY_STORE), {"revenue": F.sum("total_amount"), "lines": F.count(F.lit(1))}
+    )
+    return out.select(
+        "sale_date", "store_id", money("revenue").alias("revenue"), "customers", "transactions",
+        F.col("lines").cast("bigint").alias("lines"),
     )
 
 
@@ -62,26 +95,35 @@ def daily_sales_agg(t: Tables, days: int | None = None) -> DataFrame:
     out, as an inner join would.
     """
     prod = t.products.select("product_id", "category_id", "unit_cost")
-    lines = t.sales_last(days).join(prod, "product_id")
-    has_cost = F.col("unit_cost").isNotNull()
-    agg = lines.groupBy("sale_date", "store_id", "category_id").agg(
-        F.count_distinct("transaction_id").alias("transaction_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        money(F.sum("total_amount")).alias("total_sales"),
-        money(F.coalesce(F.sum("discount_amount"), F.lit(0))).alias("total_discounts"),
-        money(F.coalesce(F.sum("tax_amount"), F.lit(0))).alias("total_tax"),
-        F.avg(F.col("total_amount").cast("double")).alias("avg_transaction_value"),
-        money(F.sum(F.when(F.col("return_flag"), F.col("total_amount")).otherwise(F.lit(0)))).alias(
-            "returns_amount"
-        ),
-        F.count(F.when(F.col("return_flag"), F.lit(1))).alias("returns_count"),
-        money(F.sum(F.when(has_cost, F.col("total_amount") - F.col("unit_cost") * F.col("quantity")))).alias(
-            "gross_profit"
-        ),
-        F.count_distinct(F.when(F.col("promotion_id").isNotNull(), F.col("transaction_id"))).alias(
-            "promotional_transactions"
-        ),
+    lines = t.sales_last(days, cluster_by=DAY_STORE).join(prod, "product_id")
+    returned = F.coalesce(F.col("return_flag"), F.lit(False))
+    agg = distinct_counts(
+        lines,
+        ["sale_date", "store_id", "category_id"],
+        {
+            "total_quantity": F.sum("quantity"),
+            "total_sales": F.sum("total_amount"),
+            "_disc": F.sum("discount_amount"),
+            "_tax": F.sum("tax_amount"),
+            "_lines": F.count(F.lit(1)),
+            "returns_amount": F.sum(F.when(returned, F.col("total_amount")).otherwise(F.lit(0))),
+            "returns_count": F.count(F.when(returned, F.lit(1))),
+            "gross_profit": F.sum(F.col("total_amount") - F.col("unit_cost") * F.col("quantity")),
+            "promotional_transactions": F.max(F.col("promotion_id").isNotNull().cast("int")),
+        },
+    ).select(
+        "sale_date", "store_id", "category_id",
+        F.col("transactions").alias("transaction_count"),
+        F.col("customers").alias("unique_customers"),
+        F.col("total_quantity").cast("bigint").alias("total_quantity"),
+        money("total_sales").alias("total_sales"),
+        money(F.coalesce("_disc", F.lit(0))).alias("total_discounts"),
+        money(F.coalesce("_tax", F.lit(0))).alias("total_tax"),
+        (F.col("total_sales").cast("double") / F.col("_lines")).alias("avg_transaction_value"),
+        money("returns_amount").alias("returns_amount"),
+        F.col("returns_count").cast("bigint").alias("returns_count"),
+        money("gross_profit").alias("gross_profit"),
+        F.col("promotional_transactions").cast("bigint").alias("promotional_transactions"),
     )
     stores = t.stores.select("store_id", "store_name", "region", "district")
     cats = t.categories.select("category_id", "category_name", "parent_category_id")
