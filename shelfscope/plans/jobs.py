@@ -276,7 +276,7 @@ def incremental_sales_refresh(
         .distinct()
     )
     touched_days = touched.select("sale_date", "store_id").distinct()
-    scoped = Tables(**{**t.__dict__, "sales_raw": t.sales_raw.join(touched_days, ["sale_date", "store_id"], "left_semi")})
+    scoped = t.replace(sales_raw=t.sales_raw.join(touched_days, ["sale_date", "store_id"], "left_semi"))
     recomputed = (
         views.daily_sales_agg(scoped, days=days)
         .join(touched, ["sale_date", "store_id", "category_id"], "left_semi")

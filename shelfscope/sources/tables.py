@@ -13,10 +13,9 @@ pass ``deduplicated=True`` to skip that shuffle.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +39,53 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-@dataclasses.dataclass(frozen=True)
 class Tables:
-    stores: DataFrame
-    categories: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    promotions: DataFrame
-    sales_raw: DataFrame
-    inventory_raw: DataFrame
-    as_of: dt.date = DEFAULT_AS_OF
-    market_sizes: DataFrame | None = None
-    store_access: DataFrame | None = None
-    pos_events: DataFrame | None = None
-    deduplicated: bool = False
+    """The base tables, optional side inputs and the reporting date ``as_of``.
+
+    Tables are given either as DataFrames or as zero-argument loaders; a
+    loader runs on first use only, so a report that reads three tables
+    never lists the files of the other eight.
+    """
+
+    NAMES = (
+        "stores", "categories", "suppliers", "products", "customers", "promotions", "sales_raw", "inventory_raw",
+        "market_sizes", "store_access", "pos_events",
+    )
+
+    def __init__(
+        self,
+        as_of: dt.date = DEFAULT_AS_OF,
+        deduplicated: bool = False,
+        loaders: Mapping[str, Callable[[], DataFrame]] | None = None,
+        **frames: DataFrame | None,
+    ) -> None:
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {', '.join(sorted(unknown))}")
+        self.as_of = as_of
+        self.deduplicated = deduplicated
+        self._loaders = dict(loaders or {})
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str):
+        if name in Tables.NAMES:
+            frames = self.__dict__["_frames"]
+            if name not in frames:
+                loader = self.__dict__["_loaders"].get(name)
+                frames[name] = loader() if loader is not None else None
+            return frames[name]
+        raise AttributeError(name)
+
+    def replace(self, **changes) -> Tables:
+        """A copy with some tables (or ``as_of`` / ``deduplicated``) replaced."""
+        out = Tables(
+            as_of=changes.pop("as_of", self.as_of),
+            deduplicated=changes.pop("deduplicated", self.deduplicated),
+            loaders=self._loaders,
+            **self._frames,
+        )
+        out._frames.update(changes)
+        return out
 
     @property
     def spark(self) -> SparkSession:
@@ -62,7 +93,7 @@ class Tables:
 
     def at(self, as_of: dt.date) -> Tables:
         """The same tables for another reporting date."""
-        return dataclasses.replace(self, as_of=as_of)
+        return self.replace(as_of=as_of)
 
     def _window(
         self,
@@ -118,10 +149,18 @@ class Tables:
         }[name]
 
 
-def read_source(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table given either a catalog name or a path (a path contains a slash)."""
+def read_source(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None) -> DataFrame:
+    """Read a table given either a catalog name or a path (a path contains a slash).
+
+    With a logical ``name`` a file source is read with the declared schema,
+    which skips schema inference from file footers; columns the files lack
+    read as null.
+    """
     if "/" in source or source.endswith(f".{fmt}"):
-        return spark.read.format(fmt).load(source)
+        reader = spark.read.format(fmt)
+        if name is not None and fmt == "parquet":
+            reader = reader.schema(SCHEMAS[name])
+        return reader.load(source)
     return spark.table(source)
 
 
@@ -161,19 +200,10 @@ def load_tables(
     missing = [n for n in BASE_TABLES if n not in sources]
     if missing:
         raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
-    dfs = {n: conform(read_source(spark, s, fmt), n) for n, s in sources.items()}
-    return Tables(
-        stores=dfs["stores"],
-        categories=dfs["categories"],
-        suppliers=dfs["suppliers"],
-        products=dfs["products"],
-        customers=dfs["customers"],
-        promotions=dfs["promotions"],
-        sales_raw=dfs["sales_transactions"],
-        inventory_raw=dfs["inventory_snapshots"],
-        as_of=as_of,
-        market_sizes=dfs.get("market_sizes"),
-        store_access=dfs.get("store_access"),
-        pos_events=dfs.get("pos_events"),
-        deduplicated=deduplicated,
-    )
+    field = {"sales_transactions": "sales_raw", "inventory_snapshots": "inventory_raw"}
+
+    def loader(name: str, source: str) -> Callable[[], DataFrame]:
+        return lambda: conform(read_source(spark, source, fmt, name), name)
+
+    loaders = {field.get(n, n): loader(n, src) for n, src in sources.items()}
+    return Tables(as_of=as_of, deduplicated=deduplicated, loaders=loaders)

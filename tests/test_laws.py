@@ -28,7 +28,7 @@ def _abs_error(forecast, actual):
 
 def test_forecast_beats_naive_on_backtest(t):
     cut = t.at(AS_OF - dt.timedelta(days=28))
-    history = cut.__class__(**{**cut.__dict__, "sales_raw": t.sales_raw.filter(F.col("sale_date") <= F.lit(cut.as_of))})
+    history = cut.replace(sales_raw=t.sales_raw.filter(F.col("sale_date") <= F.lit(cut.as_of)))
     actual = (
         t.sales_between(cut.as_of + dt.timedelta(days=1))
         .groupBy("store_id", "product_id", F.trunc("sale_date", "week").alias("week_start"))
@@ -118,7 +118,7 @@ def test_refresh_is_repeatable_and_initial_marts_never_overwrite(spark, t, scrat
 def test_incremental_refresh_equals_full_rebuild(spark, t, scratch):
     cutoff = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
     run = dt.datetime(2026, 6, 30, 6, 0, tzinfo=dt.timezone.utc)
-    before = t.__class__(**{**t.__dict__, "sales_raw": t.sales_raw.filter(F.col("created_at") < F.lit(cutoff))})
+    before = t.replace(sales_raw=t.sales_raw.filter(F.col("created_at") < F.lit(cutoff)))
     storage.publish(views.daily_sales_agg(before, days=90).withColumn("last_updated", F.lit(run)), scratch,
                     "daily_sales_agg_materialized", partition_by="sale_date")
     jobs.incremental_sales_refresh(t, scratch, cutoff, run).count()
