@@ -8,11 +8,14 @@ back from what was written, so they report the stored truth.
 
 from __future__ import annotations
 
+import concurrent.futures
+import contextlib
 import datetime as dt
 import json
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from shelfscope.sources.schemas import BASE_TABLES, INVENTORY_QUANTITIES, PARTIT
 from shelfscope.sources.tables import Tables, conform, read_source, resolve_sources
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 
 # ------------------------------------------------------------------ loading
@@ -76,15 +80,16 @@ def load_base_tables(
 
     Sales are partitioned by ``sale_date`` and inventory by
     ``inventory_date``. Fails before writing anything if a source is
-    missing. Returns rows read, rejected and written per table.
+    missing. The eight tables are written concurrently. Returns rows read,
+    rejected and written per table.
     """
     sources = resolve_sources(base, mapping, fmt)
     missing = [n for n in BASE_TABLES if n not in sources or not storage.exists(spark, sources[n])]
     if missing:
         raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
-    results = []
-    for name in BASE_TABLES:
-        df = conform(read_source(spark, sources[name], fmt), name)
+
+    def load_one(name: str) -> DataFrame:
+        df = conform(read_source(spark, sources[name], fmt, name), name)
         reason = None
         for c in REQUIRED[name]:
             reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None
@@ -97,14 +102,14 @@ def load_base_tables(
         written = storage.publish(kept, target, name, partition_by=PARTITION_BY.get(name))
         quarantined = storage.publish(rejected, target, f"_quarantine_{name}")
         n_rejected = quarantined.agg(F.count(F.lit(1))).scalar()
-        results.append(
-            written.agg(F.count(F.lit(1)).alias("rows_written")).select(
-                F.lit(name).alias("table_name"),
-                (F.col("rows_written") + n_rejected).alias("rows_read"),
-                n_rejected.alias("rows_rejected"),
-                "rows_written",
-            )
+        return written.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"),
+            (F.col("rows_written") + n_rejected).alias("rows_read"),
+            n_rejected.alias("rows_rejected"),
+            "rows_written",
         )
+
+    results = run_concurrently([(lambda n=n: load_one(n)) for n in BASE_TABLES])
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -160,6 +165,36 @@ def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_tra
 
 
 # ---------------------------------------------------------------- marts
+def run_concurrently(tasks: list[Callable[[], T]], workers: int = 8) -> list[T]:
+    """Run independent Spark actions from a thread pool; results keep the order of ``tasks``.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler overlap many small jobs instead of running them one by one.
+    """
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with concurrent.futures.ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+@contextlib.contextmanager
+def shared_views(t: Tables, names: tuple[str, ...]) -> Iterator[None]:
+    """Keep the named core views cached while a job computes several outputs from them.
+
+    Spark substitutes a cached result wherever the same plan appears again,
+    so every dataset that rebuilds, say, ``inventory_status`` reads the
+    cached rows instead. Only aggregated views (store, product, customer or
+    position grain) are cached, never raw lines.
+    """
+    frames = [VIEW_FUNCTIONS[n](t).persist() for n in names]
+    run_concurrently([df.count for df in frames])
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 MART_NAMES = {
     "daily_sales_agg": "daily_sales_agg_materialized",
     "store_performance": "store_performance_materialized",
@@ -193,17 +228,28 @@ def refresh_marts(
     ``sale_date``), so readers switch atomically. Returns one row per
     rebuilt mart with its written row count.
     """
+    with shared_views(t, ("inventory_status", "store_performance")):
+        return _refresh_marts(t, target, run_time, only, log_run)
+
+
+def _refresh_marts(
+    t: Tables, target: str, run_time: dt.datetime, only: list[str] | None, log_run: bool
+) -> DataFrame:
     spark = t.spark
     started = dt.datetime.now(dt.timezone.utc)
     marts = quality.core_marts(t)
     names = [n for n in MART_NAMES if only is None or n in only or MART_NAMES[n] in only]
     stamp = F.lit(run_time).cast("timestamp")
-    written: dict[str, DataFrame] = {}
-    for n in names:
-        df = marts[n].withColumn("last_updated", stamp)
-        written[n] = storage.publish(
-            df, target, MART_NAMES[n], partition_by="sale_date" if n == "daily_sales_agg" else None
+    tasks = [
+        (
+            lambda n=n: storage.publish(
+                marts[n].withColumn("last_updated", stamp), target, MART_NAMES[n],
+                partition_by="sale_date" if n == "daily_sales_agg" else None,
+            )
         )
+        for n in names
+    ]
+    written: dict[str, DataFrame] = dict(zip(names, run_concurrently(tasks)))
     parts = [
         w.agg(F.lit(MART_NAMES[n]).alias("mart_name"), F.count(F.lit(1)).alias("row_count"), F.max("last_updated").alias("last_updated"))
         .withColumn("last_updated", F.coalesce("last_updated", stamp))
@@ -394,11 +440,23 @@ DASHBOARD_DATASETS = {
 
 
 def dashboard_refresh(t: Tables, target: str) -> DataFrame:
-    """Recompute every dashboard dataset for ``as_of`` and publish each to its own table."""
+    """Recompute every dashboard dataset for ``as_of`` and publish each to its own table.
+
+    The views several datasets share are computed once and cached for the
+    duration of the job.
+    """
     parts = []
-    for name, (board, fn) in DASHBOARD_DATASETS.items():
-        stored = storage.publish(fn(t), target, f"dashboard_{name}")
-        parts.append(stored.agg(F.lit(name).alias("dataset"), F.lit(board).alias("dashboard"), F.count(F.lit(1)).alias("row_count")))
+    shared = ("inventory_status", "product_performance", "store_performance", "promotional_performance", "customer_segments")
+    with shared_views(t, shared):
+        tasks = [
+            (lambda fn=fn, name=name: storage.publish(fn(t), target, f"dashboard_{name}"))
+            for name, (board, fn) in DASHBOARD_DATASETS.items()
+        ]
+        stored = run_concurrently(tasks)
+        for (name, (board, _)), df in zip(DASHBOARD_DATASETS.items(), stored):
+            parts.append(
+                df.agg(F.lit(name).alias("dataset"), F.lit(board).alias("dashboard"), F.count(F.lit(1)).alias("row_count"))
+            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -126,3 +126,21 @@ def test_incremental_refresh_equals_full_rebuild(spark, t, scratch):
     full = views.daily_sales_agg(t, days=90)
     assert merged.exceptAll(full.select(*merged.columns)).count() == 0
     assert full.select(*merged.columns).exceptAll(merged).count() == 0
+
+
+def test_load_base_tables_accounts_for_every_row(spark, data_dir, scratch):
+    import datetime as _dt
+
+    odd = os.path.join(data_dir, "odd")
+    loaded_at = _dt.datetime(2026, 6, 30, 5, 0, tzinfo=_dt.timezone.utc)
+    rows = {r.table_name: r for r in jobs.load_base_tables(spark, scratch, loaded_at, base=odd).collect()}
+    assert set(rows) == {
+        "stores", "categories", "suppliers", "products", "customers", "promotions", "sales_transactions",
+        "inventory_snapshots",
+    }
+    for name, r in rows.items():
+        source = spark.read.parquet(os.path.join(odd, f"{name}.parquet")).count()
+        assert r.rows_read == source == r.rows_rejected + r.rows_written
+    sales = storage.read_table(spark, scratch, "sales_transactions")
+    assert sales.filter(F.col("discount_amount").isNull() | F.col("channel").isNull()).count() == 0
+    assert sales.filter(F.col("sale_date").isNull()).count() == 0
