@@ -31,15 +31,24 @@ def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFra
     return spark.read.option("basePath", folder).parquet(folder).filter(F.col("batch") < batch_id)
 
 
-def _new_lines(batch: DataFrame, batch_id: int, lines_folder: str) -> tuple[DataFrame, DataFrame]:
-    """Parse one micro-batch; drop events already output within the de-duplication memory."""
+def _new_lines(
+    batch: DataFrame, batch_id: int, lines_folder: str, memory: dt.timedelta = DEDUP_MEMORY
+) -> tuple[DataFrame, DataFrame]:
+    """Parse one micro-batch; drop events already output within the de-duplication memory.
+
+    Only earlier output received within ``memory`` before this batch is
+    consulted, so the de-duplication state read per batch stays bounded
+    however long the stream runs; a redelivery later than that is output
+    again.
+    """
     spark = batch.sparkSession
     parsed = pos_feed.parse_events(pos_feed.first_deliveries(batch))
     lines = pos_feed.to_sales_lines(parsed)
     earlier = _earlier_batches(spark, lines_folder, batch_id)
     if earlier is not None:
         oldest = batch.agg(F.min("received_at")).scalar()
-        seen = earlier.filter(F.col("received_at") >= oldest - F.expr("INTERVAL 1 DAY")).select("event_id")
+        horizon = oldest - F.make_dt_interval(F.lit(memory.days), F.lit(0), F.lit(0), F.lit(memory.seconds))
+        seen = earlier.filter(F.col("received_at") >= horizon).select("event_id")
         lines = lines.join(seen, "event_id", "left_anti")
     return lines, pos_feed.quarantine_rows(parsed)
 
