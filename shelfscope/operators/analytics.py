@@ -318,8 +318,8 @@ def customer_journey(t: Tables) -> DataFrame:
         {
             "step": F.row_number().over(w),
             "days_since_previous": F.datediff("sale_date", F.lag("sale_date").over(w)),
-            "store_switch": prev_store.isNotNull() & (prev_store != F.col("store_id")),
-            "channel_switch": prev_channel.isNotNull() & (prev_channel != F.col("channel")),
+            "store_switch": F.coalesce(prev_store.isNotNull() & (prev_store != F.col("store_id")), F.lit(False)),
+            "channel_switch": F.coalesce(prev_channel.isNotNull() & (prev_channel != F.col("channel")), F.lit(False)),
         }
     ).select(
         "customer_id", "step", "transaction_id", "basket_time", "sale_date", "store_id", "channel", "basket_value",
