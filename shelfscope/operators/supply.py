@@ -243,13 +243,12 @@ def product_inventory_turns(t: Tables, stock_days: int = 30, sales_days: int = 9
         .withColumn("annual_turns", ratio(F.col("units_90d") * 4, "avg_stock"))
     )
     turns = F.col("annual_turns")
-    out = out.withColumns(
-        {
-            "turn_class": ladder(
-                [(turns >= 8, "Fast Moving"), (turns >= 4, "Medium Velocity"), (turns >= 2, "Slow Moving")], "Very Slow"
-            ),
-            "category_avg_turns": F.avg(turns).over(Window.partitionBy("category_id")),
-        }
+    # A per-category aggregate joined back, not a window: a category holding
+    # most products would otherwise sit in one task.
+    category_mean = out.groupBy("category_id").agg(F.avg("annual_turns").alias("category_avg_turns"))
+    out = out.join(category_mean, "category_id", "left").withColumn(
+        "turn_class",
+        ladder([(turns >= 8, "Fast Moving"), (turns >= 4, "Medium Velocity"), (turns >= 2, "Slow Moving")], "Very Slow"),
     )
     cat = F.col("category_avg_turns")
     return out.withColumn(

@@ -30,9 +30,6 @@ from shelfscope.sources.tables import Tables
 
 
 # ---------------------------------------------------------------- sales views
-# Store-day is the natural shuffle key of the daily views: it is spread over
-# every day of history, so even a store with a large share of sales is split
-# into many small groups.
 DAY_STORE = ("sale_date", "store_id")
 
 
@@ -40,12 +37,13 @@ def distinct_counts(lines: DataFrame, keys: list[str], measures: dict[str, F.Col
     """Per ``keys``: ``transactions`` and ``customers`` as exact distinct counts, plus per-basket ``measures``.
 
     Rather than one aggregate with several ``count_distinct`` (which Spark
-    rewrites with an ``Expand`` that multiplies rows and drops the input's
-    partitioning), this takes two plain aggregates over the same lines:
-    one per basket, one per customer. When ``lines`` are already
-    hash-partitioned on a subset of ``keys`` (see ``Tables.sales_between``),
-    both aggregates and their join run without any further shuffle.
-    ``measures`` are aggregate expressions over lines, each summed across baskets.
+    rewrites with an ``Expand`` that copies every row once per distinct
+    column before shuffling), this takes two plain aggregates over the same
+    lines: one per basket, one per customer. Each combines map-side before
+    its shuffle, and the basket-level shuffle is keyed by the transaction as
+    well, so even a store-day holding a large share of all lines is spread
+    over many tasks. ``measures`` are aggregate expressions over lines, each
+    summed across baskets.
     """
     per_basket = lines.groupBy(*keys, "transaction_id").agg(*[v.alias(k) for k, v in measures.items()])
     tx = per_basket.groupBy(*keys).agg(
@@ -67,11 +65,9 @@ def daily_store_summary(t: Tables) -> DataFrame:
     """Revenue, distinct customers and transactions per day and store over the whole history.
 
     Distinct counts do not add up across categories, so this cannot be
-    rolled up from ``daily_sales_agg``; it is its own aggregate. Lines are
-    hash-partitioned on (sale_date, store_id) once; de-duplication and
-    both distinct counts reuse that layout.
+    rolled up from ``daily_sales_agg``; it is its own aggregate.
     """
-    lines = t.sales_between(cluster_by=DAY_STORE)
+    lines = t.sales_between()
     out = distinct_counts(
         lines, list(DAY_STORE), {"revenue": F.sum("total_amount"), "lines": F.count(F.lit(1))}
     )
@@ -95,7 +91,7 @@ def daily_sales_agg(t: Tables, days: int | None = None) -> DataFrame:
     out, as an inner join would.
     """
     prod = t.products.select("product_id", "category_id", "unit_cost")
-    lines = t.sales_last(days, cluster_by=DAY_STORE).join(prod, "product_id")
+    lines = t.sales_last(days).join(prod, "product_id")
     returned = F.coalesce(F.col("return_flag"), F.lit(False))
     agg = distinct_counts(
         lines,

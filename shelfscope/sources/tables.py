@@ -95,41 +95,23 @@ class Tables:
         """The same tables for another reporting date."""
         return self.replace(as_of=as_of)
 
-    def _window(
-        self,
-        df: DataFrame,
-        date_col: str,
-        start: dt.date | None,
-        end: dt.date | None,
-        cluster_by: tuple[str, ...] = (),
-    ) -> DataFrame:
+    def _window(self, df: DataFrame, date_col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
         end = self.as_of if end is None else min(end, self.as_of)
         cond = F.col(date_col).isNotNull() & (F.col(date_col) <= F.lit(end))
         if start is not None:
             cond = cond & (F.col(date_col) >= F.lit(start))
         out = df.filter(cond)
-        if cluster_by:
-            # Exact copies agree on every column, so hashing on a subset of
-            # columns already co-locates them: the de-duplication and any
-            # later aggregate grouped by a superset of ``cluster_by`` then
-            # run without another shuffle.
-            out = out.repartition(*cluster_by)
+        # The de-duplication combines copies map-side before its shuffle, so
+        # even a row repeated millions of times costs one row per task.
         return out if self.deduplicated else out.dropDuplicates()
 
-    def sales_between(
-        self, start: dt.date | None = None, end: dt.date | None = None, cluster_by: tuple[str, ...] = ()
-    ) -> DataFrame:
-        """Distinct sales lines with ``start <= sale_date <= min(end, as_of)``.
-
-        ``cluster_by`` hash-partitions the lines on those columns first; use
-        it only with high-cardinality, evenly spread keys such as
-        (sale_date, store_id), never a single skewed key like a product.
-        """
-        return self._window(self.sales_raw, "sale_date", start, end, cluster_by)
+    def sales_between(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Distinct sales lines with ``start <= sale_date <= min(end, as_of)``."""
+        return self._window(self.sales_raw, "sale_date", start, end)
 
-    def sales_last(self, days: int | None, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    def sales_last(self, days: int | None) -> DataFrame:
         """Distinct sales lines of the last ``days`` days (``as_of - days`` to ``as_of``)."""
-        return self.sales_between(None if days is None else self.as_of - dt.timedelta(days=days), None, cluster_by)
+        return self.sales_between(None if days is None else self.as_of - dt.timedelta(days=days))
 
     def inventory_between(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """Distinct inventory rows with ``start <= inventory_date <= min(end, as_of)``."""
