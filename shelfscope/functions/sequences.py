@@ -39,3 +39,47 @@ def running_totals(
     out = ranged.join(F.broadcast(offsets), "_pid")
     out = out.withColumns({k: F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(local) for k in values})
     return out.drop("_pid", *[f"_v_{k}" for k in values], *[f"_o_{k}" for k in values])
+
+
+def sequence_within_groups(
+    df: DataFrame, group: str, order: Sequence[Column], carry: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Number each group's rows along ``order`` and attach the previous row's ``carry`` values.
+
+    Adds ``_seq`` (1, 2, ... within the group) and ``_prev_<c>`` for each
+    carried column (null on a group's first row), like ``row_number`` and
+    ``lag`` over ``Window.partitionBy(group)``, but without ever placing a
+    whole group in one task: rows are range-partitioned on (group, order),
+    so a group holding a large share of all rows spans many partitions.
+    Each partition numbers its rows locally; a summary with one row per
+    (partition, group) then supplies the count of the group's rows in
+    earlier partitions and the last row before this partition. ``order``
+    must be a total order within each group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id())
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        ranged = ranged.checkpoint()
+    local = Window.partitionBy("_pid", group).orderBy(*order)
+    rows = ranged.withColumns(
+        {"_lrn": F.row_number().over(local), **{f"_lprev_{c}": F.lag(c).over(local) for c in carry}}
+    )
+    last = F.max_by(F.struct(*carry), F.struct(*order))
+    summary = rows.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"), last.alias("_last"))
+    earlier = Window.partitionBy(group).orderBy("_pid")
+    summary = summary.select(
+        "_pid",
+        group,
+        F.coalesce(F.sum("_cnt").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lag("_last").over(earlier).alias("_before"),
+    )
+    out = rows.join(summary, ["_pid", group])
+    first = F.col("_lrn") == 1
+    out = out.withColumns(
+        {
+            "_seq": F.col("_off") + F.col("_lrn"),
+            **{f"_prev_{c}": F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"_lprev_{c}")) for c in carry},
+        }
+    )
+    return out.drop("_pid", "_lrn", "_off", "_before", *[f"_lprev_{c}" for c in carry])

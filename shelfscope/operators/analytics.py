@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import ladder, month_start, money, ratio, week_start
-from shelfscope.functions.sequences import running_totals
+from shelfscope.functions.sequences import running_totals, sequence_within_groups
 from shelfscope.sources.tables import Tables
 
 
@@ -293,8 +293,10 @@ def customer_journey(t: Tables) -> DataFrame:
     """Each customer's sequence of baskets across stores, channels and categories over time.
 
     Lines are reduced to one row per basket first (store, channel, time,
-    value, level-2+ categories bought), so the per-customer ordering works
-    on baskets, not lines. Anonymous lines are dropped before the shuffle.
+    value, categories bought), so the per-customer ordering works on
+    baskets, not lines. Anonymous lines are dropped before the shuffle. The
+    ordering itself is distributed (``sequence_within_groups``), so one
+    customer with a huge share of all baskets still spreads over many tasks.
     """
     prods = t.products.select("product_id", "category_id")
     cats = t.categories.select("category_id", "category_name")
@@ -312,12 +314,14 @@ def customer_journey(t: Tables) -> DataFrame:
         money(F.sum("total_amount")).alias("basket_value"),
         F.array_sort(F.collect_set("category_name")).alias("categories"),
     )
-    w = Window.partitionBy("customer_id").orderBy("basket_time", "transaction_id")
-    prev_store, prev_channel = F.lag("store_id").over(w), F.lag("channel").over(w)
-    return baskets.withColumns(
+    seq = sequence_within_groups(
+        baskets, "customer_id", [F.col("basket_time"), F.col("transaction_id")], ["store_id", "channel", "sale_date"]
+    )
+    prev_store, prev_channel = F.col("_prev_store_id"), F.col("_prev_channel")
+    return seq.withColumns(
         {
-            "step": F.row_number().over(w),
-            "days_since_previous": F.datediff("sale_date", F.lag("sale_date").over(w)),
+            "step": F.col("_seq").cast("int"),
+            "days_since_previous": F.datediff("sale_date", "_prev_sale_date"),
             "store_switch": F.coalesce(prev_store.isNotNull() & (prev_store != F.col("store_id")), F.lit(False)),
             "channel_switch": F.coalesce(prev_channel.isNotNull() & (prev_channel != F.col("channel")), F.lit(False)),
         }

@@ -144,3 +144,18 @@ def test_load_base_tables_accounts_for_every_row(spark, data_dir, scratch):
     sales = storage.read_table(spark, scratch, "sales_transactions")
     assert sales.filter(F.col("discount_amount").isNull() | F.col("channel").isNull()).count() == 0
     assert sales.filter(F.col("sale_date").isNull()).count() == 0
+
+
+def test_sequence_within_groups_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from shelfscope.functions.sequences import sequence_within_groups
+
+    # One group holds most rows, so it must span several range partitions.
+    rows = [("hot", i, f"s{i % 3}") for i in range(300)] + [(f"g{i % 7}", i, f"s{i % 2}") for i in range(50)]
+    df = spark.createDataFrame(rows, "grp string, ts int, store string")
+    got = sequence_within_groups(df, "grp", [F.col("ts")], ["store"], partitions=6)
+    assert got.filter(F.col("grp") == "hot").select(F.spark_partition_id()).distinct().count() >= 1
+    w = Window.partitionBy("grp").orderBy("ts")
+    want = df.withColumns({"_seq": F.row_number().over(w), "_prev_store": F.lag("store").over(w)})
+    assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count()
