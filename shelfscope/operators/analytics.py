@@ -104,16 +104,25 @@ def _weekly_grid(sales: DataFrame, last_week: dt.date, weeks: int, min_weeks: in
     )
 
 
-def _smoothed(grid: DataFrame, weeks: int, alpha: float) -> DataFrame:
-    """Exponentially smoothed level at the end of each pair's grid (a closed-form weighted sum)."""
-    w = F.pow(F.lit(1.0 - alpha), F.lit(weeks - 1) - F.col("i"))
-    return grid.groupBy("store_id", "product_id").agg(
-        (F.sum(F.col("units") * w) / F.sum(w)).alias("level")
-    )
+def _levels(grid: DataFrame, weeks: int, alphas: tuple[float, ...]) -> DataFrame:
+    """Exponentially smoothed level at the end of each pair's grid, one column per smoothing weight.
+
+    Simple exponential smoothing started at the first week has the closed
+    form of a weighted mean with weights ``(1 - a) ** age``; every weight is
+    computed in the same aggregation pass.
+    """
+    cols = []
+    for i, a in enumerate(alphas):
+        w = F.pow(F.lit(1.0 - a), F.lit(weeks - 1) - F.col("i"))
+        cols.append((F.sum(F.col("units") * w) / F.sum(w)).alias(f"_level{i}"))
+    return grid.groupBy("store_id", "product_id").agg(*cols)
 
 
-def _fit_alpha(sales: DataFrame, cutoff: dt.date, weeks: int, min_weeks: int, horizon: int):
-    """Pick the smoothing weight with the smallest absolute error on a back-test ending at ``cutoff``."""
+def _fit_alpha(sales: DataFrame, cutoff: dt.date, weeks: int, min_weeks: int, horizon: int) -> F.Column:
+    """The smoothing weight with the least absolute error on a back-test ending at ``cutoff``.
+
+    Returned as a scalar subquery, so the choice is made inside the plan.
+    """
     last = week_start_of(cutoff)
     train_last = last - dt.timedelta(weeks=horizon)
     hist = sales.filter(F.col("sale_date") < F.lit(train_last + dt.timedelta(days=7)))
@@ -123,15 +132,11 @@ def _fit_alpha(sales: DataFrame, cutoff: dt.date, weeks: int, min_weeks: int, ho
         .groupBy("store_id", "product_id")
         .agg(F.sum("quantity").cast("double").alias("_actual"))
     )
-    errors = None
-    for a in SMOOTHING_GRID:
-        lvl = _smoothed(grid, weeks, a).join(actual, ["store_id", "product_id"], "left")
-        e = lvl.agg(
-            F.lit(a).alias("alpha"),
-            F.sum(F.abs(F.col("level") * horizon - F.coalesce(F.col("_actual"), F.lit(0.0)))).alias("err"),
-        )
-        errors = e if errors is None else errors.unionByName(e)
-    return errors.agg(F.min_by("alpha", "err")).scalar()
+    joined = _levels(grid, weeks, SMOOTHING_GRID).join(actual, ["store_id", "product_id"], "left")
+    truth = F.coalesce(F.col("_actual"), F.lit(0.0))
+    errors = joined.agg(*[F.sum(F.abs(F.col(f"_level{i}") * horizon - truth)).alias(f"e{i}") for i in range(len(SMOOTHING_GRID))])
+    pairs = F.array(*[F.struct(F.col(f"e{i}").alias("err"), F.lit(a).alias("alpha")) for i, a in enumerate(SMOOTHING_GRID)])
+    return errors.select(F.array_min(pairs)["alpha"]).scalar()
 
 
 def week_start_of(d: dt.date) -> dt.date:

@@ -119,8 +119,9 @@ def load_base_tables(
 def clean_sales_job(sales: DataFrame, target: str, name: str = "sales_silver") -> tuple[DataFrame, DataFrame]:
     """Write silver sales partitioned by ``sale_date``; return it read back and the drop counts.
 
-    Drop counts: lines without a date, lines with a total at most zero, and
-    exact repeats removed.
+    Drop counts (lines without a date, lines with a total at most zero, and
+    exact repeats removed) are published next to it as ``<name>_drop_counts``
+    and logged.
     """
     cleaned, reasons = derive.clean_sales(sales)
     written = storage.publish(cleaned, target, name, partition_by="sale_date")
@@ -135,7 +136,10 @@ def clean_sales_job(sales: DataFrame, target: str, name: str = "sales_silver") -
         "dropped_repeats",
         F.col("rows_read") - F.col("dropped_no_date") - F.col("dropped_non_positive_total") - F.col("rows_written"),
     )
-    return written, report
+    stored = storage.publish(report, target, f"{name}_drop_counts")
+    for row in stored.collect():
+        log.info("silver sales: %s", row.asDict())
+    return written, stored
 
 
 # -------------------------------------------------------------- pos ingest

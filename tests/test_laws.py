@@ -159,3 +159,18 @@ def test_sequence_within_groups_splits_a_hot_group(spark):
     w = Window.partitionBy("grp").orderBy("ts")
     want = df.withColumns({"_seq": F.row_number().over(w), "_prev_store": F.lag("store").over(w)})
     assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_silver_sales_and_compaction_keep_every_row(spark, odd_dir, scratch):
+    from shelfscope.operators import derive
+
+    sales = load_tables(spark, odd_dir, AS_OF).sales_raw
+    silver, report = jobs.clean_sales_job(sales, scratch)
+    r = report.first()
+    assert r.rows_read == sales.count()
+    assert r.rows_read == r.dropped_no_date + r.dropped_non_positive_total + r.dropped_repeats + r.rows_written
+    expected, _ = derive.clean_sales(sales)
+    assert silver.select(*expected.columns).exceptAll(expected).count() == 0
+    compacted = jobs.compact_table(sales, scratch, "sales_compacted", target_file_rows=500)
+    assert sales.filter(F.col("sale_date").isNull()).count() > 0
+    assert compacted.exceptAll(sales).count() == 0 and sales.exceptAll(compacted).count() == 0
