@@ -3,14 +3,18 @@
 Parquet folders have no transactions, so an overwrite in place would let
 readers see a half-written table. Instead every write goes to a fresh
 version folder ``<root>/<name>/v=<version>``; only after the write has
-committed is the small pointer file ``<root>/<name>/_CURRENT`` replaced
-(write to a temporary name, then rename) to name the new version.
-Readers resolve the pointer, so they see the old version or the new one,
-never a mix. Works on any Hadoop-compatible file system.
+committed is a new pointer entry added under ``<root>/<name>/_CURRENT/``
+(written under a temporary name, then renamed to a fresh one). Entry names
+sort by creation time and the newest names the current version. Readers
+resolve the newest entry, so they see the old version or the new one,
+never a mix. Nothing is overwritten or deleted, so earlier versions stay
+readable until an operator removes them. Works on any Hadoop-compatible
+file system.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +38,30 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+def _new_entry(spark: SparkSession, folder: str, text: str) -> None:
+    """Add a pointer entry named after the current time; never replaces an existing file."""
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    fs, _ = _fs(spark, folder)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")):
+        raise OSError(f"could not add pointer entry {name} under {folder}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def _newest_entry(spark: SparkSession, folder: str) -> str | None:
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith("."))
+    if not names:
+        return None
     jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()
@@ -63,7 +71,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """The folder of the table's current version, or None when the table does not exist."""
-    version = _read_text(spark, f"{root}/{name}/{POINTER}")
+    version = _newest_entry(spark, f"{root}/{name}/{POINTER}")
     return None if version is None else f"{root}/{name}/{version}"
 
 
@@ -103,5 +111,5 @@ def publish(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
-    _write_text(spark, f"{root}/{name}/{POINTER}", version)
+    _new_entry(spark, f"{root}/{name}/{POINTER}", version)
     return spark.read.parquet(path)

@@ -2,10 +2,11 @@
 
 All three jobs read their source with ``readStream``, keep progress in a
 checkpoint folder and process each micro-batch in ``foreachBatch`` with
-ordinary DataFrame operations. Every batch writes to a folder named after
-its batch id with ``overwrite``, so a batch replayed after a failure
-replaces its own partial output instead of adding to it: a stop and
-restart from the checkpoint neither loses nor repeats a row.
+ordinary DataFrame operations. Each batch appends its rows tagged with the
+batch id; nothing is ever overwritten or deleted. A batch replayed after a
+failure reads the same input and appends the same rows again, and readers
+drop exact repeats, so a stop and restart from the checkpoint neither loses
+nor repeats a row.
 """
 
 from __future__ import annotations
@@ -24,11 +25,23 @@ from shelfscope.sources.schemas import SCHEMAS
 DEDUP_MEMORY = dt.timedelta(days=1)
 
 
+def _append(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Append one batch's rows under ``<folder>/batch=<id>`` (new files only)."""
+    df.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(folder)
+
+
+def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Every batch's rows, exact repeats from replayed batches removed."""
+    if not storage.exists(spark, folder):
+        return None
+    return spark.read.parquet(folder).dropDuplicates()
+
+
 def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (never a replayed batch's own partial output)."""
     if not storage.exists(spark, folder):
         return None
-    return spark.read.option("basePath", folder).parquet(folder).filter(F.col("batch") < batch_id)
+    return spark.read.parquet(folder).filter(F.col("batch") < batch_id)
 
 
 def _new_lines(
@@ -76,8 +89,8 @@ def stream_pos_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, bad = _new_lines(batch, batch_id, lines_folder)
-        lines.write.mode("overwrite").parquet(f"{lines_folder}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{bad_folder}/batch={batch_id}")
+        _append(lines, lines_folder, batch_id)
+        _append(bad, bad_folder, batch_id)
 
     return (
         _source(spark, source, "pos_events", files_per_batch)
@@ -90,7 +103,7 @@ def stream_pos_ingest(
 
 def ingested_lines(spark: SparkSession, target: str) -> DataFrame:
     """All lines the ingest stream has written, without the batch column."""
-    return spark.read.option("basePath", f"{target}/lines").parquet(f"{target}/lines").drop("batch")
+    return _read_batches(spark, f"{target}/lines").drop("batch")
 
 
 def stream_store_hourly_revenue(
@@ -111,13 +124,11 @@ def stream_store_hourly_revenue(
             "event_id", "received_at", "store_id",
             F.date_trunc("hour", "sale_timestamp").alias("window_start"), "transaction_id", "total_amount",
         )
-        rows.write.mode("overwrite").parquet(f"{state_folder}/batch={batch_id}")
-        written = spark.read.parquet(f"{state_folder}/batch={batch_id}")
-        touched = written.select("store_id", "window_start").distinct()
-        everything = spark.read.option("basePath", state_folder).parquet(state_folder).filter(F.col("batch") <= batch_id)
-        hourly_totals(everything.join(touched, ["store_id", "window_start"], "left_semi")).write.mode(
-            "overwrite"
-        ).parquet(f"{updates_folder}/batch={batch_id}")
+        _append(rows, state_folder, batch_id)
+        everything = _read_batches(spark, state_folder).filter(F.col("batch") <= batch_id)
+        touched = everything.filter(F.col("batch") == batch_id).select("store_id", "window_start").distinct()
+        updates = hourly_totals(everything.drop("batch").join(touched, ["store_id", "window_start"], "left_semi"))
+        _append(updates, updates_folder, batch_id)
 
     return (
         _source(spark, source, "pos_events", files_per_batch)
@@ -138,7 +149,7 @@ def hourly_totals(rows: DataFrame) -> DataFrame:
 
 def store_hourly_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Current totals per store and hour from the stream's stored state."""
-    return hourly_totals(spark.read.option("basePath", f"{target}/state").parquet(f"{target}/state"))
+    return hourly_totals(_read_batches(spark, f"{target}/state").drop("batch"))
 
 
 def _alerted(df: DataFrame) -> DataFrame:
@@ -191,9 +202,11 @@ def stream_stock_alerts(
             )
         else:
             diff = stored.withColumn("previous_alert_type", F.lit(None).cast("string"))
-        diff.select(
-            "store_id", "product_id", "inventory_date", "previous_alert_type", "alert_type", "priority"
-        ).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        _append(
+            diff.select("store_id", "product_id", "inventory_date", "previous_alert_type", "alert_type", "priority"),
+            changes,
+            batch_id,
+        )
 
     return (
         _source(spark, source, "inventory_snapshots", files_per_batch)
