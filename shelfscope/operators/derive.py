@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import utc_date
+from shelfscope.functions.sequences import running_totals
 from shelfscope.session import checkpoint_root
 from shelfscope.sources.schemas import SCHEMAS
 
@@ -190,11 +191,15 @@ def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> Dat
     ``wholesale_price`` and ``launch_date``. Variant ids and SKUs come from
     the template's offset in a cumulative variant count plus the colour
     and size positions, so they are unique and stable without any
-    driver-side numbering. Season follows the launch month.
+    driver-side numbering. The cumulative count is a range-partitioned
+    running total, so no single task ever holds every template.
+    ``template_id`` must be unique. Season follows the launch month.
     """
-    sizes = F.coalesce(F.size("colors"), F.lit(0)) * F.coalesce(F.size("sizes"), F.lit(0))
-    w = Window.orderBy("template_id").rowsBetween(Window.unboundedPreceding, -1)
-    base = templates.withColumns({"_n": sizes}).withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    n = F.greatest(F.coalesce(F.size("colors"), F.lit(0)), F.lit(0)) * F.greatest(
+        F.coalesce(F.size("sizes"), F.lit(0)), F.lit(0)
+    )
+    counted = running_totals(templates.withColumn("_n", n.cast("bigint")), [F.col("template_id")], {"_end": F.col("_n")})
+    base = counted.withColumn("_offset", F.col("_end") - F.col("_n"))
     v = (
         base.select("*", F.posexplode("colors").alias("_ci", "color"))
         .select("*", F.posexplode("sizes").alias("_si", "size"))

@@ -215,3 +215,40 @@ def test_duplicates_count_once(spark):
     r = views.daily_store_summary(bundle(spark, AS_OF, sales_raw=sales)).collect()[0]
     assert (r.revenue, r.lines) == (Decimal("10.00"), 1)
 
+
+
+def test_expand_product_variants_matches_brute_force(spark):
+    # Made-up templates; odd rows: an empty colour list, a null size list, a gap in template ids.
+    from pyspark.sql.types import (
+        ArrayType, DateType, DecimalType, IntegerType, StringType, StructField, StructType,
+    )
+
+    schema = StructType([
+        StructField("template_id", IntegerType()), StructField("product_name", StringType()),
+        StructField("category_id", StringType()), StructField("supplier_id", StringType()),
+        StructField("brand", StringType()), StructField("colors", ArrayType(StringType())),
+        StructField("sizes", ArrayType(StringType())), StructField("unit_cost", DecimalType(10, 2)),
+        StructField("retail_price", DecimalType(10, 2)), StructField("wholesale_price", DecimalType(10, 2)),
+        StructField("launch_date", DateType()),
+    ])
+    one = Decimal("1.00")
+    rows = [
+        (7, "Shirt", "C1", "SU1", "Acme", ["Red", "Blue"], ["S", "M", "L"], one, one, one, dt.date(2026, 4, 2)),
+        (2, "Mug", "C2", "SU2", "Cup", ["White"], ["One Size"], one, one, one, dt.date(2026, 12, 1)),
+        (3, "Lamp", "C3", "SU1", "Glow", [], ["Small"], one, one, one, dt.date(2026, 7, 1)),
+        (10, "Sock", "C1", "SU3", "Toe", ["Black", "Grey"], None, one, one, one, dt.date(2026, 10, 9)),
+        (11, "Hat", "C1", "SU3", "Top", ["Green"], ["M", "L"], one, one, one, dt.date(2026, 1, 5)),
+    ]
+    got = derive.expand_product_variants(spark.createDataFrame(rows, schema).repartition(3))
+    got = sorted((r.product_id, r.sku, r.product_name, r.season, r.template_id) for r in got.collect())
+
+    def season(m):
+        return "Spring" if m in (3, 4, 5) else "Summer" if m in (6, 7, 8) else "Fall" if m in (9, 10, 11) else "Winter"
+
+    want, seq = [], 0
+    for r in sorted(rows):
+        for c in r[5] or []:
+            for s in r[6] or []:
+                want.append((f"P{seq + 1:07d}", f"{seq + 100000:06d}", f"{r[4]} {r[1]} {c} {s}", season(r[10].month), r[0]))
+                seq += 1
+    assert got == sorted(want) and len(want) == 9
