@@ -4,6 +4,9 @@ Reports pin the UTC calendar themselves, but a UTC session keeps
 displayed timestamps consistent with them. Adaptive execution stays on:
 it coalesces small shuffle partitions, splits skewed join partitions and
 switches joins to broadcast when a side turns out small at run time.
+PySpark's call-site capture for error messages is switched off: it
+inspects the Python stack on every column call and makes building a
+report's plan about a third slower.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
