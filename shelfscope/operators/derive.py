@@ -129,7 +129,8 @@ def category_tree_paths(categories: DataFrame) -> DataFrame:
 
     Each round joins the state with itself, so its plan would double per
     round; when the session names a ``spark.checkpoint.dir`` every round is
-    checkpointed there, which keeps plans flat for deep hierarchies.
+    checkpointed there, which keeps plans flat for deep hierarchies, and the
+    loop stops after the first round that leaves no chain pending.
     """
     cats = categories.select("category_id", "category_name", "parent_category_id").dropDuplicates(["category_id"])
     known = cats.select(F.col("category_id").alias("parent_category_id"), F.lit(True).alias("_known"))
@@ -160,6 +161,10 @@ def category_tree_paths(categories: DataFrame) -> DataFrame:
         )
         if can_checkpoint:
             state = state.checkpoint()
+            # A materialized round makes this check cheap: stop as soon as
+            # every chain has reached its root (only cycles stay pending).
+            if state.filter(F.col("anc").isNotNull()).isEmpty():
+                break
     names = cats.select(F.col("category_id").alias("top"), F.col("category_name").alias("root_name"))
     resolved = F.col("anc").isNull()
     out = state.join(names, "top", "left").select(

@@ -252,3 +252,21 @@ def test_expand_product_variants_matches_brute_force(spark):
                 want.append((f"P{seq + 1:07d}", f"{seq + 100000:06d}", f"{r[4]} {r[1]} {c} {s}", season(r[10].month), r[0]))
                 seq += 1
     assert got == sorted(want) and len(want) == 9
+
+
+def test_category_paths_deep_tree_matches_brute_force(spark):
+    # A chain 37 levels deep with side branches and no cycle, so the rounds can stop early.
+    rows = [{"category_id": "C0", "category_name": "n0"}]
+    rows += [{"category_id": f"C{i}", "category_name": f"n{i}", "parent_category_id": f"C{i - 1}"} for i in range(1, 37)]
+    rows += [{"category_id": f"B{i}", "category_name": f"b{i}", "parent_category_id": f"C{i * 3}"} for i in range(12)]
+    parent = {r["category_id"]: r.get("parent_category_id") for r in rows}
+    name = {r["category_id"]: r["category_name"] for r in rows}
+
+    def walk(c):
+        chain = [c]
+        while parent[chain[-1]] is not None:
+            chain.append(parent[chain[-1]])
+        return chain[-1], len(chain), " > ".join(name[x] for x in reversed(chain))
+
+    got = {r.category_id: (r.root_id, r.depth, r.path) for r in derive.category_tree_paths(frame(spark, "categories", rows)).collect()}
+    assert got == {c: walk(c) for c in parent}
