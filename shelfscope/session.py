@@ -23,6 +23,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` of Parquet.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so
+    a task's share of a shuffle fits in executor memory without spilling
+    at any scale. The initial shuffle partition count is sized for the
+    whole input; adaptive execution then coalesces what the aggregates
+    shrink and splits partitions that a hot key makes more than five times
+    the median.
+    """
+    n = min(max_partitions, max(200, -(-int(input_bytes) // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shelfscope", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)

@@ -44,3 +44,13 @@ def test_plan_shape(spark, data_dir, name):
         assert node not in text, f"{name} plans a {node}"
     if name in WINDOWED:
         assert "GreaterThanOrEqual(sale_date" in text, f"{name} does not push its date window to the scan"
+
+
+def test_sizing_conf_scales_partitions_with_input():
+    from shelfscope.session import sizing_conf
+
+    assert sizing_conf(1 << 30)["spark.sql.shuffle.partitions"] == "200"
+    ten_tb = sizing_conf(10 << 40)
+    assert ten_tb["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
+    assert ten_tb["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == ten_tb["spark.sql.shuffle.partitions"]
+    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
