@@ -355,7 +355,10 @@ def erase_customers(
     Requested customers keep their row but lose every personal column and
     get a pseudonymous id; their sales lines carry the same pseudonym, so
     revenue and basket analysis still add up. Requests are matched by an
-    ordinary join on the id, so any number of requests is handled.
+    ordinary join on the id, so any number of requests is handled; a short
+    request list is broadcast by Spark's size check, a long one is joined by
+    sort-merge. Anonymous lines (null customer) can never match a request,
+    so they bypass the join instead of all hashing to one shuffle partition.
     """
     req = requests.select("customer_id").distinct().withColumn("_erase", F.lit(True))
     c = customers.join(req, "customer_id", "left")
@@ -369,12 +372,12 @@ def erase_customers(
         ],
         erase.alias("erased"),
     )
-    s = sales.join(req, "customer_id", "left")
-    lines = s.select(
+    s = sales.filter(F.col("customer_id").isNotNull()).join(req, "customer_id", "left")
+    known = s.select(
         *[
             F.when(F.coalesce(F.col("_erase"), F.lit(False)), pseudonym(F.col(x), salt)).otherwise(F.col(x)).alias(x)
             if x == "customer_id" else F.col(x)
             for x in sales.columns
         ]
     )
-    return cust, lines
+    return cust, known.unionByName(sales.filter(F.col("customer_id").isNull()))

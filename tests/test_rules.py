@@ -270,3 +270,40 @@ def test_category_paths_deep_tree_matches_brute_force(spark):
 
     got = {r.category_id: (r.root_id, r.depth, r.path) for r in derive.category_tree_paths(frame(spark, "categories", rows)).collect()}
     assert got == {c: walk(c) for c in parent}
+
+
+def test_customer_erasure_matches_brute_force(spark):
+    # Made-up customers and sales lines; odd rows: an anonymous line, a repeated request,
+    # a request for an unknown customer, and a customer with no sales.
+    import hashlib
+
+    from shelfscope.operators.analytics import PERSONAL_COLUMNS, erase_customers
+
+    people = [
+        {"customer_id": "C1", "first_name": "Ann", "email": "ann@example.test", "city": "Springfield"},
+        {"customer_id": "C2", "first_name": "Bob", "email": "bob@example.test", "loyalty_tier": "Gold"},
+        {"customer_id": "C3", "first_name": "Cy", "phone": "555-0100"},
+    ]
+    customers = frame(spark, "customers", people)
+    sales = frame(spark, "sales_transactions", [
+        line("T1", 1, customer="C1"), line("T2", 2, customer="C2"), line("T3", 3, customer=None),
+        line("T4", 4, customer="C1", total="5.00"),
+    ])
+    requests = spark.createDataFrame([("C1",), ("C1",), ("C3",), ("C9",)], "customer_id string")
+    cust, lines = erase_customers(customers, sales, requests, "salt")
+
+    def pseudo(c):
+        return "X" + hashlib.sha256(("salt" + c).encode()).hexdigest()[:24]
+
+    erased = {"C1", "C3"}
+    got = {r.customer_id: r for r in cust.collect()}
+    assert set(got) == {pseudo("C1"), "C2", pseudo("C3")}
+    for p in people:
+        cid = p["customer_id"]
+        r = got[pseudo(cid) if cid in erased else cid]
+        assert r.erased == (cid in erased)
+        for col in PERSONAL_COLUMNS:
+            assert getattr(r, col) == (None if cid in erased else p.get(col))
+    want_lines = sorted((tid, pseudo(c) if c in erased else c) for tid, c in [("T1", "C1"), ("T2", "C2"), ("T3", None), ("T4", "C1")])
+    assert sorted((r.transaction_id, r.customer_id) for r in lines.collect()) == want_lines
+    assert lines.count() == sales.count()
