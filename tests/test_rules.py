@@ -307,3 +307,36 @@ def test_customer_erasure_matches_brute_force(spark):
     want_lines = sorted((tid, pseudo(c) if c in erased else c) for tid, c in [("T1", "C1"), ("T2", "C2"), ("T3", None), ("T4", "C1")])
     assert sorted((r.transaction_id, r.customer_id) for r in lines.collect()) == want_lines
     assert lines.count() == sales.count()
+
+
+def test_pos_feed_parsing_and_redeliveries(spark):
+    # Made-up point-of-sale events, including deliberately broken payloads.
+    import json
+
+    from shelfscope.sources.pos_feed import parse_events, pos_sales_lines, quarantine_rows, first_deliveries
+
+    def ev(eid, minute, payload):
+        text = payload if isinstance(payload, str) else json.dumps(payload)
+        return (eid, dt.datetime(2026, 6, 30, 9, minute), text)
+
+    base = {"transaction_id": "T1", "sale_timestamp": "2026-06-29T23:30:00-02:00", "store_id": "S1", "product_id": "P1",
+            "sku": "000001", "quantity": 2, "unit_price": "5.25", "total_amount": 10.50}
+    events = spark.createDataFrame(
+        [
+            ev("E1", 5, base),
+            ev("E1", 9, {**base, "quantity": 7}),  # a later redelivery loses
+            ev("E2", 1, {**base, "transaction_id": "T2", "sale_timestamp": "2026-06-29 22:15:00"}),  # no offset: UTC
+            ev("E3", 2, "[1, 2]"),
+            ev("E4", 3, "{not json"),
+            ev("E5", 4, {k: v for k, v in base.items() if k != "store_id"}),
+            ev("E6", 6, {**base, "quantity": "two"}),
+        ],
+        "event_id string, received_at timestamp, payload string",
+    )
+    got = {r.event_id: r for r in pos_sales_lines(events).collect()}
+    assert set(got) == {"E1", "E2"}
+    assert (got["E1"].quantity, got["E1"].total_amount, got["E1"].sale_date) == (2, Decimal("10.50"), dt.date(2026, 6, 30))
+    assert got["E2"].sale_date == dt.date(2026, 6, 29) and got["E2"].sale_timestamp.hour == 22
+    bad = {r.event_id: r.reason for r in quarantine_rows(parse_events(first_deliveries(events))).collect()}
+    assert set(bad) == {"E3", "E4", "E5", "E6"}
+    assert bad["E5"] == "missing or unparseable store_id" and bad["E6"] == "missing or unparseable quantity"
