@@ -235,13 +235,16 @@ def latest_positions(t: Tables, lookback_days: int | None = None) -> DataFrame:
     """The newest inventory row of every store and product up to ``as_of``.
 
     Planned as a ``WindowGroupLimit``: each map task keeps only its newest
-    row per pair before the shuffle. ``lookback_days`` bounds the history
-    scanned for chains whose snapshots go back years.
+    row per pair before the shuffle, so even a pair holding a large share
+    of all rows costs one row per task. Copies of the newest row are
+    identical, so picking any one of them needs no de-duplication first.
+    ``lookback_days`` bounds the history scanned for chains whose
+    snapshots go back years.
     """
     start = None if lookback_days is None else t.as_of - dt.timedelta(days=lookback_days)
     w = Window.partitionBy("store_id", "product_id").orderBy(F.col("inventory_date").desc())
     return (
-        t.inventory_between(start)
+        t.inventory_rows_between(start)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")

@@ -7,6 +7,10 @@ window is anchored on ``as_of``, and fact rows dated after it are ignored.
 Fact tables may arrive with exact repeated rows. ``sales_between`` and
 ``inventory_between`` apply the date window first (so the filter reaches
 the Parquet scan and its partition pruning) and then drop exact repeats.
+Stock snapshot rows that agree on (date, store, product) are copies, so
+snapshots are de-duplicated on that key alone: the shuffle then carries
+only the columns a report reads instead of every column of the table.
+Sales lines have no such key and are compared in full.
 When the facts have already been cleaned by the ``clean_sales`` job,
 pass ``deduplicated=True`` to skip that shuffle.
 """
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 from shelfscope.sources.schemas import BASE_TABLES, SCHEMAS, SIDE_TABLES
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
+# One stock snapshot row per store and product and day; rows equal on these are copies.
+INVENTORY_KEY = ["inventory_date", "store_id", "product_id"]
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -95,7 +101,15 @@ class Tables:
         """The same tables for another reporting date."""
         return self.replace(as_of=as_of)
 
-    def _window(self, df: DataFrame, date_col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    def _window(
+        self,
+        df: DataFrame,
+        date_col: str,
+        start: dt.date | None,
+        end: dt.date | None,
+        key: list[str] | None = None,
+        dedup: bool = True,
+    ) -> DataFrame:
         end = self.as_of if end is None else min(end, self.as_of)
         cond = F.col(date_col).isNotNull() & (F.col(date_col) <= F.lit(end))
         if start is not None:
@@ -103,7 +117,9 @@ class Tables:
         out = df.filter(cond)
         # The de-duplication combines copies map-side before its shuffle, so
         # even a row repeated millions of times costs one row per task.
-        return out if self.deduplicated else out.dropDuplicates()
+        if self.deduplicated or not dedup:
+            return out
+        return out.dropDuplicates(key) if key else out.dropDuplicates()
 
     def sales_between(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """Distinct sales lines with ``start <= sale_date <= min(end, as_of)``."""
@@ -113,9 +129,18 @@ class Tables:
         """Distinct sales lines of the last ``days`` days (``as_of - days`` to ``as_of``)."""
         return self.sales_between(None if days is None else self.as_of - dt.timedelta(days=days))
 
+    def inventory_rows_between(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Inventory rows in the window *with* any copies, for consumers that keep one row per key anyway.
+
+        Copies agree in every column, so a step that picks a single row per
+        (date, store, product) or coarser gives the same result with or
+        without them, and needs no de-duplication shuffle before it.
+        """
+        return self._window(self.inventory_raw, "inventory_date", start, end, dedup=False)
+
     def inventory_between(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """Distinct inventory rows with ``start <= inventory_date <= min(end, as_of)``."""
-        return self._window(self.inventory_raw, "inventory_date", start, end)
+        return self._window(self.inventory_raw, "inventory_date", start, end, INVENTORY_KEY)
 
     def table(self, name: str) -> DataFrame:
         """A base table by its logical name, as loaded."""
