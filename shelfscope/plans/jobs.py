@@ -168,6 +168,58 @@ def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_tra
     return lines
 
 
+def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_at: dt.datetime) -> DataFrame:
+    """Append an external multi-line JSON feed to base table ``name`` under ``target``.
+
+    Each file holds one JSON object or an array of objects, possibly
+    spread over many lines; fields are read with the table's declared
+    schema (a malformed value becomes null). Rows missing a required value
+    go to ``_quarantine_json_<name>``; the rest get the load defaults and
+    are appended to the table's current version, partitioned as the table
+    is (or published as its first version). Files already ingested are
+    listed in a ledger (``_json_ingested_<name>``) and skipped, so a rerun
+    appends nothing. A multi-line file cannot be split, so each file is
+    read by one task: a feed should arrive as many files, not one.
+
+    Returns one row: files and rows read, rows rejected and appended.
+    """
+    raw = (
+        spark.read.schema(SCHEMAS[name]).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+    ledger_path = f"{target}/_json_ingested_{name}"
+    if storage.exists(spark, ledger_path):
+        raw = raw.join(spark.read.parquet(ledger_path).select("_file"), "_file", "left_anti")
+    batch = raw.checkpoint() if checkpoint_root(spark) else raw
+    reason = None
+    for c in REQUIRED[name]:
+        reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None
+                  else reason.when(F.col(c).isNull(), F.lit(f"null {c}")))
+    flagged = batch.withColumn("_reject", reason if reason is not None else F.lit(None).cast("string"))
+    cols = [f.name for f in SCHEMAS[name].fields]
+    kept = apply_defaults(conform(flagged.filter(F.col("_reject").isNull()), name), name, loaded_at)
+    flagged.filter(F.col("_reject").isNotNull()).select(
+        "_file", F.col("_reject").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
+    ).write.mode("append").parquet(f"{target}/_quarantine_json_{name}")
+    parts = PARTITION_BY.get(name)
+    current = storage.current_path(spark, target, name)
+    if current is None:
+        storage.publish(kept, target, name, partition_by=parts)
+    else:
+        writer = kept.write.mode("append")
+        writer = writer.partitionBy(parts) if parts else writer
+        writer.parquet(current)
+    # The one-row report is taken before the ledger grows, since the ledger decides what counts as new.
+    report = flagged.agg(
+        F.count_distinct("_file").alias("files_read"),
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("_reject").isNotNull(), 1)).alias("rows_rejected"),
+    ).withColumn("rows_appended", F.col("rows_read") - F.col("rows_rejected"))
+    report = spark.createDataFrame(report.collect(), report.schema)
+    batch.select("_file").distinct().withColumn("loaded_at", F.lit(loaded_at)).write.mode("append").parquet(ledger_path)
+    return report
+
+
 # ---------------------------------------------------------------- marts
 def run_concurrently(tasks: list[Callable[[], T]], workers: int = 8) -> list[T]:
     """Run independent Spark actions from a thread pool; results keep the order of ``tasks``.

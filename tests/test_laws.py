@@ -174,3 +174,35 @@ def test_silver_sales_and_compaction_keep_every_row(spark, odd_dir, scratch):
     compacted = jobs.compact_table(sales, scratch, "sales_compacted", target_file_rows=500)
     assert sales.filter(F.col("sale_date").isNull()).count() > 0
     assert compacted.exceptAll(sales).count() == 0 and sales.exceptAll(compacted).count() == 0
+
+
+def test_ingest_json_appends_each_file_once(spark, scratch):
+    # Made-up sales lines in multi-line JSON files; one line lacks its store and one has a non-number quantity.
+    import json
+
+    def rec(tid, qty=1, store="S1"):
+        r = {"transaction_id": tid, "sale_timestamp": "2026-06-29T10:00:00Z", "sale_date": "2026-06-29",
+             "product_id": "P1", "sku": "000001", "quantity": qty, "unit_price": 2.5, "total_amount": 2.5}
+        if store is not None:
+            r["store_id"] = store
+        return r
+
+    feed, target = f"{scratch}/feed", f"{scratch}/out"
+    os.makedirs(feed)
+    with open(f"{feed}/a.json", "w") as f:
+        json.dump([rec("T1"), rec("T2", qty=3), rec("T3", store=None)], f, indent=2)
+    with open(f"{feed}/b.json", "w") as f:
+        json.dump(rec("T4", qty="two"), f, indent=4)
+    loaded = dt.datetime(2026, 6, 30, 6, 0)
+    first = jobs.ingest_json(spark, feed, "sales_transactions", target, loaded).collect()[0]
+    assert (first.files_read, first.rows_read, first.rows_rejected, first.rows_appended) == (2, 4, 2, 2)
+    table = lambda: storage.read_table(spark, target, "sales_transactions")
+    assert sorted((r.transaction_id, r.quantity, r.channel) for r in table().collect()) == [
+        ("T1", 1, "In-Store"), ("T2", 3, "In-Store")]
+    again = jobs.ingest_json(spark, feed, "sales_transactions", target, loaded).collect()[0]
+    assert (again.rows_read, again.rows_appended) == (0, 0) and table().count() == 2
+    with open(f"{feed}/c.json", "w") as f:
+        json.dump([rec("T5", store="S2")], f, indent=2)
+    third = jobs.ingest_json(spark, feed, "sales_transactions", target, loaded).collect()[0]
+    assert (third.files_read, third.rows_appended) == (1, 1)
+    assert sorted(r.transaction_id for r in table().collect()) == ["T1", "T2", "T5"]
