@@ -54,3 +54,11 @@ def test_sizing_conf_scales_partitions_with_input():
     assert ten_tb["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
     assert ten_tb["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == ten_tb["spark.sql.shuffle.partitions"]
     assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+
+
+@pytest.mark.parametrize("name", ["inventory_status", "inventory_alerts", "alert_counters", "replenishment_plan"])
+def test_inventory_scans_read_only_needed_columns(spark, data_dir, name):
+    # Snapshots are de-duplicated on their key, so columns no step uses never leave the scan.
+    text = plan_text(getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001")))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "inventory_date" in line]
+    assert schemas and all("shrinkage" not in s and "transferred_in" not in s for s in schemas), schemas
