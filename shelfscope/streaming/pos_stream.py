@@ -7,6 +7,11 @@ batch id; nothing is ever overwritten or deleted. A batch replayed after a
 failure reads the same input and appends the same rows again, and readers
 drop exact repeats, so a stop and restart from the checkpoint neither loses
 nor repeats a row.
+
+Stored lines are also partitioned by the UTC day they were received (and
+the hourly state by the UTC day of sale), so a micro-batch reads back only
+the days its de-duplication memory and its touched hours cover, not the
+whole history of the stream.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.exprs import stock_alert
+from shelfscope.functions.exprs import stock_alert, utc_date
 from shelfscope.plans import storage
 from shelfscope.sources import pos_feed
 from shelfscope.sources.schemas import SCHEMAS
@@ -25,9 +30,9 @@ from shelfscope.sources.schemas import SCHEMAS
 DEDUP_MEMORY = dt.timedelta(days=1)
 
 
-def _append(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Append one batch's rows under ``<folder>/batch=<id>`` (new files only)."""
-    df.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(folder)
+def _append(df: DataFrame, folder: str, batch_id: int, parts: tuple[str, ...] = ()) -> None:
+    """Append one batch's rows under ``<folder>/<parts...>/batch=<id>`` (new files only)."""
+    df.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy(*parts, "batch").parquet(folder)
 
 
 def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -56,11 +61,16 @@ def _new_lines(
     """
     spark = batch.sparkSession
     parsed = pos_feed.parse_events(pos_feed.first_deliveries(batch))
-    lines = pos_feed.to_sales_lines(parsed)
+    lines = pos_feed.to_sales_lines(parsed).withColumn("received_day", utc_date("received_at"))
     earlier = _earlier_batches(spark, lines_folder, batch_id)
     if earlier is not None:
-        oldest = batch.agg(F.min("received_at")).scalar()
-        horizon = oldest - F.make_dt_interval(F.lit(memory.days), F.lit(0), F.lit(0), F.lit(memory.seconds))
+        back = F.make_dt_interval(F.lit(memory.days), F.lit(0), F.lit(0), F.lit(memory.seconds))
+        horizon = batch.agg(F.min("received_at")).scalar() - back
+        # The first day the memory reaches, as a literal: it prunes the
+        # received-day folders, so older output is never listed or read.
+        first_day = batch.agg(utc_date(F.min("received_at") - back)).first()[0]
+        if first_day is not None:
+            earlier = earlier.filter(F.col("received_day") >= F.lit(first_day))
         seen = earlier.filter(F.col("received_at") >= horizon).select("event_id")
         lines = lines.join(seen, "event_id", "left_anti")
     return lines, pos_feed.quarantine_rows(parsed)
@@ -89,7 +99,7 @@ def stream_pos_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, bad = _new_lines(batch, batch_id, lines_folder)
-        _append(lines, lines_folder, batch_id)
+        _append(lines, lines_folder, batch_id, ("received_day",))
         _append(bad, bad_folder, batch_id)
 
     return (
@@ -103,7 +113,7 @@ def stream_pos_ingest(
 
 def ingested_lines(spark: SparkSession, target: str) -> DataFrame:
     """All lines the ingest stream has written, without the batch column."""
-    return _read_batches(spark, f"{target}/lines").drop("batch")
+    return _read_batches(spark, f"{target}/lines").drop("batch", "received_day")
 
 
 def stream_store_hourly_revenue(
@@ -114,20 +124,32 @@ def stream_store_hourly_revenue(
     Each batch stores its new lines' (store, hour, transaction, amount)
     rows as state and writes the refreshed totals of the hours it touched
     to ``<target>/updates/batch=<id>``. Lines are never dropped for
-    lateness, so the totals are exact.
+    lateness, so the totals are exact. State is partitioned by sale day,
+    so refreshing the touched hours reads only the days the batch's lines
+    fall on (a short list, collected per batch), not all state.
     """
     state_folder, updates_folder = f"{target}/state", f"{target}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, _ = _new_lines(batch, batch_id, state_folder)
         rows = lines.select(
-            "event_id", "received_at", "store_id",
+            "event_id", "received_at", "received_day", "store_id",
             F.date_trunc("hour", "sale_timestamp").alias("window_start"), "transaction_id", "total_amount",
+        ).withColumn("sale_day", utc_date("window_start")).persist()
+        _append(rows, state_folder, batch_id, ("sale_day", "received_day"))
+        days = [r[0] for r in rows.select("sale_day").distinct().collect()]
+        rows.unpersist()
+        if not days:
+            return
+        everything = (
+            spark.read.parquet(state_folder)
+            .filter(F.col("sale_day").isin(days) & (F.col("batch") <= batch_id))
+            .dropDuplicates()
         )
-        _append(rows, state_folder, batch_id)
-        everything = _read_batches(spark, state_folder).filter(F.col("batch") <= batch_id)
         touched = everything.filter(F.col("batch") == batch_id).select("store_id", "window_start").distinct()
-        updates = hourly_totals(everything.drop("batch").join(touched, ["store_id", "window_start"], "left_semi"))
+        updates = hourly_totals(
+            everything.drop("batch", "sale_day", "received_day").join(touched, ["store_id", "window_start"], "left_semi")
+        )
         _append(updates, updates_folder, batch_id)
 
     return (
@@ -149,7 +171,7 @@ def hourly_totals(rows: DataFrame) -> DataFrame:
 
 def store_hourly_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Current totals per store and hour from the stream's stored state."""
-    return hourly_totals(_read_batches(spark, f"{target}/state").drop("batch"))
+    return hourly_totals(_read_batches(spark, f"{target}/state").drop("batch", "sale_day", "received_day"))
 
 
 def _alerted(df: DataFrame) -> DataFrame:
