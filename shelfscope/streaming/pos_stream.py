@@ -17,10 +17,15 @@ whole history of the stream.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfscope.functions.exprs import stock_alert, utc_date
 from shelfscope.plans import storage
@@ -29,6 +34,11 @@ from shelfscope.sources.schemas import SCHEMAS
 
 DEDUP_MEMORY = dt.timedelta(days=1)
 
+# The per-pair state function below runs in Python workers. Pickle this
+# module's functions by value so that workers need no installed copy of
+# the package (otherwise ship it with ``--py-files``).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _append(df: DataFrame, folder: str, batch_id: int, parts: tuple[str, ...] = ()) -> None:
     """Append one batch's rows under ``<folder>/<parts...>/batch=<id>`` (new files only)."""
@@ -188,51 +198,79 @@ STATE_COLUMNS = (
 )
 
 
+UPSERT_SCHEMA = (
+    "store_id string, product_id string, inventory_date date, ending_inventory int, "
+    "previous_alert_type string, alert_type string, priority string"
+)
+HELD_SCHEMA = "inventory_date date, ending_inventory int, alert_type string, priority string"
+
+
+def _keep_newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per store-product: hold the newest snapshot row; emit it only when it replaces an older one.
+
+    The batch's rows of the pair arrive in Arrow chunks; only the newest row
+    so far is kept, so memory stays one chunk however many rows a pair gets.
+    Rows sharing the newest date are copies, so any one of them will do.
+    """
+    best = None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        newest = pdf["inventory_date"].max()
+        if best is None or newest > best["inventory_date"]:
+            best = pdf[pdf["inventory_date"] == newest].iloc[0].to_dict()
+    held = state.get if state.exists else None
+    if best is None or (held is not None and best["inventory_date"] <= held[0]):
+        return
+    ending = None if pd.isna(best["ending_inventory"]) else int(best["ending_inventory"])
+    state.update((best["inventory_date"], ending, best["alert_type"], best["priority"]))
+    yield pd.DataFrame(
+        {
+            "store_id": [key[0]], "product_id": [key[1]], "inventory_date": [best["inventory_date"]],
+            "ending_inventory": pd.array([ending], dtype="Int32"),
+            "previous_alert_type": [None if held is None else held[2]],
+            "alert_type": [best["alert_type"]], "priority": [best["priority"]],
+        }
+    )
+
+
 def stream_stock_alerts(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Keep each store-product's current stock alert as snapshot rows stream in.
 
-    State is the alerts table itself: per pair, the row with the newest
-    ``inventory_date`` seen so far. Each batch reduces its rows to the
-    newest per pair, merges them with the current table (an older or
-    repeated row changes nothing), publishes the result as a new version
-    and appends a change row for every pair whose alert type changed.
+    The alert of a snapshot row depends on that row alone, so it is
+    computed by Spark expressions as rows arrive. A stateful step keyed by
+    (store, product) then holds the newest row seen (in Spark's state
+    store, checkpointed for restart) and passes a row on only when a newer
+    one replaces it; an older or repeated row changes nothing. Each batch
+    appends those upserts to ``<target>/stock_alert_upserts`` and the ones
+    whose alert type changed to ``<target>/alert_changes``. Work per batch
+    grows with the batch, not with the number of pairs held.
     """
-    table, changes = "stock_alerts", f"{target}/alert_changes"
+    upserts, changes = f"{target}/stock_alert_upserts", f"{target}/alert_changes"
+    rows = _alerted(_source(spark, source, "inventory_snapshots", files_per_batch).select(*STATE_COLUMNS))
+    newest = rows.select(
+        "store_id", "product_id", "inventory_date", "ending_inventory", "alert_type", "priority"
+    ).groupBy("store_id", "product_id").applyInPandasWithState(
+        _keep_newest, UPSERT_SCHEMA, HELD_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.groupBy("store_id", "product_id").agg(
-            F.max_by(F.struct(*STATE_COLUMNS), "inventory_date").alias("r")
-        ).select("r.*")
-        if storage.table_exists(spark, target, table):
-            current = storage.read_table(spark, target, table).select(*STATE_COLUMNS, "alert_type")
-        else:
-            current = None
-        cand = _alerted(incoming).withColumn("_new", F.lit(1))
-        if current is not None:
-            cand = cand.unionByName(current.withColumn("_new", F.lit(0)), allowMissingColumns=True)
-        merged = cand.groupBy("store_id", "product_id").agg(
-            F.max_by(F.struct(*STATE_COLUMNS, "alert_type", "priority"), F.struct("inventory_date", -F.col("_new"))).alias("r")
-        ).select("r.*")
-        merged = _alerted(merged.drop("alert_type", "priority"))
-        stored = storage.publish(merged, target, table, version=f"v=batch-{batch_id}-{uuid.uuid4().hex}")
-        if current is not None:
-            before = current.select("store_id", "product_id", F.col("alert_type").alias("previous_alert_type"))
-            diff = stored.join(before, ["store_id", "product_id"], "left").filter(
-                F.col("previous_alert_type").isNull() | (F.col("previous_alert_type") != F.col("alert_type"))
-            )
-        else:
-            diff = stored.withColumn("previous_alert_type", F.lit(None).cast("string"))
+        batch = batch.persist()
+        _append(batch.drop("previous_alert_type"), upserts, batch_id)
+        changed = F.col("previous_alert_type").isNull() | (F.col("previous_alert_type") != F.col("alert_type"))
         _append(
-            diff.select("store_id", "product_id", "inventory_date", "previous_alert_type", "alert_type", "priority"),
+            batch.filter(changed).select(
+                "store_id", "product_id", "inventory_date", "previous_alert_type", "alert_type", "priority"
+            ),
             changes,
             batch_id,
         )
+        batch.unpersist()
 
     return (
-        _source(spark, source, "inventory_snapshots", files_per_batch)
-        .writeStream.foreachBatch(handle)
+        newest.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -240,6 +278,8 @@ def stream_stock_alerts(
 
 
 def current_stock_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return storage.read_table(spark, target, "stock_alerts").select(
-        "store_id", "product_id", "inventory_date", "ending_inventory", "alert_type", "priority"
-    )
+    """The alerts table: per store and product, its newest upsert (one ``WindowGroupLimit`` pass)."""
+    cols = ["store_id", "product_id", "inventory_date", "ending_inventory", "alert_type", "priority"]
+    upserts = spark.read.parquet(f"{target}/stock_alert_upserts").select(*cols)
+    w = Window.partitionBy("store_id", "product_id").orderBy(F.col("inventory_date").desc())
+    return upserts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.exprs import stock_alert
 from shelfscope.sources import pos_feed
 from shelfscope.streaming import pos_stream
 
@@ -70,3 +71,14 @@ def test_stock_alerts_restart_keep_newest_row(spark, odd_dir, scratch):
     assert got.select("store_id", "product_id", "inventory_date").exceptAll(newest).count() == 0
     changes = spark.read.parquet(f"{target}/alert_changes")
     assert changes.count() >= got.count()
+    w = Window.partitionBy("store_id", "product_id").orderBy(F.col("inventory_date").desc())
+    latest = inv.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    alert, prio = stock_alert(
+        F.col("stockout_flag"), F.col("ending_inventory"), F.col("safety_stock"), F.col("reorder_point"),
+        F.col("overstock_flag"), F.col("days_on_hand"),
+    )
+    want = latest.select(*got.columns[:4], alert.alias("alert_type"), prio.alias("priority"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # A pair's first upsert and every later change of its alert type are logged once each.
+    firsts = changes.filter(F.col("previous_alert_type").isNull()).dropDuplicates(["store_id", "product_id"])
+    assert firsts.count() == got.count()
