@@ -2,7 +2,9 @@
 
 All three jobs read their source with ``readStream``, keep progress in a
 checkpoint folder and process each micro-batch in ``foreachBatch`` with
-ordinary DataFrame operations. Each batch appends its rows tagged with the
+ordinary DataFrame operations; the stock-alert job first passes its rows
+through a stateful step that holds the newest row per store and product
+in Spark's state store. Each batch appends its rows tagged with the
 batch id; nothing is ever overwritten or deleted. A batch replayed after a
 failure reads the same input and appends the same rows again, and readers
 drop exact repeats, so a stop and restart from the checkpoint neither loses
