@@ -28,7 +28,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(
+    input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000, broadcast_bytes: int = 256 << 20
+) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes`` of Parquet.
 
     Scan splits and shuffle partitions target ``partition_bytes`` each, so
@@ -37,9 +39,20 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitio
     whole input; adaptive execution then coalesces what the aggregates
     shrink and splits partitions that a hot key makes more than five times
     the median.
+
+    Joins: when planning, Spark broadcasts a side whose estimated size
+    (from file sizes or table statistics) is under a quarter of
+    ``broadcast_bytes`` (estimates from compressed files run low), so a
+    product or store dimension meets the sales lines without shuffling
+    them at all. At run time adaptive execution also turns a sort-merge
+    join into a broadcast one when a side's measured shuffle output stays
+    under ``broadcast_bytes``, skipping the sort. Sides past these bounds
+    are joined by sort-merge.
     """
     n = min(max_partitions, max(200, -(-int(input_bytes) // partition_bytes)))
     return {
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes // 4),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),

@@ -62,3 +62,11 @@ def test_inventory_scans_read_only_needed_columns(spark, data_dir, name):
     text = plan_text(getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001")))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "inventory_date" in line]
     assert schemas and all("shrinkage" not in s and "transferred_in" not in s for s in schemas), schemas
+
+
+def test_sizing_conf_bounds_broadcasts():
+    from shelfscope.session import sizing_conf
+
+    conf = sizing_conf(10 << 40, broadcast_bytes=256 << 20)
+    assert conf["spark.sql.autoBroadcastJoinThreshold"] == str(64 << 20)
+    assert conf["spark.sql.adaptive.autoBroadcastJoinThreshold"] == str(256 << 20)
