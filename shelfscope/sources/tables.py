@@ -159,13 +159,14 @@ class Tables:
 def read_source(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None) -> DataFrame:
     """Read a table given either a catalog name or a path (a path contains a slash).
 
-    With a logical ``name`` a file source is read with the declared schema,
-    which skips schema inference from file footers; columns the files lack
-    read as null.
+    With a logical ``name`` a Parquet or JSON source is read with the
+    declared schema, which skips schema inference (for JSON a full extra
+    pass over the input); fields are matched by name and columns the files
+    lack read as null.
     """
     if "/" in source or source.endswith(f".{fmt}"):
         reader = spark.read.format(fmt)
-        if name is not None and fmt == "parquet":
+        if name is not None and fmt in ("parquet", "json"):
             reader = reader.schema(SCHEMAS[name])
         return reader.load(source)
     return spark.table(source)

@@ -340,3 +340,21 @@ def test_pos_feed_parsing_and_redeliveries(spark):
     bad = {r.event_id: r.reason for r in quarantine_rows(parse_events(first_deliveries(events))).collect()}
     assert set(bad) == {"E3", "E4", "E5", "E6"}
     assert bad["E5"] == "missing or unparseable store_id" and bad["E6"] == "missing or unparseable quantity"
+
+
+def test_json_source_uses_declared_schema(spark, tmp_path):
+    # Made-up store records as JSON lines; a field the table does not declare is ignored.
+    import json
+
+    from shelfscope.sources.schemas import SCHEMAS
+    from shelfscope.sources.tables import conform, read_source
+
+    path = tmp_path / "stores.json"
+    path.write_text("\n".join(json.dumps(r) for r in [
+        {"store_id": "ST1", "store_name": "One", "region": "North", "square_footage": 12000, "extra": 1},
+        {"store_id": "ST2", "store_name": "Two", "region": "South"},
+    ]))
+    df = read_source(spark, str(path), "json", "stores")
+    assert df.schema == SCHEMAS["stores"]
+    rows = {r.store_id: r for r in conform(df, "stores").collect()}
+    assert rows["ST1"].square_footage == 12000 and rows["ST2"].square_footage is None
