@@ -82,3 +82,42 @@ def test_stock_alerts_restart_keep_newest_row(spark, odd_dir, scratch):
     # A pair's first upsert and every later change of its alert type are logged once each.
     firsts = changes.filter(F.col("previous_alert_type").isNull()).dropDuplicates(["store_id", "product_id"])
     assert firsts.count() == got.count()
+
+
+def test_keep_newest_ignores_older_and_repeated_rows():
+    # Made-up snapshot rows for one store-product, fed straight to the per-pair state function.
+    import datetime as dt
+
+    import pandas as pd
+
+    class Held:
+        def __init__(self):
+            self.value = None
+
+        @property
+        def exists(self):
+            return self.value is not None
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    def chunk(*rows):
+        return pd.DataFrame(rows, columns=["store_id", "product_id", "inventory_date", "ending_inventory", "alert_type", "priority"])
+
+    d = dt.date
+    state, key = Held(), ("S1", "P1")
+    first = list(pos_stream._keep_newest(key, iter([
+        chunk(("S1", "P1", d(2026, 6, 1), 5, "LOW_STOCK", "HIGH")),
+        chunk(("S1", "P1", d(2026, 6, 3), None, "NORMAL", "NONE"), ("S1", "P1", d(2026, 6, 2), 9, "NORMAL", "NONE")),
+    ]), state))
+    assert len(first) == 1 and first[0]["inventory_date"][0] == d(2026, 6, 3)
+    assert pd.isna(first[0]["ending_inventory"][0]) and first[0]["previous_alert_type"][0] is None
+    assert list(pos_stream._keep_newest(key, iter([chunk(("S1", "P1", d(2026, 6, 2), 1, "STOCKOUT", "CRITICAL"))]), state)) == []
+    assert list(pos_stream._keep_newest(key, iter([chunk(("S1", "P1", d(2026, 6, 3), None, "NORMAL", "NONE"))]), state)) == []
+    later = list(pos_stream._keep_newest(key, iter([chunk(("S1", "P1", d(2026, 6, 4), 0, "STOCKOUT", "CRITICAL"))]), state))
+    assert later[0]["previous_alert_type"][0] == "NORMAL" and later[0]["alert_type"][0] == "STOCKOUT"
+    assert state.get[0] == d(2026, 6, 4) and state.get[1] == 0
