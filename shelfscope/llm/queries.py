@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import copies
+from shelfscope.llm import copies, neighbours
 from shelfscope.llm.common import read
 
 
@@ -12,3 +12,8 @@ def exact_copies(spark, path):
     """Which documents are exact copies of another, and which one of each group stays."""
     found = copies.mark_exact_copies(read(spark, path, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark, path):
+    """Groups of documents that share at least 85% of their three-word shingles; the smallest id stays."""
+    return neighbours.near_duplicates(read(spark, path, "documents"))
