@@ -79,14 +79,15 @@ def mark_exact_copies(
     frequent = _frequent_texts(rows.select("id", "body", "mark"), partitions)
     if frequent is None:
         rows = rows.withColumns({"all_keep": F.lit(None).cast("long"), "all_size": F.lit(None).cast("long")})
-        rows = rows.withColumn("slice", F.lit(0).cast("long"))
+        key = ["lead", "mark"]
     else:
         rows = rows.join(F.broadcast(frequent), "mark", "left")
         rows = rows.withColumn("slice", F.coalesce(F.pmod(F.xxhash64("id"), "slices"), F.lit(0)))
+        key = ["lead", "mark", "slice"]
 
-    key = ["lead", "mark", "slice"]
     placed = rows.withColumn("lead", F.substring("body", 1, 16)).repartitionByRange(*key)
-    # The range key is part of the grouping, so Spark sorts each partition and compares neighbours in place.
+    # The range key is part of the grouping, so Spark sorts each partition and compares neighbours in place,
+    # without a second exchange. (A constant in the range key would force one.)
     equal = Window.partitionBy(*key, "body")
     first = equal.orderBy(F.col("id").desc_nulls_last())
     marked = placed.withColumns(
