@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.common import column, stored
@@ -155,13 +155,14 @@ def near_duplicates(
 
     Two documents are linked when ``100 * shared >= percent * all`` of their
     distinct shingles; ``component_id`` is the smallest id reachable over
-    links and ``kept`` marks that document. Ids are unique; rows that repeat one count
-    as the same document. Documents without words (null
+    links and ``kept`` marks that document. Documents without words (null
     and empty texts too) are linked with nothing. ``bands`` of ``rows``
-    coordinates miss a pair just at 85% with a probability of 2e-7. Repeated
-    rows come out as often as they went in; a row with a null id stands for
-    itself alone (a null component, and it is kept). An empty table gives an
-    empty result. Other columns aren't read.
+    coordinates miss a pair just at 85% with a probability of 2e-7.
+
+    Ids are unique: rows that repeat one count as the same document, and come
+    out as often as they went in. A row with a null id stands for itself
+    alone (a null component, and it is kept). An empty table gives an empty
+    result. Other columns aren't read.
     """
     size = 1 << (bands * rows - 1).bit_length()
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("binary").alias("body"))

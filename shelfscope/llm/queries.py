@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import copies, neighbours
+from shelfscope.llm import copies, mixing, neighbours, quality
 from shelfscope.llm.common import read
 
 
@@ -17,3 +17,13 @@ def exact_copies(spark, path):
 def near_duplicates(spark, path):
     """Groups of documents that share at least 85% of their three-word shingles; the smallest id stays."""
     return neighbours.near_duplicates(read(spark, path, "documents"))
+
+
+def source_mix(spark, path):
+    """How many words of each document a mix takes whose sources are weighed 1, 2, 3 in turn."""
+    return mixing.mix_sources(read(spark, path, "documents"))
+
+
+def quality_verdicts(spark, path):
+    """Text measures of every document and whether the quality rules keep it."""
+    return quality.judge(read(spark, path, "documents"), read(spark, path, "labels"))
