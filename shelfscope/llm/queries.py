@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from shelfscope.llm import copies, mixing, neighbours, quality
+from shelfscope.llm import copies, mixing, neighbours, pieces, quality
 from shelfscope.llm.common import read
 
 
@@ -27,3 +29,20 @@ def source_mix(spark, path):
 def quality_verdicts(spark, path):
     """Text measures of every document and whether the quality rules keep it."""
     return quality.judge(read(spark, path, "documents"), read(spark, path, "labels"))
+
+
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names. The driver reads it and sends it along."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def piece_ids(spark, path):
+    """SentencePiece ids of every document, with the size and digest of the text decoded from them."""
+    model = tokenizer_file()
+    encoded = pieces.encode_pieces(read(spark, path, "documents"), model)
+    decoded = pieces.decode_pieces(encoded, model)
+    return decoded.select(
+        "doc_id", "part", F.size("ids").alias("n_pieces"), "ids", F.length("text").alias("n_chars"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
