@@ -260,10 +260,10 @@ def encode_pieces(
     and no normalisation beyond spaces. A text of up to ``chunk`` characters
     is part 0; a longer one has a part for each chunk, and its ids are those
     of its parts in order. The ids are those of the sentencepiece library. A
-    null or empty text has one part without ids. Ids of documents are unique:
-    long texts that share an id, or have none, can't be told apart, so they
-    are encoded in one piece each when ``id`` is null, and a repeated row with
-    a long text counts once. Other columns aren't read.
+    null or empty text has one part without ids. Rows that repeat an id have
+    equal texts and come out as often as they went in. A text with a null id
+    always stays in one part. An empty table gives an empty result. Other
+    columns aren't read.
     """
     rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("body"))
     long = F.coalesce(F.length("body") > chunk, F.lit(False)) & F.col("id").isNotNull()
@@ -347,6 +347,8 @@ def encode_pieces(
     # One small matrix per chunk: a text of 2 GB, the most a row can hold, has some ten thousand.
     path = matrices.groupBy("id").applyInPandas(combined, "part int, begin long, before long, end long, id long")
     parts = chunks.join(path, ["id", "part"]).mapInPandas(traced, result)
+    often = rows.filter(long).groupBy("id").count()
+    parts = parts.join(often, "id").withColumn("copy", F.explode(F.expr("sequence(1, count)"))).select("id", "part", "ids")
     return rows.filter(~long).mapInPandas(short, result).unionByName(parts).withColumnRenamed("id", id_col)
 
 

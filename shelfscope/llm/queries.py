@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import copies, mixing, neighbours, pieces, quality
-from shelfscope.llm.common import read
+from shelfscope.llm import copies, mixing, neighbours, pieces, quality, warc
+from shelfscope.llm.common import read, shared_folder
 
 
 def exact_copies(spark, path):
@@ -46,3 +46,11 @@ def piece_ids(spark, path):
         "doc_id", "part", F.size("ids").alias("n_pieces"), "ids", F.length("text").alias("n_chars"),
         F.sha2("text", 256).alias("text_sha256"),
     )
+
+
+def page_archives(spark, path):
+    """Every page archived as a WARC record and read back: its type, payload size and digest."""
+    folder = shared_folder(spark, "archives")
+    warc.write_archives(read(spark, path, "pages"), folder)
+    found = warc.read_archives(spark, folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

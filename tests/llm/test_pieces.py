@@ -46,7 +46,7 @@ def test_null_ids_repeated_rows_and_empty_table(spark, model):
                                  "doc_id long, text string")
     found = encode_pieces(docs, model, chunk=50).collect()
     assert len([r for r in found if r.doc_id is None]) == 1 and len([r for r in found if r.doc_id == 1]) == 2
-    assert sorted(r.part for r in found if r.doc_id == 2) == [0, 1]
+    assert sorted(r.part for r in found if r.doc_id == 2) == [0, 0, 1, 1]
     assert encode_pieces(docs.limit(0), model).count() == 0
 
 
