@@ -13,9 +13,9 @@ its end. The small matrices of a document are combined in order, which
 fixes the state at each cut, and then every chunk finds its own pieces.
 With weights of 0 and minus infinity a matrix row is a set of bits.
 
-Pieces never continue past a space, so the words between spaces are
-independent of each other: the library encodes each word once, and repeated
-words are looked up.
+Pieces never continue past a space, so a word's own pieces are certain. Only
+the words around a cut need the search; between them, and for texts of one
+chunk, the library's encoder gives the same path faster.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -34,8 +35,8 @@ from shelfscope.llm.common import column, stored
 SPACE = "▁"
 #: The state before a text's first piece.
 START = -(1 << 40)
-#: Words and pairs remembered by one Python worker.
-REMEMBERED = 300_000
+#: Pairs of pieces remembered by one Python worker.
+REMEMBERED = 500_000
 
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -62,7 +63,6 @@ class PieceModel:
             raise ValueError("the model has pieces that continue past a space or a line end")
         self.grown: dict[int, tuple | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.units: dict[str, list[int]] = {}
 
     def merges(self, text: str) -> list[tuple[float, str, str]]:
         """BPE from scratch: best score first, then leftmost. After each merge: its score, the first and last part."""
@@ -101,7 +101,7 @@ class PieceModel:
             return True
         known = self.pairs.get((before, piece))
         if known is None:
-            if len(self.pairs) > 2 * REMEMBERED:
+            if len(self.pairs) > REMEMBERED:
                 self.pairs.clear()
             known = self.pairs[before, piece] = self._apart(before, piece)
         return known
@@ -168,15 +168,10 @@ class PieceModel:
             return pieces
         return [i for p in pieces for i in ([p] if p >= 0 else (self.bytes[b] for b in chr(-1 - p).encode()))]
 
-    def unit(self, unit: str) -> list[int]:
-        """The ids of a word with the spaces before it. The library searches within a word, as its ends are certain."""
-        # A line end in front keeps the library from adding a space to the word itself.
-        ids = self.library.encode("\n" + unit.replace(SPACE, " "))[2:]
-        if len(unit) <= 64:
-            if len(self.units) > REMEMBERED:
-                self.units.clear()
-            self.units[unit] = ids
-        return ids
+    def encode(self, text: str) -> list[int]:
+        """Ids of normalised text that begins and ends where words do: there the library's own search is right."""
+        # A line end in front keeps the library from adding a space to the text itself.
+        return self.library.encode("\n" + text.replace(SPACE, " "))[2:]
 
     def certain(self, text: str, begin: int, end: int) -> tuple[int, int] | None:
         """The first and the last place within ``begin..end`` where a word must begin, if there are two."""
@@ -190,14 +185,6 @@ class PieceModel:
                 return first.start(), last
         return None
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of normalised text that begins and ends where words do."""
-        found: list[int] = []
-        known, unit = self.units.get, self.unit
-        for word in _UNITS.findall(text):
-            found += known(word) or unit(word)
-        return found
-
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """All states a path may have at a cut: where its last piece up to there ends, and which one it is."""
         first = max(1, cut - self.longest + 1)
@@ -217,7 +204,7 @@ class PieceModel:
                 for bits in reach.get(stops[0][1], {}).values():
                     alive |= bits
                 word = _UNITS.findall(text, stops[0][1], begin)[-1]
-                reach = {begin: {self.unit(word)[-1]: alive}}
+                reach = {begin: {self.encode(word)[-1]: alive}}
             for at in range(begin + 1, stop + 1):
                 here: dict[int, int] = {}
                 for start, piece in self.ending(text, at, 0):
@@ -237,7 +224,7 @@ class PieceModel:
         if not sure:
             return self.plain(self.path(text, begin, before, end))
         head = self.plain(self.path(text, begin, before, sure[0]))
-        return head + self.encode(text[sure[0] : sure[1]]) + self.encode(text[sure[1] : end])
+        return head + self.encode(text[sure[0] : end])
 
 
 @lru_cache(maxsize=2)
@@ -271,8 +258,9 @@ def encode_pieces(
     def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = piece_model(model)
         for batch in batches:
-            ids = [pieces.encode(normalised(text or "")) for text in batch["body"]]
-            yield pd.DataFrame({"id": batch["id"], "part": 0, "ids": ids})
+            for some in (batch[i : i + 1000] for i in range(0, len(batch), 1000)):
+                ids = [np.array(pieces.library.encode(text or ""), np.int32) for text in some["body"]]
+                yield pd.DataFrame({"id": some["id"], "part": 0, "ids": ids})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edge = 2 * piece_model(model).longest
@@ -364,7 +352,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             out = []
             for part, ids in zip(batch["part"], batch["ids"], strict=True):
-                whole = b"".join([text[i] for i in ids]).decode(errors="replace") if ids is not None else ""
+                whole = b"".join([text[i] for i in ids.tolist()]).decode(errors="replace") if ids is not None else ""
                 out.append(whole if part else whole[1:])
             yield batch.assign(text=out)
 

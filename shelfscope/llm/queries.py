@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import copies, mixing, neighbours, pieces, quality, warc
+from shelfscope.llm import chunks, copies, mixing, neighbours, ngrams, pieces, quality, suffixes, warc
 from shelfscope.llm.common import read, shared_folder
 
 
@@ -54,3 +54,18 @@ def page_archives(spark, path):
     warc.write_archives(read(spark, path, "pages"), folder)
     found = warc.read_archives(spark, folder)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_chunks(spark, path):
+    """Passages of documents that occur elsewhere too, found with content-defined chunks."""
+    return chunks.repeated_passages(read(spark, path, "documents"))
+
+
+def shared_passages(spark, path):
+    """Passages of 50 words or more that documents share, found with sorted suffixes."""
+    return suffixes.shared_passages(read(spark, path, "documents"))
+
+
+def language_scores(spark, path):
+    """How likely each document is under the corpus's own bigram model."""
+    return ngrams.score_documents(read(spark, path, "documents"))

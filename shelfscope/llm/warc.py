@@ -29,10 +29,16 @@ DICTIONARY, OTHER = b"]*M\x18", b"P*M\x18"
 MARK = (OTHER + (16).to_bytes(4, "little")).decode()
 
 
-def train_dictionary(pages: DataFrame, html_col: str = "html", size: int = 1 << 16, sample: int = 1000) -> bytes:
-    """A dictionary from the first 16 KB of at most ``sample`` pages; empty if there are too few to learn from."""
+def train_dictionary(
+    pages: DataFrame, id_col: str = "page_id", html_col: str = "html", size: int = 1 << 16, sample: int = 1000
+) -> bytes:
+    """A dictionary from the first 16 KB of about ``sample`` pages; empty if there are too few to learn from.
+
+    Pages are drawn by a hash of their id, so that only the drawn ones come to the driver.
+    """
+    drawn = F.pmod(F.xxhash64(column(id_col)), F.lit(max(1, pages.count() // sample))) == 0
     text = F.substring(column(html_col), 1, 1 << 14).alias("text")
-    rows = pages.select(text).dropna().orderBy(F.xxhash64("text")).limit(sample).collect()
+    rows = pages.filter(drawn).select(text).dropna().limit(2 * sample).collect()
     try:
         return zstandard.train_dictionary(size, [r.text.encode() for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -90,7 +96,7 @@ def write_archives(
     largest id. Other columns are ignored. An empty table gives an archive
     folder without records.
     """
-    dictionary = train_dictionary(pages, html_col)
+    dictionary = train_dictionary(pages, id_col, html_col)
     rows = pages.select(
         column(id_col).cast("long").alias("id"), column(url_col).alias("url"),
         F.coalesce(column(html_col), F.lit("")).cast("binary").alias("body"),
