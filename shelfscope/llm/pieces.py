@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -255,12 +256,16 @@ def encode_pieces(
     rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("body"))
     long = F.coalesce(F.length("body") > chunk, F.lit(False)) & F.col("id").isNotNull()
 
-    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = piece_model(model)
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = piece_model(model).library.encode
         for batch in batches:
-            for some in (batch[i : i + 1000] for i in range(0, len(batch), 1000)):
-                ids = [np.array(pieces.library.encode(text or ""), np.int32) for text in some["body"]]
-                yield pd.DataFrame({"id": some["id"], "part": 0, "ids": ids})
+            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+                ids = [np.array(encode(text or ""), np.int32) for text in some["body"].to_pylist()]
+                lists = pa.ListArray.from_arrays(
+                    np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.empty(0, np.int32), *ids])
+                )
+                parts = pa.array(np.zeros(len(ids), np.int32))
+                yield pa.RecordBatch.from_arrays([some["id"], parts, lists], ["id", "part", "ids"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edge = 2 * piece_model(model).longest
@@ -337,7 +342,7 @@ def encode_pieces(
     parts = chunks.join(path, ["id", "part"]).mapInPandas(traced, result)
     often = rows.filter(long).groupBy("id").count()
     parts = parts.join(often, "id").withColumn("copy", F.explode(F.expr("sequence(1, count)"))).select("id", "part", "ids")
-    return rows.filter(~long).mapInPandas(short, result).unionByName(parts).withColumnRenamed("id", id_col)
+    return rows.filter(~long).mapInArrow(short, result).unionByName(parts).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -347,14 +352,15 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     from a space, comes back as one. Null ids give an empty text.
     """
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = piece_model(model).text
         for batch in batches:
-            out = []
-            for part, ids in zip(batch["part"], batch["ids"], strict=True):
-                whole = b"".join([text[i] for i in ids.tolist()]).decode(errors="replace") if ids is not None else ""
-                out.append(whole if part else whole[1:])
-            yield batch.assign(text=out)
+            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+                out = []
+                for part, ids in zip(some["part"].to_pylist(), some["ids"], strict=True):
+                    whole = b"".join([text[i] for i in ids.values.to_pylist()]) if ids.is_valid else b""
+                    out.append(whole.decode(errors="replace")[0 if part else 1 :])
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(out, pa.string())], [*some.schema.names, "text"])
 
     schema = encoded.drop("text").schema.add("text", "string")
-    return encoded.drop("text").mapInPandas(decoded, schema)
+    return encoded.drop("text").mapInArrow(decoded, schema)
