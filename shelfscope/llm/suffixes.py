@@ -86,7 +86,10 @@ def shared_passages(
     repeated = stored(repeated, "starts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each suffix as far as a match must reach, and the words before it in reverse."""
+        """Each suffix as far as a match must reach, and the words before it in reverse.
+
+        A passage's first kept suffix begins within its first ``window`` words, so no more are needed before it.
+        """
         for batch in batches:
             for begin in range(0, len(batch), 200):
                 out = []
@@ -95,7 +98,7 @@ def shared_passages(
                     for s in starts:
                         at = s["at"]
                         right = b" ".join(words[at : at + least_words])
-                        left = b" ".join(words[max(0, at - least_words) : at][::-1])
+                        left = b" ".join(words[max(0, at - window) : at][::-1])
                         out.append((i, at, s["key"], s["n"], right, left))
                 yield pd.DataFrame(out, columns=["id", "at", "key", "n", "right", "left"])
 
