@@ -1,85 +1,45 @@
 """Stupid-backoff language-model scores, computed by joining n-grams with their counts.
 
-Counts of words and word pairs over the whole corpus are partitioned by
-hash. The pairs of all documents are dealt by the same hash, packed as
-arrays for each group of documents, so that one exchange both counts a pair
-and scores it where it occurs. What a pair leaves to look up, one word
-count, is dealt by word in a second exchange, and the parts are summed by
-document.
-
-Words and pairs with a large share of all places would fill one task. There
-can only be few of them; they are counted first, sent to all tasks and
-scored on the spot.
+Documents are dealt into blocks. A block lists its distinct words and word
+pairs with how often it has them; the lists of all blocks are dealt by
+hash, summed into the corpus's count tables, and each block gets the counts
+it asked for. Then every document is scored in its block. However frequent
+an n-gram is, a block asks for it once, so no hash value gathers more rows
+than there are blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import column, shuffle_partitions, stored
+from shelfscope.llm.common import column
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(body: bytes | None) -> np.ndarray:
-    words = body.split() if body else []
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] * _ODD) ^ (words[1:] >> np.uint64(1)) * _ODD
-
-
-def _texts(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a batch in a row, and the index of the document that each is from."""
-    hashed = [_hashes(body) for body in batch["body"]]
-    owner = np.repeat(np.arange(len(hashed)), [len(h) for h in hashed])
-    return np.concatenate([np.empty(0, np.uint64), *hashed]), owner
-
-
-def _looked_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Counts of ``keys`` in a sorted table; 0 for those it lacks."""
-    if not len(known):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, counts[at], 0)
+def _grams(bodies) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and of the pairs of neighbours of some texts, and the text that each word is from."""
+    texts = [body.split() if body else [] for body in bodies]
+    sizes = [len(t) for t in texts]
+    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in t), np.uint64, sum(sizes))
+    pairs = (words[:-1] * _ODD) ^ (words[1:] + (words[1:] << np.uint64(7)))
+    return words, pairs, np.repeat(np.arange(len(texts)), sizes)
 
 
-def _table(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    """A sorted lookup table of ``(hash, count)`` rows."""
-    table = np.array([(r.key, r.n) for r in rows], np.int64).reshape(-1, 2)
-    keys = table[:, 0].astype(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table[order, 1]
-
-
-def _packed(keys: np.ndarray, extra: np.ndarray, owner: np.ndarray, ids: np.ndarray, parts: int) -> pd.DataFrame:
-    """Places dealt by key: a row for each part, with its places grouped by document."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, part))
-    keys, extra, owner, part = keys[order], extra[order], owner[order], part[order]
-    out = []
-    edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-    for a, b in zip(edges, edges[1:], strict=False):
-        docs, sizes = np.unique(owner[a:b], return_counts=True)
-        out.append((part[a], ids[docs], sizes.astype(np.int32), keys[a:b].tobytes(), extra[a:b].tobytes()))
-    return pd.DataFrame(out, columns=["part", "ids", "sizes", "keys", "extra"])
-
-
-def _unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(group["keys"]), np.uint64)
-    extra = np.frombuffer(b"".join(group["extra"]), np.uint64)
-    ids = [np.repeat(i, n) for i, n in zip(group["ids"], group["sizes"], strict=True)]
-    return keys, extra, np.concatenate([np.empty(0, np.int64), *ids]).astype(np.int64)
-
-
-_PLACES = "part long, ids array<long>, sizes array<int>, keys binary, extra binary"
+def _asked(bodies, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
+    """Distinct n-grams of a block in the order of their parts: keys, counts, parts, and where each place's key is."""
+    words, pairs, owner = _grams(bodies)
+    inside = owner[:-1] == owner[1:]
+    keys, index, counts = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True, return_counts=True)
+    part = (keys >> np.uint64(20)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], counts[order], part[order].astype(np.int64), (place[index], owner, inside)
 
 
 def score_documents(
@@ -88,7 +48,7 @@ def score_documents(
     text_col: str = "text",
     backoff: float = 0.4,
     least_count: int = 2,
-    part_bytes: int = 32 << 20,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Per document the id, ``n_words``, ``log_score`` and ``mean_log_score`` under the corpus's own bigram model.
 
@@ -97,117 +57,49 @@ def score_documents(
     there the word scores ``backoff * its count / all words``, as a first
     word does without the factor. Scores are natural logarithms summed over
     the whole text. Documents without words have a score of 0 and no mean.
-    Ids are unique; rows that repeat one are scored together and come out
-    once. Rows with a null id count for the model and aren't scored. An
-    empty table gives an empty result.
+    Repeated rows and rows with a null id count for the model and are scored
+    like any other. An empty table gives an empty result.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("binary").alias("body"))
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, n = np.unique(_texts(batch)[0], return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
-
-    words = texts.mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words = stored(words, "words")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
-    parts = max(shuffle_partitions(docs.sparkSession), -(-total * 20 // part_bytes))
-    # At most 4 * parts words, and as many pairs, can have so many places.
-    many = max(1, total // (4 * parts))
-    word_keys, word_counts = _table(words.filter(F.col("n") > many).collect())
-
-    def counted_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found, owner = _texts(batch)
-            often = _looked_up(found, word_keys, word_counts) > 0
-            both = often[:-1] & often[1:] & (owner[:-1] == owner[1:])
-            keys, n = np.unique(_pairs(found)[both], return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
-
-    pairs = texts.mapInPandas(counted_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pair_keys, pair_counts = _table(pairs.filter(F.col("n") > many).collect())
-    log_total = float(np.log(max(total, 1)))
-
-    def scored(found: np.ndarray, before: np.ndarray, n: np.ndarray, ids: np.ndarray):
-        """What a pair's count settles: a first part of the score, and the word still to look up with its sign."""
-        known = n >= least_count
-        part = np.where(known, np.log(np.maximum(n, 1)), np.log(backoff) - log_total)
-        return part, np.where(known, before, found), np.where(known, -1.0, 1.0), ids
-
-    def settled(part, word, sign, ids) -> Iterator[pd.DataFrame]:
-        """Sums by document, and packed places of the words that aren't frequent."""
-        n = _looked_up(word, word_keys, word_counts)
-        part = part + np.where(n > 0, sign * np.log(np.maximum(n, 1)), 0.0)
-        docs_here, owner = np.unique(ids, return_inverse=True)
-        sums = np.bincount(owner, part, len(docs_here))
-        yield pd.DataFrame({"id": docs_here, "score": sums})
-        rest = n == 0
-        yield _packed(word[rest], (sign[rest] > 0).astype(np.uint64), owner[rest], docs_here, parts)
-
-    columns = ["part", "ids", "sizes", "keys", "extra", "id", "score"]
-    both = f"{_PLACES}, id long, score double"
-
-    def whole(frame: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.Series([None] * len(frame), frame.index, object)
-        return pd.DataFrame({c: frame.get(c, empty).astype(object) for c in columns})
-
-    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs by hash. First words and frequent pairs are settled here: kind 1, the rest is kind 0."""
-        for batch in batches:
-            found, owner = _texts(batch)
-            ids = batch["id"].to_numpy(np.int64)
-            first = np.diff(owner, prepend=-1) != 0
-            zero = np.zeros(int(first.sum()))
-            now = [(zero - log_total, found[first], zero + 1, ids[owner[first]])]
-            inside = ~first[1:]
-            pair, before, after, of = _pairs(found)[inside], found[:-1][inside], found[1:][inside], owner[1:][inside]
-            n = _looked_up(pair, pair_keys, pair_counts)
-            often = n > 0
-            now.append(scored(after[often], before[often], n[often], ids[of[often]]))
-            for frame in settled(*map(np.concatenate, zip(*now, strict=True))):
-                yield whole(frame).assign(kind=1)
-            rest = ~often
-            # Both words of a pair travel; its key is made from them again.
-            packed = _packed(pair[rest], np.arange(int(rest.sum()), dtype=np.uint64), of[rest], ids, parts)
-            before, after = before[rest], after[rest]
-            for column_ in ("keys", "extra"):
-                packed[column_] = packed[column_].astype(object)
-            for row in range(len(packed)):
-                at = np.frombuffer(packed.at[row, "extra"], np.uint64).astype(np.int64)
-                packed.at[row, "keys"], packed.at[row, "extra"] = before[at].tobytes(), after[at].tobytes()
-            yield whole(packed).assign(kind=0)
-
-    def paired(group: pd.DataFrame) -> pd.DataFrame:
-        before, after, ids = _unpacked(group)
-        keys = (before * _ODD) ^ (after >> np.uint64(1)) * _ODD
-        _, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return pd.concat([whole(f) for f in settled(*scored(after, before, counts[index], ids))])
-
-    def worded(_: tuple, places: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        word, plus, ids = _unpacked(places)
-        keys = table["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        n = _looked_up(word, keys[order], table["n"].to_numpy(np.int64)[order])
-        docs_here, owner = np.unique(ids, return_inverse=True)
-        part = np.where(plus > 0, 1.0, -1.0) * np.log(np.maximum(n, 1))
-        return pd.DataFrame({"id": docs_here, "score": np.bincount(owner, part, len(docs_here))})
-
-    # Rows without an id share one that no sum below asks for.
-    known = texts.withColumn("id", F.coalesce("id", F.lit(-(2**63)).cast("long")))
-    begun = stored(known.mapInPandas(dealt, f"{both}, kind int"), "places")
-    later = begun.filter("kind = 0").groupBy("part").applyInPandas(paired, both)
-    second = stored(begun.filter("kind = 1").drop("kind").unionByName(later), "scores")
-    rest = second.filter("part is not null").select("part", "ids", "sizes", "keys", "extra")
-    by_part = F.expr(f"cast(cast(key as decimal(20)) + if(key < 0, 18446744073709551616, 0) as decimal(20)) % {parts}")
-    tables = words.filter(F.col("n") <= many).withColumn("part", by_part.cast("long"))
-    looked = rest.groupBy("part").cogroup(tables.groupBy("part")).applyInPandas(worded, "id long, score double")
-    scores = second.filter("id is not null").select("id", "score").unionByName(looked)
-    sums = scores.groupBy("id").agg(F.sum("score").alias("score"))
     size = F.regexp_count(F.coalesce(column(text_col).cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    sizes = docs.select(column(id_col).cast("long").alias("id"), size.cast("long").alias("n"))
-    sizes = sizes.filter("id is not null").groupBy("id").agg(F.sum("n").alias("n_words"))
-    score = F.coalesce("score", F.lit(0.0))
-    return sizes.join(sums, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", score.alias("log_score"),
-        F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score"),
-    )
+    seen = docs.agg(F.sum(size).alias("words"), F.sum(F.octet_length(column(text_col))).alias("bytes")).first()
+    total, parts = seen.words or 0, max(1, -(-(seen.bytes or 0) // block_bytes))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", F.xxhash64("body")), F.lit(parts)))
+
+    def ask(group: pd.DataFrame) -> pd.DataFrame:
+        keys, counts, part, _ = _asked(group["body"], parts)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        rows = [
+            (int(part[a]), group["block"].iloc[0], keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+            for a, b in zip(edges, edges[1:], strict=False)
+        ]
+        return pd.DataFrame(rows, columns=["part", "block", "keys", "counts"])
+
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
+        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
+        _, index = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(index, counts).astype(np.int64)[index]
+        ends = np.cumsum([len(k) for k in keys])
+        found = [sums[b - len(k) : b].tobytes() for k, b in zip(keys, ends, strict=True)]
+        return pd.DataFrame({"part": group["part"], "block": group["block"], "found": found})
+
+    def score(texts_of: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        _, _, _, (place, owner, inside) = _asked(texts_of["body"], parts)
+        found = np.frombuffer(b"".join(answers.sort_values("part")["found"]), np.int64)
+        n = found[place] if len(place) else np.empty(0, np.int64)
+        words, pairs = n[: len(owner)], n[len(owner) :]
+        scores = np.log(np.maximum(words, 1)) - np.log(max(total, 1))
+        after = np.flatnonzero(inside) + 1
+        known = pairs >= least_count
+        scores[after] = np.where(known, np.log(np.maximum(pairs, 1) / words[after - 1]), scores[after] + np.log(backoff))
+        sizes = np.bincount(owner, minlength=len(texts_of))
+        sums = np.bincount(owner, scores, len(texts_of))
+        return pd.DataFrame({"id": texts_of["id"], "n_words": sizes, "log_score": sums})
+
+    asked = blocks.groupBy("block").applyInPandas(ask, "part long, block long, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInPandas(answer, "part long, block long, found binary")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    scored = scored.applyInPandas(score, "id long, n_words long, log_score double")
+    mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
+    return scored.select(F.col("id").alias(id_col), "n_words", "log_score", mean.alias("mean_log_score"))

@@ -34,7 +34,7 @@ def test_scores_match_a_direct_calculation(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_words string")
     expected = direct(rows)
     found = {r.doc_id: r for r in score_documents(docs).collect()}
-    assert set(found) == set(expected) - {None}
+    assert set(found) == set(expected)
     for i, r in found.items():
         n, score = expected[i]
         assert r.n_words == n and abs(r.log_score - score) < 1e-6 * max(1, abs(score)), (i, r, score)
