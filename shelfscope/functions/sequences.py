@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import required_checkpoint_root
+
 
 def running_totals(
     df: DataFrame, order: Sequence[Column], values: dict[str, Column], partitions: int | None = None
@@ -21,15 +23,15 @@ def running_totals(
     """Add running totals (this row included) of each ``values`` column along ``order``.
 
     ``order`` must be a total order (end it with a unique key). The range
-    partitioning is materialized once, so both passes see the same
-    partition boundaries.
+    partitioning is checkpointed once, so both passes see the same
+    partition boundaries; the session must name a ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
     ranged = staged.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        ranged = ranged.checkpoint()
+    required_checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     totals = ranged.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -59,8 +61,8 @@ def sequence_within_groups(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id())
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        ranged = ranged.checkpoint()
+    required_checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     local = Window.partitionBy("_pid", group).orderBy(*order)
     rows = ranged.withColumns(
         {"_lrn": F.row_number().over(local), **{f"_lprev_{c}": F.lag(c).over(local) for c in carry}}

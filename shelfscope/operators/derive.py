@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import utc_date
 from shelfscope.functions.sequences import running_totals
-from shelfscope.session import checkpoint_root
+from shelfscope.session import required_checkpoint_root
 from shelfscope.sources.schemas import SCHEMAS
 
 
@@ -128,9 +128,9 @@ def category_tree_paths(categories: DataFrame) -> DataFrame:
     gets nulls.
 
     Each round joins the state with itself, so its plan would double per
-    round; when the session names a ``spark.checkpoint.dir`` every round is
-    checkpointed there, which keeps plans flat for deep hierarchies, and the
-    loop stops after the first round that leaves no chain pending.
+    round. Every round is therefore checkpointed in the session's
+    ``spark.checkpoint.dir``, which must be set, and the loop stops after the
+    first round that leaves no chain pending.
     """
     cats = categories.select("category_id", "category_name", "parent_category_id").dropDuplicates(["category_id"])
     known = cats.select(F.col("category_id").alias("parent_category_id"), F.lit(True).alias("_known"))
@@ -144,7 +144,7 @@ def category_tree_paths(categories: DataFrame) -> DataFrame:
     n = cats.count()
     rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
     spark = categories.sparkSession
-    can_checkpoint = bool(checkpoint_root(spark))
+    required_checkpoint_root(spark)
     for _ in range(rounds):
         other = state.select(
             F.col("node").alias("anc"), F.col("anc").alias("a2"), F.col("top").alias("t2"), F.col("seg").alias("s2"),
@@ -159,12 +159,11 @@ def category_tree_paths(categories: DataFrame) -> DataFrame:
             F.when(pending, F.concat_ws(" > ", F.col("s2"), F.col("seg"))).otherwise(F.col("seg")).alias("seg"),
             F.when(pending, F.col("dist") + F.col("d2")).otherwise(F.col("dist")).alias("dist"),
         )
-        if can_checkpoint:
-            state = state.checkpoint()
-            # A materialized round makes this check cheap: stop as soon as
-            # every chain has reached its root (only cycles stay pending).
-            if state.filter(F.col("anc").isNotNull()).isEmpty():
-                break
+        state = state.checkpoint()
+        # A materialized round makes this check cheap: stop as soon as
+        # every chain has reached its root (only cycles stay pending).
+        if state.filter(F.col("anc").isNotNull()).isEmpty():
+            break
     names = cats.select(F.col("category_id").alias("top"), F.col("category_name").alias("root_name"))
     resolved = F.col("anc").isNull()
     out = state.join(names, "top", "left").select(
@@ -187,6 +186,12 @@ def season_of(month: F.Column) -> F.Column:
     )
 
 
+def _padded(number: F.Column, width: int) -> F.Column:
+    """A number with leading zeros up to ``width`` digits; longer numbers stay whole."""
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
+
+
 def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> DataFrame:
     """One product per template x colour x size, with composed name and description and a six-digit SKU.
 
@@ -212,8 +217,8 @@ def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> Dat
     )
     month = F.month("launch_date")
     return v.select(
-        F.concat(F.lit("P"), F.lpad((F.col("_seq") + 1).cast("string"), 7, "0")).alias("product_id"),
-        F.lpad((F.col("_seq") + F.lit(sku_base)).cast("string"), 6, "0").alias("sku"),
+        F.concat(F.lit("P"), _padded(F.col("_seq") + 1, 7)).alias("product_id"),
+        _padded(F.col("_seq") + F.lit(sku_base), 6).alias("sku"),
         F.concat_ws(" ", "brand", "product_name", "color", "size").alias("product_name"),
         F.concat_ws(" ", F.lit("The"), "product_name", F.lit("by"), "brand", F.lit("in"), "color",
                     F.lit("size"), "size").alias("description"),

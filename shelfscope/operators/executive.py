@@ -249,7 +249,7 @@ def operational_efficiency(t: Tables, days: int = 90) -> DataFrame:
         F.sum(F.col("ending_inventory") * F.col("unit_cost")).cast("double").alias("stock_value")
     )
     instock = views.inventory_status(t).agg(
-        ((1.0 - F.count(F.when(F.col("alert_type") == "STOCKOUT", 1)) / F.count(F.lit(1))) * 100.0).alias("v")
+        ((1.0 - F.try_divide(F.count(F.when(F.col("alert_type") == "STOCKOUT", 1)), F.count(F.lit(1)))) * 100.0).alias("v")
     )
     r = sales.select("r").scalar()
     rows = [

@@ -278,8 +278,8 @@ def category_affinity(t: Tables, days: int = 90, min_count: int = 10, k: int = 2
     ``n_A * n_B`` pairs with combined value ``a_A * n_B + a_B * n_A``, so
     the self-join pairs categories, never lines, and a basket with many
     lines of one category adds no extra rows. Even a single huge basket
-    yields at most (level-2 categories)^2 join rows. Lines are hashed by
-    transaction once; the reduction and the self-join reuse that layout.
+    yields at most (level-2 categories)^2 join rows. Lines are
+    reduced before they are shuffled, so a huge basket never meets in one task.
     """
     lines = t.sales_last(days)
     prods = t.products.select("product_id", "category_id")
@@ -287,7 +287,6 @@ def category_affinity(t: Tables, days: int = 90, min_count: int = 10, k: int = 2
     reduced = (
         lines.join(prods, "product_id")
         .join(cats, "category_id")
-        .repartition("transaction_id")
         .groupBy("transaction_id", "category_name")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("a"))
     )

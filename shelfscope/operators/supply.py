@@ -436,7 +436,7 @@ def supply_chain_kpis(t: Tables) -> DataFrame:
     )
     status = views.inventory_status(t)
     avail = status.agg(
-        ((1.0 - F.count(F.when(F.col("alert_type") == "STOCKOUT", 1)) / F.count(F.lit(1))) * 100.0).alias("cur")
+        ((1.0 - F.try_divide(F.count(F.when(F.col("alert_type") == "STOCKOUT", 1)), F.count(F.lit(1)))) * 100.0).alias("cur")
     )
     units = t.sales_last(90).groupBy("product_id").agg(F.sum("quantity").alias("_u"))
     latest_stock = inv.filter(F.col("inventory_date") == d1).groupBy("product_id").agg(

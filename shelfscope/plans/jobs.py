@@ -24,7 +24,7 @@ from shelfscope.functions.exprs import utc_date
 from shelfscope.operators import dashboard as D
 from shelfscope.operators import derive, quality, views
 from shelfscope.plans import storage
-from shelfscope.session import checkpoint_root
+from shelfscope.session import required_checkpoint_root
 from shelfscope.sources import pos_feed
 from shelfscope.sources.schemas import BASE_TABLES, INVENTORY_QUANTITIES, PARTITION_BY, REQUIRED, SCHEMAS
 from shelfscope.sources.tables import Tables, conform, read_source, resolve_sources
@@ -159,7 +159,8 @@ def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_tra
         new = lines.join(done, "event_id", "left_anti")
     else:
         new = lines
-    batch = new.checkpoint() if checkpoint_root(spark) else new
+    required_checkpoint_root(spark)
+    batch = new.checkpoint()
     batch.select(*pos_feed.SALES_COLUMNS).write.mode("append").partitionBy("sale_date").parquet(
         f"{target}/{sales_name}_appended"
     )
@@ -190,7 +191,8 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     ledger_path = f"{target}/_json_ingested_{name}"
     if storage.exists(spark, ledger_path):
         raw = raw.join(spark.read.parquet(ledger_path).select("_file"), "_file", "left_anti")
-    batch = raw.checkpoint() if checkpoint_root(spark) else raw
+    required_checkpoint_root(spark)
+    batch = raw.checkpoint()
     reason = None
     for c in REQUIRED[name]:
         reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None

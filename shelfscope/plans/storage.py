@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
@@ -106,7 +107,9 @@ def publish(
     if parts and arrange:
         # Range-partition on the storage key: each task writes a contiguous
         # run of partition values, so a day lands in few files, not one per task.
-        df = df.repartitionByRange(*parts)
+        # The row's hash lets a day with many rows span several tasks and files.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in parts])
+        df = df.repartitionByRange(*parts, spread)
     writer = df.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)

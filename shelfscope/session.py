@@ -29,7 +29,7 @@ RECOMMENDED_CONF = {
 
 
 def sizing_conf(
-    input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000, broadcast_bytes: int = 256 << 20
+    input_bytes: int, partition_bytes: int = 256 << 20, broadcast_bytes: int = 256 << 20
 ) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes`` of Parquet.
 
@@ -49,7 +49,7 @@ def sizing_conf(
     under ``broadcast_bytes``, skipping the sort. Sides past these bounds
     are joined by sort-merge.
     """
-    n = min(max_partitions, max(200, -(-int(input_bytes) // partition_bytes)))
+    n = max(200, -(-int(input_bytes) // partition_bytes))
     return {
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes // 4),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
@@ -82,6 +82,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
+def required_checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints; an error when the session names none.
+
+    For steps whose result would depend on a missing checkpoint.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root
+
+
 def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; only when it names none, set ``fallback`` (for local runs)."""
     current = checkpoint_root(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import bundle, frame
+from handmade import bundle, frame
 from shelfscope.operators import derive, merchandising, store, supply, views
 from shelfscope.operators.policies import filter_rows_by_store, mask_pii
 
@@ -358,3 +358,31 @@ def test_json_source_uses_declared_schema(spark, tmp_path):
     assert df.schema == SCHEMAS["stores"]
     rows = {r.store_id: r for r in conform(df, "stores").collect()}
     assert rows["ST1"].square_footage == 12000 and rows["ST2"].square_footage is None
+
+
+def test_numbers_grow_past_their_padding(spark):
+    rows = spark.createDataFrame([(7,), (999_999,), (1_000_000,), (1_000_001,)], "n long")
+    assert [r.s for r in rows.select(derive._padded(rows.n, 6).alias("s")).collect()] == [
+        "000007", "999999", "1000000", "1000001"
+    ]
+
+
+def test_no_stock_rows_give_null_rates(spark):
+    from shelfscope.operators import executive
+
+    t = bundle(spark, AS_OF, sales_raw=[line("T1", 0)], products=[{"product_id": "P1", "sku": "1", "category_id": "C"}])
+    assert supply.supply_chain_kpis(t).count() > 0
+    assert executive.operational_efficiency(t).count() == 4
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    from shelfscope.plans import storage
+
+    rows = spark.range(40_000).selectExpr("id", "date'2026-01-01' as day")
+    # Small partitions would be put together again; a really large day's aren't.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = storage.publish(rows, scratch, "one_day", partition_by="day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written.inputFiles()) > 3 and written.count() == 40_000
