@@ -49,6 +49,12 @@ def _common(a: list[bytes], b: list[bytes]) -> int:
     return next(i for i in range(n) if a[i] != b[i])
 
 
+def _matches(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["id", "begin", "end", "other_id", "edge"], dtype=object)
+    out["edge"] = [None if e is None else dict(zip(("key", "right", "left", "id", "at"), e)) for e in out["edge"]]
+    return out
+
+
 def shared_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -56,7 +62,6 @@ def shared_passages(
     least_words: int = 50,
     phrase: int = 8,
     window: int = 24,
-    slice_rows: int = 2000,
 ) -> DataFrame:
     """One row per passage of at least ``least_words`` words that stands elsewhere too: ``id, begin, end, other_id``.
 
@@ -66,8 +71,9 @@ def shared_passages(
     texts have none. Ids are unique; rows that repeat one count once, and
     rows with a null id are left out. An empty table gives an empty result.
 
-    The suffixes of a very frequent phrase are sorted in slices of about
-    ``slice_rows``, so a passage in a third of all documents spans many tasks.
+    The order covers the suffixes' words and the ids, so a passage in a third
+    of all documents spans many tasks. Neighbours on either side of a border
+    between two tasks are compared in a second step.
     """
     rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("binary").alias("body"))
     rows = rows.filter("id is not null and length(body) > 0")
@@ -81,10 +87,13 @@ def shared_passages(
 
     arrays = rows.mapInPandas(anchored, "id long, at array<int>, key array<long>")
     anchors = arrays.select("id", F.inline(F.arrays_zip("at", "key")))
-    often = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeated = anchors.join(often, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key", "n")).alias("starts"))
+    often = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    repeated = anchors.join(often, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("starts"))
     repeated = stored(repeated, "starts")
 
+    order = ["key", "right", "left", "id", "at"]
+    suffix_types = "key long, right binary, left binary, id long, at int"
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each suffix as far as a match must reach, and the words before it in reverse.
 
@@ -99,30 +108,40 @@ def shared_passages(
                         at = s["at"]
                         right = b" ".join(words[at : at + least_words])
                         left = b" ".join(words[max(0, at - window) : at][::-1])
-                        out.append((i, at, s["key"], s["n"], right, left))
-                yield pd.DataFrame(out, columns=["id", "at", "key", "n", "right", "left"])
+                        out.append((s["key"], right, left, i, at))
+                yield pd.DataFrame(out, columns=order)
 
     texts = rows.dropDuplicates(["id"]).join(repeated, "id").select("id", "body", "starts")
-    suffixes = texts.mapInPandas(cut, "id long, at int, key long, n long, right binary, left binary")
-    slices = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / slice_rows))
-    ordered = suffixes.withColumn("slice", slices).drop("n").repartitionByRange("key", "slice")
-    ordered = ordered.sortWithinPartitions("key", "slice", "right", "left")
+    suffixes = texts.mapInPandas(cut, suffix_types)
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Matches of neighbours, and the first and last suffix of the task in ``edge``."""
         before = None
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
-                now = (r.key, r.slice), r.id, r.at, r.right.split(), r.left.split()
-                if before and before[0] == now[0]:
-                    right, left = _common(before[3], now[3]), _common(before[4], now[4])
+                now = r, r.right.split(), r.left.split()
+                if before is None:
+                    out.append((None, None, None, None, tuple(r)))
+                elif before[0].key == r.key:
+                    right, left = _common(before[1], now[1]), _common(before[2], now[2])
                     if right + left >= least_words:
-                        for one, other in ((before, now), (now, before)):
-                            out.append((one[1], one[2] - left, one[2] + right, other[1]))
+                        for one, other in ((before[0], r), (r, before[0])):
+                            out.append((one.id, one.at - left, one.at + right, other.id, None))
                 before = now
-            yield pd.DataFrame(out, columns=["id", "begin", "end", "other_id"])
-
-    matches = ordered.mapInPandas(compared, "id long, begin int, end int, other_id long")
+            yield _matches(out)
+        if before:
+            yield _matches([(None, None, None, None, tuple(before[0]))])
+
+    match_types = (
+        "id long, begin int, end int, other_id long, "
+        "edge struct<key:long, right:binary, left:binary, id:long, at:int>"
+    )
+    found = stored(ordered.mapInPandas(compared, match_types), "matches")
+    # Two rows per task, so one task can hold and sort them all.
+    edges = found.filter("edge is not null").select("edge.*").repartition(1).sortWithinPartitions(*order)
+    matches = found.unionByName(edges.mapInPandas(compared, match_types)).filter("edge is null").drop("edge")
     earlier = Window.partitionBy("id").orderBy("begin", "end", "other_id").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("id").orderBy("begin", "end", "other_id").rowsBetween(Window.unboundedPreceding, 0)
     new = F.coalesce(F.col("begin") > F.max("end").over(earlier), F.lit(True)).cast("int")

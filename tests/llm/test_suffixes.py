@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import contextlib
 import random
 
 from shelfscope.llm.suffixes import shared_passages
 
 
+@contextlib.contextmanager
+def settings(spark, changed):
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def words(rng, n):
     return [f"w{rng.randrange(10**6)}" for _ in range(n)]
 
@@ -25,8 +38,9 @@ def test_planted_passages(spark):
     long = " ".join(words(rng, 70_000))
     rows += [(900, None), (901, " "), (902, short), (903, short), (904, long), (905, "x " + long), (905, "x " + long), (None, long)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, begin int")
-    for size in (2000, 40):
-        found = shared_passages(docs, slice_rows=size).collect()
+    for tasks in ("8", "90"):  # with 90, many neighbours lie in different tasks
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            found = shared_passages(docs).collect()
         assert len(found) == len({r.doc_id for r in found})
         spans = {r.doc_id: (r.begin, r.end) for r in found}
         assert spans.pop(904) == (0, 70_000) and spans.pop(905) == (1, 70_001)
