@@ -338,7 +338,7 @@ def customer_journey(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------------- erasure
 PERSONAL_COLUMNS = (
-    "first_name", "last_name", "email", "phone", "date_of_birth", "address", "city", "state", "postal_code",
+    "first_name", "last_name", "email", "phone", "date_of_birth", "gender", "address", "city", "state", "postal_code",
 )
 
 

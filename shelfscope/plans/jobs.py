@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import utc_date
 from shelfscope.operators import dashboard as D
-from shelfscope.operators import derive, quality, views
+from shelfscope.operators import analytics, derive, quality, views
 from shelfscope.plans import storage
 from shelfscope.session import required_checkpoint_root
 from shelfscope.sources import pos_feed
@@ -144,29 +144,29 @@ def clean_sales_job(sales: DataFrame, target: str, name: str = "sales_silver") -
 
 # -------------------------------------------------------------- pos ingest
 def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_transactions") -> DataFrame:
-    """Parse the feed, quarantine bad events, and append new good lines to the sales table.
+    """Parse the feed, quarantine bad events, and append new good lines to the sales table under ``target``.
 
-    Idempotent: event ids already appended by an earlier run (kept in the
-    ``_pos_ingested`` ledger) are skipped, so a rerun appends nothing.
+    The first delivery of an event decides, also across runs: events that an
+    earlier run appended (listed in ``_pos_ingested``) or quarantined are
+    skipped, so a rerun adds nothing. A run that stops between the two writes
+    leaves lines that the next run appends once more; they are exact repeats,
+    which readers of the sales table drop.
     Returns the good distinct events of this feed as sales lines.
     """
     spark = events.sparkSession
     parsed = pos_feed.parse_events(pos_feed.first_deliveries(events))
-    lines = pos_feed.to_sales_lines(parsed)
-    ledger_path = f"{target}/_pos_ingested"
-    if storage.exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select("event_id")
-        new = lines.join(done, "event_id", "left_anti")
-    else:
-        new = lines
+    ledger, quarantine = f"{target}/_pos_ingested", f"{target}/_pos_quarantine"
+    new = parsed
+    for folder in (ledger, quarantine):
+        if storage.exists(spark, folder):
+            new = new.join(spark.read.parquet(folder).select("event_id"), "event_id", "left_anti")
     required_checkpoint_root(spark)
     batch = new.checkpoint()
-    batch.select(*pos_feed.SALES_COLUMNS).write.mode("append").partitionBy("sale_date").parquet(
-        f"{target}/{sales_name}_appended"
-    )
-    batch.select("event_id", "received_at").write.mode("append").parquet(ledger_path)
-    pos_feed.quarantine_rows(parsed).write.mode("append").parquet(f"{target}/_pos_quarantine")
-    return lines
+    good = pos_feed.to_sales_lines(batch)
+    storage.append(good.select(*pos_feed.SALES_COLUMNS), target, sales_name, PARTITION_BY["sales_transactions"])
+    good.select("event_id", "received_at").write.mode("append").parquet(ledger)
+    pos_feed.quarantine_rows(batch).write.mode("append").parquet(quarantine)
+    return pos_feed.to_sales_lines(parsed)
 
 
 def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_at: dt.datetime) -> DataFrame:
@@ -203,14 +203,7 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     flagged.filter(F.col("_reject").isNotNull()).select(
         "_file", F.col("_reject").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
     ).write.mode("append").parquet(f"{target}/_quarantine_json_{name}")
-    parts = PARTITION_BY.get(name)
-    current = storage.current_path(spark, target, name)
-    if current is None:
-        storage.publish(kept, target, name, partition_by=parts)
-    else:
-        writer = kept.write.mode("append")
-        writer = writer.partitionBy(parts) if parts else writer
-        writer.parquet(current)
+    storage.append(kept, target, name, PARTITION_BY.get(name))
     # The one-row report is taken before the ledger grows, since the ledger decides what counts as new.
     report = flagged.agg(
         F.count_distinct("_file").alias("files_read"),
@@ -222,6 +215,19 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     return report
 
 
+# --------------------------------------------------------------- erasure
+def erase_customers(customers: DataFrame, sales: DataFrame, requests: DataFrame, salt: str, target: str) -> DataFrame:
+    """Write customers and sales without the personal data of those who asked for erasure.
+
+    Returns the new customers table with each customer's number of sales lines.
+    """
+    people, lines = analytics.erase_customers(customers, sales, requests, salt)
+    people = storage.publish(people, target, "customers")
+    lines = storage.publish(lines, target, "sales_transactions", partition_by=PARTITION_BY["sales_transactions"])
+    counts = lines.filter("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales_lines"))
+    return people.join(counts, "customer_id", "left").fillna(0, ["sales_lines"])
+
+
 # ---------------------------------------------------------------- marts
 def run_concurrently(tasks: list[Callable[[], T]], workers: int = 8) -> list[T]:
     """Run independent Spark actions from a thread pool; results keep the order of ``tasks``.

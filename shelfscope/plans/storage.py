@@ -87,6 +87,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
+    """Add rows to the current version of table ``name``, or publish them as its first version."""
+    current = current_path(df.sparkSession, root, name)
+    if current is None:
+        publish(df, root, name, partition_by=partition_by)
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = _arranged(df, [partition_by]).write.mode("append").partitionBy(partition_by)
+    writer.parquet(current)
+
+
+def _arranged(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Range-partition on the storage key, so each task writes a contiguous run of partition values.
+
+    A day then lands in few files, not one per task; the row's hash lets a
+    day with many rows span several tasks and files.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in parts])
+    return df.repartitionByRange(*parts, spread)
+
+
 def publish(
     df: DataFrame,
     root: str,
@@ -105,11 +127,7 @@ def publish(
     path = f"{root}/{name}/{version}"
     parts = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
     if parts and arrange:
-        # Range-partition on the storage key: each task writes a contiguous
-        # run of partition values, so a day lands in few files, not one per task.
-        # The row's hash lets a day with many rows span several tasks and files.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in parts])
-        df = df.repartitionByRange(*parts, spread)
+        df = _arranged(df, parts)
     writer = df.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)

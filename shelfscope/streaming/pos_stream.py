@@ -54,38 +54,13 @@ def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(folder).dropDuplicates()
 
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (never a replayed batch's own partial output)."""
+def _unseen(events: DataFrame, folder: str, since: F.Column | None = None) -> DataFrame:
+    """Events whose id is not among the rows stored in a folder (those that ``since`` selects)."""
+    spark = events.sparkSession
     if not storage.exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).filter(F.col("batch") < batch_id)
-
-
-def _new_lines(
-    batch: DataFrame, batch_id: int, lines_folder: str, memory: dt.timedelta = DEDUP_MEMORY
-) -> tuple[DataFrame, DataFrame]:
-    """Parse one micro-batch; drop events already output within the de-duplication memory.
-
-    Only earlier output received within ``memory`` before this batch is
-    consulted, so the de-duplication state read per batch stays bounded
-    however long the stream runs; a redelivery later than that is output
-    again.
-    """
-    spark = batch.sparkSession
-    parsed = pos_feed.parse_events(pos_feed.first_deliveries(batch))
-    lines = pos_feed.to_sales_lines(parsed).withColumn("received_day", utc_date("received_at"))
-    earlier = _earlier_batches(spark, lines_folder, batch_id)
-    if earlier is not None:
-        back = F.make_dt_interval(F.lit(memory.days), F.lit(0), F.lit(0), F.lit(memory.seconds))
-        horizon = batch.agg(F.min("received_at")).scalar() - back
-        # The first day the memory reaches, as a literal: it prunes the
-        # received-day folders, so older output is never listed or read.
-        first_day = batch.agg(utc_date(F.min("received_at") - back)).first()[0]
-        if first_day is not None:
-            earlier = earlier.filter(F.col("received_day") >= F.lit(first_day))
-        seen = earlier.filter(F.col("received_at") >= horizon).select("event_id")
-        lines = lines.join(seen, "event_id", "left_anti")
-    return lines, pos_feed.quarantine_rows(parsed)
+        return events
+    stored = spark.read.parquet(folder)
+    return events.join((stored if since is None else stored.filter(since)).select("event_id"), "event_id", "left_anti")
 
 
 def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | None) -> DataFrame:
@@ -100,19 +75,35 @@ def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | No
 
 
 def stream_pos_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None,
+    sales_name: str = "sales_transactions",
 ):
-    """Ingest the feed continuously into ``<target>/lines`` (one folder per batch); quarantine bad events.
+    """Ingest the feed continuously into the sales table under ``target``; quarantine bad events.
+
+    ``<target>/lines`` and ``<target>/quarantine`` list the events taken so
+    far. The first delivery of an event decides, good or bad; one that comes
+    again within ``DEDUP_MEMORY`` is dropped, so only the newest days of both
+    are read. Lines reach the sales table before they are listed: a batch
+    replayed after a failure adds only what is missing, or exact repeats,
+    which readers of the sales table drop.
 
-    Returns the started ``StreamingQuery``; run it with
-    ``trigger(availableNow=True)`` semantics for a catch-up run.
+    Returns the started ``StreamingQuery``, which ends when it has caught up.
     """
     lines_folder, bad_folder = f"{target}/lines", f"{target}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, bad = _new_lines(batch, batch_id, lines_folder)
-        _append(lines, lines_folder, batch_id, ("received_day",))
-        _append(bad, bad_folder, batch_id)
+        first = batch.agg(F.min("received_at") - F.lit(DEDUP_MEMORY), utc_date(F.min("received_at") - F.lit(DEDUP_MEMORY))).first()
+        if first[0] is None:
+            return
+        # The day prunes folders, so older output is never listed or read.
+        recent = (F.col("received_day") >= F.lit(first[1])) & (F.col("received_at") >= F.lit(first[0]))
+        new = pos_feed.first_deliveries(batch).withColumn("received_day", utc_date("received_at"))
+        parsed = pos_feed.parse_events(_unseen(_unseen(new, lines_folder, recent), bad_folder, recent)).persist()
+        lines = pos_feed.to_sales_lines(parsed)
+        storage.append(lines.select(*pos_feed.SALES_COLUMNS), target, sales_name, "sale_date")
+        for rows, folder in ((lines, lines_folder), (pos_feed.quarantine_rows(parsed), bad_folder)):
+            _append(rows.withColumn("received_day", utc_date("received_at")), folder, batch_id, ("received_day",))
+        parsed.unpersist()
 
     return (
         _source(spark, source, "pos_events", files_per_batch)
@@ -136,33 +127,32 @@ def stream_store_hourly_revenue(
     Each batch stores its new lines' (store, hour, transaction, amount)
     rows as state and writes the refreshed totals of the hours it touched
     to ``<target>/updates/batch=<id>``. Lines are never dropped for
-    lateness, so the totals are exact. State is partitioned by sale day,
-    so refreshing the touched hours reads only the days the batch's lines
-    fall on (a short list, collected per batch), not all state.
+    lateness, so the totals are exact. State is partitioned by sale day. A
+    redelivered event has the sale day of its first delivery, so however late
+    it comes, the days of the batch's own lines (a short list, collected per
+    batch) are all that must be read to count it once. Ids of events that
+    first came broken are kept in ``<target>/bad`` and stay out for good.
     """
-    state_folder, updates_folder = f"{target}/state", f"{target}/updates"
+    state_folder, bad_folder, updates_folder = f"{target}/state", f"{target}/bad", f"{target}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, _ = _new_lines(batch, batch_id, state_folder)
-        rows = lines.select(
-            "event_id", "received_at", "received_day", "store_id",
-            F.date_trunc("hour", "sale_timestamp").alias("window_start"), "transaction_id", "total_amount",
-        ).withColumn("sale_day", utc_date("window_start")).persist()
-        _append(rows, state_folder, batch_id, ("sale_day", "received_day"))
-        days = [r[0] for r in rows.select("sale_day").distinct().collect()]
-        rows.unpersist()
-        if not days:
-            return
-        everything = (
-            spark.read.parquet(state_folder)
-            .filter(F.col("sale_day").isin(days) & (F.col("batch") <= batch_id))
-            .dropDuplicates()
-        )
-        touched = everything.filter(F.col("batch") == batch_id).select("store_id", "window_start").distinct()
-        updates = hourly_totals(
-            everything.drop("batch", "sale_day", "received_day").join(touched, ["store_id", "window_start"], "left_semi")
+        parsed = pos_feed.parse_events(pos_feed.first_deliveries(batch)).persist()
+        lines = pos_feed.to_sales_lines(parsed).select(
+            "event_id", "store_id", F.date_trunc("hour", "sale_timestamp").alias("window_start"), "transaction_id", "total_amount",
+            utc_date("sale_timestamp").alias("sale_day"),
         )
-        _append(updates, updates_folder, batch_id)
+        days = [r[0] for r in lines.select("sale_day").distinct().collect()]
+        same_days = F.col("sale_day").isin(days)
+        bad = pos_feed.quarantine_rows(parsed).select("event_id", utc_date("received_at").alias("received_day"))
+        # An event that counts already stays good when a later delivery of it is broken.
+        new = _unseen(_unseen(lines, state_folder, same_days), bad_folder)
+        _append(new, state_folder, batch_id, ("sale_day",))
+        _append(bad, bad_folder, batch_id, ("received_day",))
+        if days:
+            touched = lines.select("store_id", "window_start").distinct()
+            state = spark.read.parquet(state_folder).filter(same_days)
+            _append(hourly_totals(state.join(touched, ["store_id", "window_start"], "left_semi")), updates_folder, batch_id)
+        parsed.unpersist()
 
     return (
         _source(spark, source, "pos_events", files_per_batch)
@@ -183,7 +173,7 @@ def hourly_totals(rows: DataFrame) -> DataFrame:
 
 def store_hourly_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Current totals per store and hour from the stream's stored state."""
-    return hourly_totals(_read_batches(spark, f"{target}/state").drop("batch", "sale_day", "received_day"))
+    return hourly_totals(spark.read.parquet(f"{target}/state"))
 
 
 def _alerted(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import stock_alert
+from shelfscope.plans import jobs, storage
 from shelfscope.sources import pos_feed
 from shelfscope.streaming import pos_stream
 
@@ -47,19 +48,38 @@ def test_pos_ingest_restart_matches_batch(spark, odd_dir, scratch):
     firsts = got.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
     assert got.join(firsts, ["event_id", "received_at"], "left_semi").exceptAll(want.select(*got.columns)).count() == 0
     assert want.select("event_id").exceptAll(got.select("event_id").distinct()).count() == 0
+    sales = storage.read_table(spark, target, "sales_transactions").select(*pos_feed.SALES_COLUMNS)
+    listed = got.select(*pos_feed.SALES_COLUMNS)
+    assert sales.count() == listed.count() and sales.exceptAll(listed).count() == 0
     repeats = got.groupBy("event_id").agg(F.count("*").alias("n"), F.min("received_at").alias("a"), F.max("received_at").alias("b"))
     assert repeats.filter((F.col("n") > 1) & (F.unix_timestamp("b") - F.unix_timestamp("a") <= 86400)).count() == 0
 
 
+def test_batch_ingest_appends_to_sales_once(spark, odd_dir, scratch):
+    events = spark.read.parquet(os.path.join(odd_dir, "pos_events.parquet"))
+    want = pos_feed.pos_sales_lines(events)
+    early = events.filter(F.col("received_at") < events.agg(F.percentile_approx("received_at", 0.5)).first()[0])
+    for feed in (early, events, events):
+        returned = jobs.ingest_pos_feed(feed, scratch)
+    assert returned.exceptAll(want).count() == 0
+    sales = storage.read_table(spark, scratch, "sales_transactions").select(*pos_feed.SALES_COLUMNS)
+    assert sales.count() == want.count() > 0
+    assert sales.exceptAll(want.select(*sales.columns)).count() == 0
+    bad = spark.read.parquet(f"{scratch}/_pos_quarantine")
+    assert bad.count() == bad.select("event_id").distinct().count() > 0
+
+
 def test_hourly_revenue_restart_matches_batch(spark, odd_dir, scratch):
     events = spark.read.parquet(os.path.join(odd_dir, "pos_events.parquet"))
-    target = _run_in_two_phases(spark, events, "received_at", pos_stream.stream_store_hourly_revenue, scratch)
-    got = pos_stream.store_hourly_revenue(spark, target)
-    # The stream's lines: each good event once, plus redeliveries beyond the one-day memory.
-    lines = pos_stream.ingested_lines(spark, _run_in_two_phases(spark, events, "received_at", pos_stream.stream_pos_ingest, f"{scratch}/ingest"))
-    want = pos_stream.hourly_totals(lines.withColumn("window_start", F.date_trunc("hour", "sale_timestamp")))
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    lines = pos_feed.pos_sales_lines(events).withColumn("window_start", F.date_trunc("hour", "sale_timestamp"))
+    want = pos_stream.hourly_totals(lines)
+    for chunks in (2, 5):
+        target = _run_in_two_phases(
+            spark, events, "received_at", pos_stream.stream_store_hourly_revenue, f"{scratch}/{chunks}", chunks
+        )
+        got = pos_stream.store_hourly_revenue(spark, target)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
 def test_stock_alerts_restart_keep_newest_row(spark, odd_dir, scratch):
