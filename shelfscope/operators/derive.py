@@ -192,7 +192,16 @@ def _padded(number: F.Column, width: int) -> F.Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
 
 
-def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> DataFrame:
+def listed_options(templates: DataFrame) -> DataFrame:
+    """Templates whose colours and sizes name each value once; a missing or empty list means one standard variant."""
+    def options(name: str, standard: str) -> F.Column:
+        named = F.array_distinct(F.array_compact(name))
+        return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(standard)))
+
+    return templates.withColumns({"colors": options("colors", "Standard"), "sizes": options("sizes", "One Size")})
+
+
+def expand_product_variants(templates: DataFrame, sku_base: int = 100000, first_id: int = 1) -> DataFrame:
     """One product per template x colour x size, with composed name and description and a six-digit SKU.
 
     ``templates`` holds ``template_id`` (int), ``product_name``,
@@ -203,7 +212,8 @@ def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> Dat
     and size positions, so they are unique and stable without any
     driver-side numbering. The cumulative count is a range-partitioned
     running total, so no single task ever holds every template.
-    ``template_id`` must be unique. Season follows the launch month.
+    Ids start at ``first_id`` and SKUs at ``sku_base``; both get longer when
+    their digits run out. ``template_id`` must be unique. Season follows the launch month.
     """
     n = F.greatest(F.coalesce(F.size("colors"), F.lit(0)), F.lit(0)) * F.greatest(
         F.coalesce(F.size("sizes"), F.lit(0)), F.lit(0)
@@ -217,10 +227,10 @@ def expand_product_variants(templates: DataFrame, sku_base: int = 100000) -> Dat
     )
     month = F.month("launch_date")
     return v.select(
-        F.concat(F.lit("P"), _padded(F.col("_seq") + 1, 7)).alias("product_id"),
+        F.concat(F.lit("P"), _padded(F.col("_seq") + F.lit(first_id), 7)).alias("product_id"),
         _padded(F.col("_seq") + F.lit(sku_base), 6).alias("sku"),
         F.concat_ws(" ", "brand", "product_name", "color", "size").alias("product_name"),
-        F.concat_ws(" ", F.lit("The"), "product_name", F.lit("by"), "brand", F.lit("in"), "color",
+        F.concat_ws(" ", F.lit("The"), "product_name", F.concat(F.lit("by "), "brand"), F.lit("in"), "color",
                     F.lit("size"), "size").alias("description"),
         "category_id",
         "supplier_id",

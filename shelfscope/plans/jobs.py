@@ -27,7 +27,7 @@ from shelfscope.plans import storage
 from shelfscope.session import required_checkpoint_root
 from shelfscope.sources import pos_feed
 from shelfscope.sources.schemas import BASE_TABLES, INVENTORY_QUANTITIES, PARTITION_BY, REQUIRED, SCHEMAS
-from shelfscope.sources.tables import Tables, conform, read_source, resolve_sources
+from shelfscope.sources.tables import Tables, conform, declared_columns, read_raw, resolve_sources, text_schema
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -68,6 +68,18 @@ def apply_defaults(df: DataFrame, name: str, loaded_at: dt.datetime) -> DataFram
     return df.withColumns(fills) if fills else df
 
 
+def with_rejects(raw: DataFrame, name: str, *also: str) -> DataFrame:
+    """Rows in the declared types, with why a row is rejected in ``_reject`` (null: it is kept).
+
+    Rejected are rows with a value that does not cast to its declared type
+    and rows without a required value. ``also`` names further columns to keep.
+    """
+    cols, unreadable = declared_columns(raw, name)
+    df = raw.select(*cols, *also, unreadable.alias("_reject"))
+    missing = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED[name]]
+    return df.withColumn("_reject", F.coalesce("_reject", *missing))
+
+
 def load_base_tables(
     spark: SparkSession,
     target: str,
@@ -89,14 +101,10 @@ def load_base_tables(
         raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
 
     def load_one(name: str) -> DataFrame:
-        df = conform(read_source(spark, sources[name], fmt, name), name)
-        reason = None
-        for c in REQUIRED[name]:
-            reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None
-                      else reason.when(F.col(c).isNull(), F.lit(f"null {c}")))
-        flagged = df.withColumn("_reject", reason)
+        flagged = with_rejects(read_raw(spark, sources[name], fmt, name), name)
         rejected = flagged.filter(F.col("_reject").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_reject").alias("reason"), F.to_json(F.struct(*df.columns)).alias("row")
+            F.lit(name).alias("table_name"), F.col("_reject").alias("reason"),
+            F.to_json(F.struct(*SCHEMAS[name].names)).alias("row"),
         )
         kept = apply_defaults(flagged.filter(F.col("_reject").isNull()).drop("_reject"), name, loaded_at)
         written = storage.publish(kept, target, name, partition_by=PARTITION_BY.get(name))
@@ -173,8 +181,8 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     """Append an external multi-line JSON feed to base table ``name`` under ``target``.
 
     Each file holds one JSON object or an array of objects, possibly
-    spread over many lines; fields are read with the table's declared
-    schema (a malformed value becomes null). Rows missing a required value
+    spread over many lines; values are cast to the table's declared
+    types. Rows with a value that does not cast or without a required value
     go to ``_quarantine_json_<name>``; the rest get the load defaults and
     are appended to the table's current version, partitioned as the table
     is (or published as its first version). Files already ingested are
@@ -185,7 +193,7 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     Returns one row: files and rows read, rows rejected and appended.
     """
     raw = (
-        spark.read.schema(SCHEMAS[name]).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+        spark.read.schema(text_schema(name)).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
     ledger_path = f"{target}/_json_ingested_{name}"
@@ -193,11 +201,7 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
         raw = raw.join(spark.read.parquet(ledger_path).select("_file"), "_file", "left_anti")
     required_checkpoint_root(spark)
     batch = raw.checkpoint()
-    reason = None
-    for c in REQUIRED[name]:
-        reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None
-                  else reason.when(F.col(c).isNull(), F.lit(f"null {c}")))
-    flagged = batch.withColumn("_reject", reason if reason is not None else F.lit(None).cast("string"))
+    flagged = with_rejects(batch, name, "_file")
     cols = [f.name for f in SCHEMAS[name].fields]
     kept = apply_defaults(conform(flagged.filter(F.col("_reject").isNull()), name), name, loaded_at)
     flagged.filter(F.col("_reject").isNotNull()).select(

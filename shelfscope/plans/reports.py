@@ -12,6 +12,7 @@ output, and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -410,6 +411,27 @@ def ingest_pos_feed(spark, path):
     return jobs.ingest_pos_feed(t.pos_events, scratch_location(spark, "pos"))
 
 
+def customer_erasure(spark, path):
+    """Customers with their sales lines after the ``erasure_requests`` were carried out; both tables are written anew.
+
+    Pseudonyms are salted with a random value that is not kept, so nobody can work them out again from the ids.
+    """
+    t = tables(spark, path)
+    requests = spark.read.parquet(f"{path}/erasure_requests.parquet")
+    target = scratch_location(spark, "erasure")
+    return jobs.erase_customers(t.customers, t.sales_raw, requests, secrets.token_hex(16), target)
+
+
+def expand_product_variants(spark, path):
+    """The ``product_templates`` as products in every colour and size, numbered after the products there are."""
+    templates = spark.read.parquet(f"{path}/product_templates.parquet").withColumnRenamed("template_name", "product_name")
+    number = F.regexp_extract("product_id", r"(\d+)$", 1).try_cast("bigint")
+    last = tables(spark, path).products.agg(
+        F.coalesce(F.max(number), F.lit(0)).alias("id"), F.coalesce(F.max(F.col("sku").try_cast("bigint")), F.lit(99_999)).alias("sku")
+    ).first()
+    return derive.expand_product_variants(derive.listed_options(templates), sku_base=last.sku + 1, first_id=last.id + 1)
+
+
 def load_base_tables(spark, path):
     return jobs.load_base_tables(spark, scratch_location(spark, "base"), RUN_TIME, base=path)
 

@@ -23,6 +23,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfscope.sources.schemas import BASE_TABLES, SCHEMAS, SIDE_TABLES
 
@@ -31,18 +32,32 @@ DEFAULT_AS_OF = dt.date(2026, 6, 30)
 INVENTORY_KEY = ["inventory_date", "store_id", "product_id"]
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` by name, cast to declared types, in declared order.
+def declared_columns(df: DataFrame, name: str) -> tuple[list[F.Column], F.Column]:
+    """The declared columns of table ``name`` matched by name and cast, and what could not be cast.
 
-    Columns missing from the source become typed nulls, so an optional
-    column (such as ``ordered_date`` on inventory) never breaks a report.
+    A column missing from the source becomes a typed null, so an optional
+    column (such as ``ordered_date`` on inventory) never breaks a report. So
+    does a value that does not cast; the second result then says which one
+    (null for a row without such a value).
     """
-    have = set(df.columns)
-    cols = []
+    own = {f.name: f.dataType for f in df.schema.fields}
+    cols, problems = [], []
     for f in SCHEMAS[name].fields:
-        c = F.col(f.name) if f.name in have else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+        if f.name not in own:
+            value = F.lit(None).cast(f.dataType)
+        elif own[f.name] == f.dataType:
+            value = F.col(f.name)
+        else:
+            value = F.col(f.name).try_cast(f.dataType)
+            text = F.concat(F.lit(f"unreadable {f.name}: "), F.col(f.name).cast("string"))
+            problems.append(F.when(F.col(f.name).isNotNull() & value.isNull(), text))
+        cols.append(value.alias(f.name))
+    return cols, F.coalesce(*problems) if problems else F.lit(None).cast("string")
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of ``name`` in declared order and types; see ``declared_columns``."""
+    return df.select(*declared_columns(df, name)[0])
 
 
 class Tables:
@@ -156,22 +171,31 @@ class Tables:
         }[name]
 
 
-def read_source(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None) -> DataFrame:
-    """Read a table given either a catalog name or a path (a path contains a slash).
+def text_schema(name: str) -> StructType:
+    """The declared columns of a table, all as text: JSON read this way keeps every value as written."""
+    return StructType([StructField(f.name, StringType()) for f in SCHEMAS[name].fields])
 
-    With a logical ``name`` a Parquet or JSON source is read with the
-    declared schema, which skips schema inference (for JSON a full extra
-    pass over the input); fields are matched by name and columns the files
-    lack read as null.
+
+def read_raw(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None) -> DataFrame:
+    """Read a table given either a catalog name or a path (a path contains a slash), in its own types.
+
+    With a logical ``name`` the fields of a JSON source are read as text,
+    which keeps quoted numbers and skips schema inference (a full extra pass).
     """
     if "/" in source or source.endswith(f".{fmt}"):
         reader = spark.read.format(fmt)
-        if name is not None and fmt in ("parquet", "json"):
-            reader = reader.schema(SCHEMAS[name])
+        if name is not None and fmt == "json":
+            reader = reader.schema(text_schema(name))
         return reader.load(source)
     return spark.table(source)
 
 
+def read_source(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None) -> DataFrame:
+    """Read a table; with a logical ``name``, in that table's declared columns and types."""
+    df = read_raw(spark, source, fmt, name)
+    return df if name is None else conform(df, name)
+
+
 def resolve_sources(base: str | None, mapping: Mapping[str, str] | None, fmt: str = "parquet") -> dict[str, str]:
     """Map each logical table name to a source.
 
@@ -211,7 +235,7 @@ def load_tables(
     field = {"sales_transactions": "sales_raw", "inventory_snapshots": "inventory_raw"}
 
     def loader(name: str, source: str) -> Callable[[], DataFrame]:
-        return lambda: conform(read_source(spark, source, fmt, name), name)
+        return lambda: read_source(spark, source, fmt, name)
 
     loaders = {field.get(n, n): loader(n, src) for n, src in sources.items()}
     return Tables(as_of=as_of, deduplicated=deduplicated, loaders=loaders)

@@ -8,6 +8,8 @@ from decimal import Decimal
 from handmade import bundle, frame
 from shelfscope.operators import derive, merchandising, store, supply, views
 from shelfscope.operators.policies import filter_rows_by_store, mask_pii
+from shelfscope.plans import jobs
+from shelfscope.sources.tables import read_raw
 
 AS_OF = dt.date(2026, 6, 30)
 TS = dt.datetime(2026, 6, 30, 10, 0, tzinfo=dt.timezone.utc)
@@ -360,6 +362,27 @@ def test_json_source_uses_declared_schema(spark, tmp_path):
     assert rows["ST1"].square_footage == 12000 and rows["ST2"].square_footage is None
 
 
+def test_sources_of_other_types_are_cast_and_bad_values_quarantined(spark, scratch):
+    # Made-up customers: text dates and flags, one unreadable date, one missing id.
+    rows = [("C1", "1990-02-03", "true"), ("C2", "soon", "false"), (None, "1990-02-03", "true"), ("C4", None, None)]
+    raw = spark.createDataFrame(rows, "customer_id string, date_of_birth string, email_opt_in string")
+    raw.write.parquet(f"{scratch}/a")
+    raw.write.json(f"{scratch}/b")
+    for folder, fmt in (("a", "parquet"), ("b", "json")):
+        flagged = jobs.with_rejects(read_raw(spark, f"{scratch}/{folder}", fmt, "customers"), "customers")
+        got = {r.customer_id: (r.date_of_birth, r.email_opt_in, r._reject) for r in flagged.collect()}
+        assert got == {
+            "C1": (dt.date(1990, 2, 3), True, None), "C2": (None, False, "unreadable date_of_birth: soon"),
+            None: (dt.date(1990, 2, 3), True, "null customer_id"), "C4": (None, None, None),
+        }
+
+
+def test_listed_options(spark):
+    rows = [(1, ["Red", "Red", None], None), (2, [], ["S", "M"])]
+    got = derive.listed_options(spark.createDataFrame(rows, "template_id int, colors array<string>, sizes array<string>"))
+    assert [(r.colors, r.sizes) for r in got.orderBy("template_id").collect()] == [(["Red"], ["One Size"]), (["Standard"], ["S", "M"])]
+
+
 def test_numbers_grow_past_their_padding(spark):
     rows = spark.createDataFrame([(7,), (999_999,), (1_000_000,), (1_000_001,)], "n long")
     assert [r.s for r in rows.select(derive._padded(rows.n, 6).alias("s")).collect()] == [
