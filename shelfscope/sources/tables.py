@@ -11,8 +11,10 @@ Stock snapshot rows that agree on (date, store, product) are copies, so
 snapshots are de-duplicated on that key alone: the shuffle then carries
 only the columns a report reads instead of every column of the table.
 Sales lines have no such key and are compared in full.
-When the facts have already been cleaned by the ``clean_sales`` job,
-pass ``deduplicated=True`` to skip that shuffle.
+When the sales table is known to hold no repeats, pass
+``deduplicated=True`` to skip that shuffle; stock rows are not affected.
+The output of ``clean_sales`` is no such table: it lacks returns and
+other lines without a positive total, which reports count.
 """
 
 from __future__ import annotations
@@ -132,7 +134,7 @@ class Tables:
         out = df.filter(cond)
         # The de-duplication combines copies map-side before its shuffle, so
         # even a row repeated millions of times costs one row per task.
-        if self.deduplicated or not dedup:
+        if not dedup or (self.deduplicated and date_col == "sale_date"):
             return out
         return out.dropDuplicates(key) if key else out.dropDuplicates()
 
