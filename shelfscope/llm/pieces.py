@@ -27,6 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -257,10 +258,10 @@ def encode_pieces(
     long = F.coalesce(F.length("body") > chunk, F.lit(False)) & F.col("id").isNotNull()
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = piece_model(model).library.encode
+        encode = piece_model(model).library.encode_as_numpy
         for batch in batches:
             for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids = [np.array(encode(text or ""), np.int32) for text in some["body"].to_pylist()]
+                ids = [encode(text or "").astype(np.int32, copy=False) for text in some["body"].to_pylist()]
                 lists = pa.ListArray.from_arrays(
                     np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.empty(0, np.int32), *ids])
                 )
@@ -353,13 +354,13 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = piece_model(model).text
+        text = pa.array(piece_model(model).text, pa.binary())
         for batch in batches:
             for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                out = []
-                for part, ids in zip(some["part"].to_pylist(), some["ids"], strict=True):
-                    whole = b"".join([text[i] for i in ids.values.to_pylist()]) if ids.is_valid else b""
-                    out.append(whole.decode(errors="replace")[0 if part else 1 :])
+                ends = np.cumsum([0, *some["ids"].value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+                found = pa.ListArray.from_arrays(ends, text.take(some["ids"].flatten()))
+                whole = zip(some["part"].to_pylist(), pc.binary_join(found, b"").to_pylist(), strict=True)
+                out = [body.decode(errors="replace")[0 if part else 1 :] for part, body in whole]
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(out, pa.string())], [*some.schema.names, "text"])
 
     schema = encoded.drop("text").schema.add("text", "string")
