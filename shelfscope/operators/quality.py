@@ -72,17 +72,17 @@ def sales_profile(t: Tables) -> DataFrame:
 
 
 def mart_quality_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Nine measures over freshly built marts, one row per check.
+    """Nine measures over freshly built marts, one row per check; checks of marts that aren't given are left out.
 
     ``marts`` maps the mart names ``daily_sales_agg``, ``store_performance``,
     ``inventory_alerts``, ``customer_segments`` and ``product_performance``
     to their frames (views or materialized tables alike).
     """
-    daily, stores = marts["daily_sales_agg"], marts["store_performance"]
-    alerts, segs, prods = marts["inventory_alerts"], marts["customer_segments"], marts["product_performance"]
+    daily, stores = marts.get("daily_sales_agg"), marts.get("store_performance")
+    alerts, segs, prods = marts.get("inventory_alerts"), marts.get("customer_segments"), marts.get("product_performance")
 
-    def one(name: str, df: DataFrame, value: F.Column, value_date: F.Column | None = None) -> DataFrame:
-        return df.agg(
+    def one(name: str, df: DataFrame | None, value: F.Column, value_date: F.Column | None = None) -> DataFrame | None:
+        return None if df is None else df.agg(
             F.lit(name).alias("check_name"),
             value.cast("bigint").alias("value"),
             (value_date if value_date is not None else F.lit(None)).cast("date").alias("value_date"),
@@ -96,7 +96,7 @@ def mart_quality_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         one("latest_sale_date", daily, F.lit(None), F.max("sale_date")),
         one("null_total_sales", daily, F.count(F.when(F.col("total_sales").isNull(), 1))),
         one("critical_alerts", alerts, F.count(F.when(F.col("priority") == "CRITICAL", 1))),
-        segs.groupBy("customer_segment").agg(
+        None if segs is None else segs.groupBy("customer_segment").agg(
             F.count(F.lit(1)).alias("value")
         ).select(
             F.concat(F.lit("segment:"), F.col("customer_segment")).alias("check_name"),
@@ -105,8 +105,8 @@ def mart_quality_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         ),
         one("top_performers", prods, F.count(F.when(F.col("performance_category") == "TOP_PERFORMER", 1))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out, *others = [p for p in parts if p is not None]
+    for p in others:
         out = out.unionByName(p)
     return out
 
@@ -122,22 +122,34 @@ def core_marts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+#: The core views, and the base tables that each reads.
+CORE_VIEWS = {
+    "daily_sales_agg": (views.daily_sales_agg, ("sales_transactions", "products")),
+    "store_performance": (views.store_performance, ("sales_transactions", "stores")),
+    "inventory_alerts": (
+        views.inventory_alerts, ("inventory_snapshots", "stores", "products", "sales_transactions")
+    ),
+    "customer_segments": (views.customer_segments, ("sales_transactions", "products", "customers")),
+    "product_performance": (
+        views.product_performance, ("products", "categories", "sales_transactions", "inventory_snapshots")
+    ),
+}
+
+
 def table_health(t: Tables) -> DataFrame:
-    """Row count of every base table and core view; FAIL when a required one is missing or empty."""
-    named: list[tuple[str, DataFrame | None, bool]] = [
-        (n, t.table(n), n != "promotions") for n in BASE_TABLES
-    ]
-    named += [
-        ("daily_sales_agg", views.daily_sales_agg(t), True),
-        ("store_performance", views.store_performance(t), True),
-        ("inventory_alerts", views.inventory_alerts(t), True),
-        ("customer_segments", views.customer_segments(t), True),
-        ("product_performance", views.product_performance(t), True),
-    ]
+    """Row count of every base table and core view; FAIL when a required one is missing or empty.
+
+    A table that the bundle lacks has null ``rows``, and so has every view that reads it.
+    """
+    frames = {n: t.table(n) for n in BASE_TABLES}
+    spark = next(df for df in frames.values() if df is not None).sparkSession
+    for name, (view, reads) in CORE_VIEWS.items():
+        frames[name] = None if any(frames[n] is None for n in reads) else view(t)
     out = None
-    for name, df, required in named:
-        part = df.agg(
-            F.lit(name).alias("name"), F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(required).alias("required")
+    for name, df in frames.items():
+        counted = spark.range(1).select(F.lit(None).alias("rows")) if df is None else df.agg(F.count(F.lit(1)).alias("rows"))
+        part = counted.select(
+            F.lit(name).alias("name"), F.col("rows").cast("bigint").alias("rows"), F.lit(name != "promotions").alias("required")
         )
         out = part if out is None else out.unionByName(part)
     fail = F.col("required") & (F.col("rows").isNull() | (F.col("rows") == 0))

@@ -80,6 +80,22 @@ def with_rejects(raw: DataFrame, name: str, *also: str) -> DataFrame:
     return df.withColumn("_reject", F.coalesce("_reject", *missing))
 
 
+def load_table(raw: DataFrame, name: str, target: str, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Write ``raw``, whatever its column types, as base table ``name``; return it and the quarantined rows.
+
+    Columns are found by name and cast. Rows that :func:`with_rejects`
+    rejects are quarantined with the reason; the others get the defaults.
+    """
+    flagged = with_rejects(raw, name)
+    rejected = flagged.filter(F.col("_reject").isNotNull()).select(
+        F.lit(name).alias("table_name"), F.col("_reject").alias("reason"),
+        F.to_json(F.struct(*SCHEMAS[name].names)).alias("row"),
+    )
+    kept = apply_defaults(flagged.filter(F.col("_reject").isNull()).drop("_reject"), name, loaded_at)
+    written = storage.publish(kept, target, name, partition_by=PARTITION_BY.get(name))
+    return written.select(*SCHEMAS[name].names), storage.publish(rejected, target, f"_quarantine_{name}")
+
+
 def load_base_tables(
     spark: SparkSession,
     target: str,
@@ -101,14 +117,7 @@ def load_base_tables(
         raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
 
     def load_one(name: str) -> DataFrame:
-        flagged = with_rejects(read_raw(spark, sources[name], fmt, name), name)
-        rejected = flagged.filter(F.col("_reject").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_reject").alias("reason"),
-            F.to_json(F.struct(*SCHEMAS[name].names)).alias("row"),
-        )
-        kept = apply_defaults(flagged.filter(F.col("_reject").isNull()).drop("_reject"), name, loaded_at)
-        written = storage.publish(kept, target, name, partition_by=PARTITION_BY.get(name))
-        quarantined = storage.publish(rejected, target, f"_quarantine_{name}")
+        written, quarantined = load_table(read_raw(spark, sources[name], fmt, name), name, target, loaded_at)
         n_rejected = quarantined.agg(F.count(F.lit(1))).scalar()
         return written.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"),
@@ -329,10 +338,8 @@ def _refresh_marts(
     if log_run:
         current = {n: (written[n] if n in written else storage.read_table(spark, target, MART_NAMES[n]))
                    for n in MART_NAMES if n in written or storage.table_exists(spark, target, MART_NAMES[n])}
-        if len(current) == len(MART_NAMES):
-            checks = {r["check_name"]: r["value"] for r in quality.mart_quality_checks(current).collect()}
-        else:
-            checks = {}
+        found = quality.mart_quality_checks(current).collect()
+        checks = {r["check_name"]: r["value"] if r["value_date"] is None else r["value_date"] for r in found}
         quality.operational_alerts(t, emit_log=True)
         minutes = (dt.datetime.now(dt.timezone.utc) - started).total_seconds() / 60.0
         append_run_log(
@@ -346,6 +353,37 @@ def _refresh_marts(
     return out
 
 
+def publish_marts(t: Tables, target: str, run_time: dt.datetime, database: str = "retail_marts") -> DataFrame:
+    """Rebuild the five marts and make each a catalog table of ``database``, for SQL that names no path.
+
+    The rows are written to a new folder under ``target`` first; then the
+    table's location moves there in one step, so queries see the old rows or
+    the new ones. Returns what an SQL count on each name gives.
+    """
+    spark = t.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{target}/{database}'")
+    stamp = F.lit(run_time).cast("timestamp")
+
+    def store(name: str, mart: DataFrame) -> str:
+        storage.publish(mart.withColumn("last_updated", stamp), target, name)
+        return storage.current_path(spark, target, name)
+
+    with shared_views(t, ("inventory_status", "store_performance")):
+        marts = {MART_NAMES[n]: mart for n, mart in quality.core_marts(t).items()}
+        paths = run_concurrently([(lambda n=n, mart=mart: store(n, mart)) for n, mart in marts.items()])
+    out = None
+    for name, path in zip(marts, paths, strict=True):
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        one = spark.table(table).agg(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def initial_marts(t: Tables, target: str, run_time: dt.datetime) -> DataFrame:
     """First setup: write the daily sales mart and the alert mart only where no mart of that name exists."""
     spark = t.spark
@@ -412,18 +450,19 @@ def compact_table(
     name: str,
     partition_by: str = "sale_date",
     cluster_by: tuple[str, ...] = ("store_id", "product_id"),
-    target_file_rows: int = 1_000_000,
+    target_file_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Rewrite a table into few large files, partitioned and clustered, at a new location.
 
-    Rows are range-partitioned on (partition key, cluster keys) into about
-    ``rows / target_file_rows`` tasks, so each writes one contiguous slice
-    of a day into one file, sorted by the cluster keys; then readers are
-    repointed. The source is only read. ``target_file_rows`` sets the file
-    size (about 1M rows is ~100-130 MB of Parquet for sales lines).
+    Rows are range-partitioned on (partition key, cluster keys) into tasks of
+    about ``target_file_bytes`` of the source's files, so each writes one
+    contiguous slice of a day into one file, sorted by the cluster keys; then
+    readers are repointed. There are at least as many tasks as cores, which
+    adds at most one file for each. The source is only read.
     """
-    rows = df.count()
-    n = max(1, math.ceil(rows / target_file_rows))
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n = max(spark.sparkContext.defaultParallelism, math.ceil(size / target_file_bytes))
     keys = [partition_by, *cluster_by]
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     return storage.publish(laid_out, target, name, partition_by=partition_by, arrange=False).select(*df.columns)

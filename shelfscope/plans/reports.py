@@ -25,7 +25,8 @@ from shelfscope.operators import executive as E
 from shelfscope.operators import merchandising as M
 from shelfscope.operators import store as S
 from shelfscope.operators import supply as C
-from shelfscope.plans import jobs
+from shelfscope.operators import planning as P
+from shelfscope.plans import jobs, retention
 from shelfscope.sources import pos_feed
 from shelfscope.session import checkpoint_root
 from shelfscope.streaming import pos_stream
@@ -366,7 +367,7 @@ def mart_quality_checks(spark, path):
 
 
 def table_health(spark, path):
-    return quality.table_health(tables(spark, path))
+    return quality.table_health(load_tables(spark, path, DEFAULT_AS_OF, partial=True))
 
 
 def operational_alerts(spark, path):
@@ -440,6 +441,18 @@ def refresh_marts(spark, path):
     return jobs.refresh_marts(tables(spark, path), scratch_location(spark, "marts"), RUN_TIME)
 
 
+def publish_marts(spark, path):
+    """The nightly marts as tables of a new catalog database, so that runs don't meet."""
+    target = scratch_location(spark, "catalog")
+    return jobs.publish_marts(tables(spark, path), target, RUN_TIME, f"retail_marts_{target[-8:]}")
+
+
+def apply_data_retention(spark, path):
+    t = tables(spark, path)
+    live = {"sales_transactions": t.sales_raw, "inventory_snapshots": t.inventory_raw, "pos_events": t.pos_events}
+    return retention.apply_data_retention(live, scratch_location(spark, "retention"), DEFAULT_AS_OF)
+
+
 def initial_marts(spark, path):
     return jobs.initial_marts(tables(spark, path), scratch_location(spark, "marts"), RUN_TIME)
 
@@ -467,6 +480,27 @@ def pos_lines(spark, path) -> DataFrame:
     return pos_feed.pos_sales_lines(tables(spark, path).pos_events)
 
 
+# ---------------------------------------------------------------- planning
+def price_elasticity(spark, path):
+    return P.price_elasticity(tables(spark, path))
+
+
+def promotion_store_test(spark, path):
+    return P.promotion_store_test(tables(spark, path))
+
+
+def recommended_stock_levels(spark, path):
+    return P.recommended_stock_levels(tables(spark, path))
+
+
+def stock_transfer_plan(spark, path):
+    return P.stock_transfer_plan(tables(spark, path))
+
+
+def retention_cohorts(spark, path):
+    return P.retention_cohorts(tables(spark, path))
+
+
 # --------------------------------------------------------------- analytics
 def abc_analysis(spark, path):
     return A.abc_analysis(tables(spark, path))

@@ -54,15 +54,18 @@ def _new_entry(spark: SparkSession, folder: str, text: str) -> None:
         raise OSError(f"could not add pointer entry {name} under {folder}")
 
 
-def _newest_entry(spark: SparkSession, folder: str) -> str | None:
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the pointer entries, oldest first."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith("."))
-    if not names:
-        return None
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith("."))
+
+
+def _entry_text(spark: SparkSession, folder: str, name: str) -> str:
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
+    fs, p = _fs(spark, f"{folder}/{name}")
+    stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()
@@ -70,10 +73,17 @@ def _newest_entry(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
+def versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The versions of a table that were ever made current, oldest first."""
+    folder = f"{root}/{name}/{POINTER}"
+    return [_entry_text(spark, folder, entry) for entry in _entries(spark, folder)]
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """The folder of the table's current version, or None when the table does not exist."""
-    version = _newest_entry(spark, f"{root}/{name}/{POINTER}")
-    return None if version is None else f"{root}/{name}/{version}"
+    folder = f"{root}/{name}/{POINTER}"
+    entries = _entries(spark, folder)
+    return f"{root}/{name}/{_entry_text(spark, folder, entries[-1])}" if entries else None
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

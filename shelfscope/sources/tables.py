@@ -224,15 +224,16 @@ def load_tables(
     mapping: Mapping[str, str] | None = None,
     fmt: str = "parquet",
     deduplicated: bool = False,
+    partial: bool = False,
 ) -> Tables:
     """Resolve the logical tables to sources and return the bundle for ``as_of``.
 
-    Every base table must resolve; the side inputs (market sizes, store
+    Every base table must resolve, or with ``partial`` is None if it doesn't; the side inputs (market sizes, store
     access, point-of-sale feed) are optional.
     """
     sources = resolve_sources(base, mapping, fmt)
     missing = [n for n in BASE_TABLES if n not in sources]
-    if missing:
+    if missing and not partial:
         raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
     field = {"sales_transactions": "sales_raw", "inventory_snapshots": "inventory_raw"}
 

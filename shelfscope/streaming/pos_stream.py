@@ -269,6 +269,11 @@ def stream_stock_alerts(
     )
 
 
+def stock_alert_changes(spark: SparkSession, target: str) -> DataFrame:
+    """Every change of a pair's alert type, once, also if a batch was replayed."""
+    return _read_batches(spark, f"{target}/alert_changes").drop("batch")
+
+
 def current_stock_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alerts table: per store and product, its newest upsert (one ``WindowGroupLimit`` pass)."""
     cols = ["store_id", "product_id", "inventory_date", "ending_inventory", "alert_type", "priority"]

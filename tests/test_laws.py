@@ -97,7 +97,7 @@ def test_revenue_agrees_across_views(t):
 
 def test_compact_and_backup_round_trip(spark, t, scratch):
     src = t.inventory_raw
-    out = jobs.compact_table(src, scratch, "inventory", partition_by="inventory_date", target_file_rows=5000)
+    out = jobs.compact_table(src, scratch, "inventory", partition_by="inventory_date", target_file_bytes=100_000)
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     copy = jobs.backup_table(src, f"{scratch}/backup")
     assert copy.exceptAll(src).count() == 0 and src.exceptAll(copy).count() == 0
@@ -171,7 +171,7 @@ def test_silver_sales_and_compaction_keep_every_row(spark, odd_dir, scratch):
     assert r.rows_read == r.dropped_no_date + r.dropped_non_positive_total + r.dropped_repeats + r.rows_written
     expected, _ = derive.clean_sales(sales)
     assert silver.select(*expected.columns).exceptAll(expected).count() == 0
-    compacted = jobs.compact_table(sales, scratch, "sales_compacted", target_file_rows=500)
+    compacted = jobs.compact_table(sales, scratch, "sales_compacted", target_file_bytes=10_000)
     assert sales.filter(F.col("sale_date").isNull()).count() > 0
     assert compacted.exceptAll(sales).count() == 0 and sales.exceptAll(compacted).count() == 0
 
