@@ -141,3 +141,10 @@ def test_keep_newest_ignores_older_and_repeated_rows():
     later = list(pos_stream._keep_newest(key, iter([chunk(("S1", "P1", d(2026, 6, 4), 0, "STOCKOUT", "CRITICAL"))]), state))
     assert later[0]["previous_alert_type"][0] == "NORMAL" and later[0]["alert_type"][0] == "STOCKOUT"
     assert state.get[0] == d(2026, 6, 4) and state.get[1] == 0
+
+
+def test_replayed_alert_changes_count_once(spark, scratch):
+    change = spark.createDataFrame([("S1", "P1", "LOW_STOCK")], "store_id string, product_id string, alert_type string")
+    for _ in range(2):
+        pos_stream._append(change, f"{scratch}/alert_changes", 7)
+    assert pos_stream.stock_alert_changes(spark, scratch).collect() == change.collect()
