@@ -42,3 +42,28 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
         assert r.doc_id == 903 or any(inner[-32:] in t for i, t in texts.items() if i != r.doc_id)
     assert sum(r.end - r.begin for r in found if r.doc_id == 904) == len(texts[904])
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def planted_pairs(spark):
+    """Rows found by first document, and 300 passages of 51 words with the two documents and places that have them."""
+    rng = random.Random(8)  # made-up texts that share common words and phrases
+    common = [words(rng, 1) for _ in range(300)]
+    text = lambda n: " ".join(common[int(300 * rng.random() ** 3)] for _ in range(n))
+    rows = [[i, text(300)] for i in range(3000)]
+    planted = []
+    for k in range(300):
+        passage = text(51)
+        for i in (1000 + k, 2000 + k):
+            head = text(rng.randrange(1, 200))
+            rows[i][1] = f"{head} {passage} {text(100)}"
+            planted.append((i, 1000 + k, len(head) + 1, len(head) + 1 + len(passage)))
+    found = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault((r.doc_id, r.first_id), []).append((r.begin, r.end))
+    return found, planted
+
+
+def test_passages_name_the_document_that_has_them(spark):
+    found, planted = planted_pairs(spark)
+    later = [(i, first) for i, first, _, _ in planted if i != first]
+    assert sum(pair in found for pair in later) >= 0.99 * len(later)
