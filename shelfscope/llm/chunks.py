@@ -9,6 +9,7 @@ places is compared byte by byte, which gives the passage from end to end.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,28 +127,30 @@ def repeated_passages(
     chunks = arrays.select("id", F.inline(F.arrays_zip("place", "key")))
     # Counted by digest, combined before the shuffle; the rows of a frequent chunk are never gathered.
     often = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "place")).alias("first"))
-    later = chunks.join(often.filter("n > 1").select("key", "first"), "key").filter(
-        (F.col("id") != F.col("first.id")) | (F.col("place") != F.col("first.place"))
+    begins = chunks.select("id", "key", F.shiftright("place", 32).cast("int").alias("begin"))
+    later = begins.join(often.filter("n > 1").select("key", "first"), "key").filter(
+        (F.col("id") != F.col("first.id")) | (F.col("begin") != F.shiftright("first.place", 32))
     )
-    mark = F.struct(F.shiftright("place", 32).cast("int").alias("begin"), F.col("first.id").alias("first_id"), "first.place")
+    mark = F.struct("begin", F.col("first.id").alias("first_id"), "first.place")
     marks = later.groupBy("id").agg(F.collect_set(mark).alias("marks"))
     marks = marks.select("id", *[F.col(f"marks.{c}").alias(c) for c in ("begin", "first_id", "place")])
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The texts to compare, packed for the way to the other document."""
         for batch in batches:
             for k in range(0, len(batch), 200):
                 out = []
                 for i, body, *marked in batch.iloc[k : k + 200].itertuples(index=False):
                     for first, shift, a, b in _stretches(chunk_ends(body, mean, longest), longest, *marked):
                         if b - a >= least_bytes:
-                            out.append((i, first, shift, a, body[a:b]))
-                yield pd.DataFrame(out, columns=["id", "first_id", "shift", "begin", "mine"])
+                            out.append((i, first, shift, a, b - a, zlib.compress(body[a:b], 1)))
+                yield pd.DataFrame(out, columns=["id", "first_id", "shift", "begin", "size", "mine"])
 
     texts = rows.dropDuplicates(["id"])  # moved once for both joins
     marked = texts.join(marks, "id").select("id", "body", "begin", "first_id", "place")
-    asked = marked.mapInPandas(stretches, "id long, first_id long, shift int, begin int, mine binary")
+    asked = marked.mapInPandas(stretches, "id long, first_id long, shift int, begin int, size int, mine binary")
     others = texts.select(F.col("id").alias("first_id"), "body")
-    theirs = F.expr("substring(body, begin - shift + 1, length(mine))").alias("theirs")
+    theirs = F.expr("substring(body, begin - shift + 1, size)").alias("theirs")
     pairs = asked.join(others, "first_id").select("id", "first_id", "shift", "begin", "mine", theirs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,7 +158,7 @@ def repeated_passages(
         for batch in batches:
             out = []
             for i, first, shift, begin, mine, other in batch.itertuples(index=False):
-                for a, b in _equal_runs(mine, other, least_bytes):
+                for a, b in _equal_runs(zlib.decompress(mine), other, least_bytes):
                     out.append((i, first, begin + a, begin + b))
                     out.append((first, first, begin + a - shift, begin + b - shift))
             yield pd.DataFrame(out, columns=["id", "first_id", "begin", "end"])

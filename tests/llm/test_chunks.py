@@ -34,7 +34,7 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
     found = repeated_passages(docs).collect()
     texts = {i: (t or "").encode() for i, t in rows}
     hit = {r.doc_id for r in found}
-    assert len(planted - hit) <= 4 and hit - planted <= {399, 903, 904}
+    assert planted <= hit and hit - planted <= {399, 903, 904}
     for r in found:
         assert r.own == (r.doc_id == r.first_id)
         inner = texts[r.doc_id][r.begin : r.end]
@@ -67,3 +67,9 @@ def test_passages_name_the_document_that_has_them(spark):
     found, planted = planted_pairs(spark)
     later = [(i, first) for i, first, _, _ in planted if i != first]
     assert sum(pair in found for pair in later) >= 0.99 * len(later)
+
+
+def test_short_passages_are_found_whole_in_both_documents(spark):
+    found, planted = planted_pairs(spark)
+    whole = [any(a <= begin and end <= b for a, b in found.get((i, first), [])) for i, first, begin, end in planted]
+    assert sum(whole) >= 0.99 * len(planted)
