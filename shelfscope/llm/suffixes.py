@@ -6,7 +6,9 @@ each window of ``window`` words, the one with the smallest hash. Texts that
 share ``window + phrase - 1`` words share such a position, wherever the
 passage stands. Suffixes whose first phrase occurs once are dropped; the
 others are sorted, neighbours are compared, and their match is extended to
-the left and to the right.
+the left and to the right. Texts that share only the end of a passage can
+stand between two that share all of it, so where three or more suffixes
+begin alike, the windows of words around them are also matched by hash.
 """
 
 from __future__ import annotations
@@ -50,11 +52,24 @@ def _common(a: list[bytes], b: list[bytes]) -> int:
 
 
 def _matches(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["id", "begin", "end", "other_id", "edge"], dtype=object)
+    out = pd.DataFrame(rows, columns=["id", "begin", "end", "other_id", "edge", "digest"], dtype=object)
     out["edge"] = [None if e is None else dict(zip(("key", "right", "left", "id", "at"), e)) for e in out["edge"]]
     return out
 
 
+def _around(held: list[tuple], least: int, window: int) -> list[tuple]:
+    """Digests of the ``least`` words that begin before each suffix, but for those its neighbour before it has too."""
+    out = []
+    for i, at, right_words, left_words, right, left in held:
+        words = left_words[::-1] + right_words
+        for back in range(max(1, least - len(right_words)), min(window - 1, len(left_words)) + 1):
+            if back > left or least - back > right:
+                begin = len(left_words) - back
+                digest = xxhash.xxh3_128_digest(b" ".join(words[begin : begin + least]))
+                out.append((i, at - back, None, None, None, digest))
+    return out
+
+
 def shared_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -116,32 +131,52 @@ def shared_passages(
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Matches of neighbours, and the first and last suffix of the task in ``edge``."""
-        before = None
+        """Matches of neighbours, the first and last suffix of the task in ``edge``, and windows to match by ``digest``.
+
+        Suffixes that share a window begin alike. Two alone are neighbours and need no digests; those at
+        the task's ends may have more like them in other tasks.
+        """
+        before, held, alike, opening = None, [], 0, True
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
                 now = r, r.right.split(), r.left.split()
+                right = left = 0
                 if before is None:
-                    out.append((None, None, None, None, tuple(r)))
+                    out.append((None, None, None, None, tuple(r), None))
                 elif before[0].key == r.key:
                     right, left = _common(before[1], now[1]), _common(before[2], now[2])
                     if right + left >= least_words:
                         for one, other in ((before[0], r), (r, before[0])):
-                            out.append((one.id, one.at - left, one.at + right, other.id, None))
+                            out.append((one.id, one.at - left, one.at + right, other.id, None, None))
+                if before and right <= least_words - window:
+                    if opening:
+                        out += _around(held, least_words, window)
+                    held, alike, opening = [], 0, False
+                held.append((r.id, r.at, now[1], now[2], right, left))
+                alike += 1
+                if alike > 2:
+                    out += _around(held, least_words, window)
+                    held = []
                 before = now
             yield _matches(out)
         if before:
-            yield _matches([(None, None, None, None, tuple(before[0]))])
+            yield _matches([(None, None, None, None, tuple(before[0]), None), *_around(held, least_words, window)])
 
     match_types = (
         "id long, begin int, end int, other_id long, "
-        "edge struct<key:long, right:binary, left:binary, id:long, at:int>"
+        "edge struct<key:long, right:binary, left:binary, id:long, at:int>, digest binary"
     )
     found = stored(ordered.mapInPandas(compared, match_types), "matches")
     # Two rows per task, so one task can hold and sort them all.
     edges = found.filter("edge is not null").select("edge.*").repartition(1).sortWithinPartitions(*order)
-    matches = found.unionByName(edges.mapInPandas(compared, match_types)).filter("edge is null").drop("edge")
+    matches = found.unionByName(edges.mapInPandas(compared, match_types)).filter("end is not null").drop("edge", "digest")
+    windows = found.filter("digest is not null").select("digest", "id", "begin")
+    place = F.struct("id", "begin")
+    shared = windows.groupBy("digest").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low != high")
+    other = F.when(place == F.col("low"), F.col("high.id")).otherwise(F.col("low.id"))
+    apart = windows.join(shared, "digest").select("id", "begin", (F.col("begin") + least_words).alias("end"), other.alias("other_id"))
+    matches = matches.unionByName(apart)
     earlier = Window.partitionBy("id").orderBy("begin", "end", "other_id").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("id").orderBy("begin", "end", "other_id").rowsBetween(Window.unboundedPreceding, 0)
     new = F.coalesce(F.col("begin") > F.max("end").over(earlier), F.lit(True)).cast("int")

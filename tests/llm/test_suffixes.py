@@ -46,3 +46,19 @@ def test_planted_passages(spark):
         assert spans.pop(904) == (0, 70_000) and spans.pop(905) == (1, 70_001)
         assert spans == expected
     assert shared_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_with_the_end_of_a_passage_do_not_hide_it(spark):
+    rng = random.Random(3)  # made-up words
+    rows, expected = [], {}
+    for k in range(60):
+        passage = words(rng, 55)
+        for j in range(2 + (3 if k % 2 else 40)):
+            head, i = words(rng, rng.randrange(30, 60)), len(rows)
+            if j < 2:
+                expected[i] = (len(head), len(head) + 55)
+            rows.append((i, " ".join(head + (passage if j < 2 else passage[-49:]) + words(rng, 20))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for tasks in ("8", "90"):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert {r.doc_id: (r.begin, r.end) for r in shared_passages(docs).collect()} == expected
