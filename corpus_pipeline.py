@@ -33,9 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target sizes."""
-    times = mixing.mix_sources(docs).filter("times > 0").select("doc_id", "times").distinct()
-    often = docs.join(times, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, times)")))
-    return often.select(docs.columns)
+    times = mixing.mix_sources(docs, carry="document").filter("times > 0")
+    return times.withColumn("copy", F.explode(F.expr("sequence(1, times)"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -94,6 +94,7 @@ def mix_sources(
     weights: Sequence[float] = (1, 2, 3),
     most: int = 3,
     passes: int = 3,
+    carry: str | None = None,
 ) -> DataFrame:
     """How often each document appears in a mix whose sources have sizes near their targets.
 
@@ -106,7 +107,9 @@ def mix_sources(
     that still fit, so a source ends within one small document of its target
     where it has such documents. Keys depend on the id alone: reruns agree,
     and rows that repeat an id are taken or left together. A null source is a
-    source of its own. An empty table gives an empty result.
+    source of its own. An empty table gives an empty result. ``carry`` names a
+    further column that holds the whole input row, so that no join by id is
+    needed to get the documents, whose ids may be null or repeated.
     """
     top = F.shiftright(F.xxhash64(column(id_col), F.lit("mix")), 64 - KEY_BITS)
     rows = stored(
@@ -115,6 +118,7 @@ def mix_sources(
             column(source_col).alias("source"),
             F.regexp_count(F.coalesce(column(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
             top.bitwiseAND(F.lit((1 << KEY_BITS) - 1)).alias("key"),
+            *([F.struct(*[column(c) for c in docs.columns]).alias("row")] if carry else []),
         ),
         "sizes",
     )
@@ -140,4 +144,5 @@ def mix_sources(
     return mixed.select(
         F.col("id").alias(id_col), "size", "source_size", "target", "times",
         (F.col("size") * F.col("times")).alias("taken"),
+        *([F.col("row").alias(carry)] if carry else []),
     )

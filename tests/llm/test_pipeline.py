@@ -13,10 +13,12 @@ def test_stages_from_documents_to_ids(spark):
     text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(80))
     rows = [(i, text(), "en", "a") for i in range(40)]
     rows += [(100, rows[0][1], "en", "a"), (101, rows[1][1] + " end", None, "a"), (102, None, "en", None), (103, "short", "en", "a")]
+    rows += [(None, text(), "en", "a")]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     ids = [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()]
     # Of equal texts the largest id stays, of near duplicates the smallest.
-    assert sorted(ids) == sorted({*range(1, 40), 100})
+    assert ids.count(None) == 1
+    assert sorted(i for i in ids if i is not None) == sorted({*range(1, 40), 100})
