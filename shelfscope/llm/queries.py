@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import chunks, copies, mixing, neighbours, ngrams, pieces, quality, suffixes, warc
+from shelfscope.llm import chunks, copies, mixing, neighbours, ngrams, pieces, quality, suffixes, vectors, warc
 from shelfscope.llm.common import read, shared_folder
 
 
@@ -69,3 +69,8 @@ def shared_passages(spark, path):
 def language_scores(spark, path):
     """How likely each document is under the corpus's own bigram model."""
     return ngrams.score_documents(read(spark, path, "documents"))
+
+
+def vector_codes(spark, path):
+    """Every embedding as 16 bytes that point into learned codebooks, with what the compression loses."""
+    return vectors.compress_vectors(read(spark, path, "embeddings"))
