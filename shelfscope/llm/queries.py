@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfscope.llm import chunks, copies, mixing, neighbours, ngrams, pieces, quality, suffixes, vectors, warc
+from shelfscope.llm import (
+    chunks, copies, languages, mixing, neighbours, ngrams, pieces, quality, resampling, suffixes, vectors, warc,
+)
 from shelfscope.llm.common import read, shared_folder
 
 
@@ -71,6 +73,16 @@ def language_scores(spark, path):
     return ngrams.score_documents(read(spark, path, "documents"))
 
 
+def resampled_documents(spark, path):
+    """A quarter of the documents, drawn in proportion to how much they resemble the benchmark texts."""
+    return resampling.resample(read(spark, path, "documents"), read(spark, path, "benchmark"))
+
+
+def document_languages(spark, path):
+    """The language of every document, learned from four fifths of the labelled ones."""
+    return languages.identify_languages(read(spark, path, "documents"))
+
+
 def vector_codes(spark, path):
     """Every embedding as 16 bytes that point into learned codebooks, with what the compression loses."""
     return vectors.compress_vectors(read(spark, path, "embeddings"))
