@@ -16,9 +16,11 @@ from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.llm.common import column, stored
 
@@ -61,19 +63,25 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return n, chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str) -> DataFrame:
-    """Rows ``(id, stratum, *COUNTS)``: a small table, one row per document."""
+def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str, carry: str | None = None) -> DataFrame:
+    """Rows ``(id, stratum, *COUNTS)``, one per document; ``carry`` adds a column with the whole input row."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [text_counts(text) for text in batch.pop("body")]
-            yield batch.assign(**dict(zip(COUNTS, np.array(counts, np.int64).reshape(-1, 5).T, strict=True)))
+            counts = np.array([text_counts(text.as_py()) for text in batch.column("body")], np.int64).reshape(-1, len(COUNTS))
+            kept = [c for c in batch.schema.names if c != "body"]
+            columns = [*(batch.column(c) for c in kept), *(pa.array(c) for c in counts.T)]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *COUNTS])
 
     texts = docs.select(
         column(id_col).cast("long").alias("id"), column(stratum_col).cast("string").alias("stratum"),
+        *([F.struct(*[column(c) for c in docs.columns]).alias(carry)] if carry else []),
         column(text_col).alias("body"),
     )
-    return texts.mapInPandas(counted, "id long, stratum string, " + ", ".join(f"{c} long" for c in COUNTS))
+    schema = StructType(texts.drop("body").schema.fields)
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return texts.mapInArrow(counted, schema)
 
 
 def binomial_tail(rejected: int, good: int, share: float) -> float:
@@ -112,6 +120,7 @@ def judge(
     good_col: str = "quality",
     risk: float = 0.01,
     level: float = 0.05,
+    carry: str | None = None,
 ) -> DataFrame:
     """One row per document: the id, ``COUNTS``, ``base_failed`` and ``kept``.
 
@@ -122,14 +131,17 @@ def judge(
     and ``good_col`` (1 or 0); null labels are ignored, and a document that
     is labelled twice is good if either label says so. A null text has no
     words; a null stratum is a stratum of its own. Rows are judged one by
-    one, repeated ones too. An empty table gives an empty result.
+    one, repeated ones too. An empty table gives an empty result. ``carry`` names
+    a further column that holds the whole input row, so that no join by id is
+    needed to get the documents, whose ids may be null or repeated.
     """
-    rows = stored(measured(docs, id_col, text_col, stratum_col), "counts")
+    rows = stored(measured(docs, id_col, text_col, stratum_col, carry), "counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     known = labels.select(column(id_col).alias("id"), column(good_col).cast("int").alias("good")).dropna()
     known = known.groupBy("id").agg(F.max("good").alias("good"))
-    holdout = stored(rows.filter(~F.col("base_failed")).join(known, "id"), "holdout")
+    small = rows.drop(carry) if carry else rows
+    holdout = stored(small.filter(~F.col("base_failed")).join(known, "id"), "holdout")
     strata = holdout.select("stratum").distinct().count()
     share, tested = risk / len(RULES), level / (len(RULES) * max(strata, 1))
 
@@ -139,8 +151,7 @@ def judge(
 
     rejected = F.lit(False)
     for measure in RULES.values():
-        # Steps of a hundredth; everything from 10 on shares the last step.
-        step = F.least(F.floor(100 * F.expr(measure)), F.lit(1000)).cast("long")
+        step = F.floor(100 * F.expr(measure)).cast("long")
         counts = holdout.groupBy("stratum", step.alias("step")).agg(
             F.count_if(F.col("good") > 0).alias("good"), F.count_if(F.col("good") <= 0).alias("bad")
         )
@@ -155,4 +166,5 @@ def judge(
         holdout = stored(cut(holdout.withColumn("rejected", rejected)).filter("not rejected").drop("rejected"), "holdout")
         rows = cut(rows if "rejected" in rows.columns else rows.withColumn("rejected", rejected))
     kept = ~F.col("base_failed") & ~F.col("rejected")
-    return rows.select(F.col("id").alias(id_col), *COUNTS, "base_failed", kept.alias("kept"))
+    own = [carry] if carry else []
+    return rows.select(F.col("id").alias(id_col), *COUNTS, "base_failed", kept.alias("kept"), *own)

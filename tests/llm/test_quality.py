@@ -61,3 +61,24 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.kept for r in judge(docs, labels).collect()] == [False]
     assert judge(docs.limit(0), labels).count() == 0
+
+
+# Made-up texts: every fifth has 40 repeated lines per 100 words, and a few good ones have 12.
+def test_cutoffs_among_strong_signs(spark):
+    rng = random.Random(9)
+    lines = lambda n, more: "\n".join([f"w{rng.randrange(10**6)} x{rng.randrange(10**6)}" for _ in range(n)] + ["again"] * more)
+    rows = [(i, lines(30, 41) if i % 5 == 0 else lines(44, 13) if i % 500 == 1 else lines(40, 0), "en") for i in range(5000)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(5000)], "doc_id long, quality int")
+    found = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 5000, 5))
+
+
+def test_very_long_text_and_whole_rows(spark):
+    rng = random.Random(10)
+    long = " ".join(f"w{rng.randrange(10**9)}" for _ in range(300_000))
+    rows = [(1, long, "en", "a"), (1, "short", "en", "b"), (None, "short", None, "c"), (None, long, None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, `n.words` string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    found = judge(docs, labels, carry="document").filter("kept").select("document.*").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[3]) == [rows[0], rows[3]]
