@@ -1,7 +1,9 @@
 """From raw documents to training ids: quality rules, two kinds of duplicates, source mix, tokenizing.
 
 Every stage takes ``(spark, docs, folder)`` and returns a table, which is
-written as Parquet and read again as the next stage's documents.
+written as Parquet and read again as the next stage's documents. Rows are
+decided one by one: a null id or one that several documents share neither
+saves a document nor costs one. An empty table passes through as such.
 """
 
 from __future__ import annotations
@@ -10,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import copies, mixing, neighbours, pieces, quality
-from shelfscope.llm.common import read, shared_folder
+from shelfscope.llm.common import column, read, shared_folder, stored
 from shelfscope.llm.queries import tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality.judge(docs, read(spark, folder, "labels"))
-    return docs.join(judged.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return quality.judge(docs, read(spark, folder, "labels"), carry="document").filter("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,9 +27,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: five-word shingles, 80% or more shared."""
-    found = neighbours.near_duplicates(docs, words=5, percent=80, bands=72)
-    return docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: five-word shingles, 80% or more shared.
+
+    That with the smallest id stays. Rows are told apart by a number of their own, stored with them.
+    """
+    rows = stored(docs.select(F.struct(*map(column, docs.columns)).alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    found = neighbours.near_duplicates(rows.select("row", "document.text"), id_col="row", words=5, percent=80, bands=72)
+    ids = rows.select("row", F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row").alias("order"))
+    stays = found.join(ids, "row").groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    return rows.join(stays, "row", "left_semi").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
