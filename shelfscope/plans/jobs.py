@@ -27,7 +27,7 @@ from shelfscope.plans import storage
 from shelfscope.session import required_checkpoint_root
 from shelfscope.sources import pos_feed
 from shelfscope.sources.schemas import BASE_TABLES, INVENTORY_QUANTITIES, PARTITION_BY, REQUIRED, SCHEMAS
-from shelfscope.sources.tables import Tables, conform, declared_columns, read_raw, resolve_sources, text_schema
+from shelfscope.sources.tables import Tables, declared_columns, read_raw, resolve_sources
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -186,13 +186,28 @@ def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_tra
     return pos_feed.to_sales_lines(parsed)
 
 
+def json_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The objects of multi-line JSON files: the columns of table ``name`` as text, ``_file`` and ``_broken``.
+
+    Each file is read as one ``VARIANT`` value, which keeps decimal numbers
+    exact, whether they are quoted or not. A file that isn't JSON gives one
+    row with ``_broken`` set; so does one beyond Spark's limit for a variant.
+    """
+    text = F.when(F.col("value").rlike(r"^\s*\["), F.col("value")).otherwise(F.concat(F.lit("["), "value", F.lit("]")))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), F.try_parse_json(text).alias("all"))
+    files = files.withColumn("_broken", F.col("all").isNull())
+    each = files.lateralJoin(spark.tvf.variant_explode_outer(F.col("all").outer()).select(F.col("value").alias("one")))
+    fields = [F.try_variant_get("one", f"$.{c}", "string").alias(c) for c in SCHEMAS[name].names]
+    return each.filter("_broken or one is not null").select(*fields, "_file", "_broken")
+
+
 def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_at: dt.datetime) -> DataFrame:
     """Append an external multi-line JSON feed to base table ``name`` under ``target``.
 
     Each file holds one JSON object or an array of objects, possibly
     spread over many lines; values are cast to the table's declared
     types. Rows with a value that does not cast or without a required value
-    go to ``_quarantine_json_<name>``; the rest get the load defaults and
+    go to ``_quarantine_json_<name>``, as does a file that isn't JSON; the rest get the load defaults and
     are appended to the table's current version, partitioned as the table
     is (or published as its first version). Files already ingested are
     listed in a ledger (``_json_ingested_<name>``) and skipped, so a rerun
@@ -201,30 +216,25 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
 
     Returns one row: files and rows read, rows rejected and appended.
     """
-    raw = (
-        spark.read.schema(text_schema(name)).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
+    raw = json_rows(spark, path, name)
     ledger_path = f"{target}/_json_ingested_{name}"
     if storage.exists(spark, ledger_path):
         raw = raw.join(spark.read.parquet(ledger_path).select("_file"), "_file", "left_anti")
     required_checkpoint_root(spark)
-    batch = raw.checkpoint()
-    flagged = with_rejects(batch, name, "_file")
-    cols = [f.name for f in SCHEMAS[name].fields]
-    kept = apply_defaults(conform(flagged.filter(F.col("_reject").isNull()), name), name, loaded_at)
-    flagged.filter(F.col("_reject").isNotNull()).select(
-        "_file", F.col("_reject").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
+    batch = with_rejects(raw, name, "_file", "_broken")
+    batch = batch.withColumn("_reject", F.when(F.col("_broken"), "file is not JSON").otherwise(F.col("_reject"))).checkpoint()
+    kept = apply_defaults(batch.filter(F.col("_reject").isNull()).select(*SCHEMAS[name].names), name, loaded_at)
+    batch.filter(F.col("_reject").isNotNull()).select(
+        "_file", F.col("_reject").alias("reason"), F.to_json(F.struct(*SCHEMAS[name].names)).alias("row")
     ).write.mode("append").parquet(f"{target}/_quarantine_json_{name}")
     storage.append(kept, target, name, PARTITION_BY.get(name))
-    # The one-row report is taken before the ledger grows, since the ledger decides what counts as new.
-    report = flagged.agg(
-        F.count_distinct("_file").alias("files_read"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("_reject").isNotNull(), 1)).alias("rows_rejected"),
+    files = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("rows"), F.count("_reject").alias("rejected")).checkpoint()
+    report = files.agg(
+        F.count(F.lit(1)).alias("files_read"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("rows_rejected"),
     ).withColumn("rows_appended", F.col("rows_read") - F.col("rows_rejected"))
-    report = spark.createDataFrame(report.collect(), report.schema)
-    batch.select("_file").distinct().withColumn("loaded_at", F.lit(loaded_at)).write.mode("append").parquet(ledger_path)
+    files.select("_file").withColumn("loaded_at", F.lit(loaded_at)).write.mode("append").parquet(ledger_path)
     return report
 
 

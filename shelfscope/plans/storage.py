@@ -14,11 +14,13 @@ file system.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
 
@@ -62,13 +64,14 @@ def _entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith("."))
 
 
-def _entry_text(spark: SparkSession, folder: str, name: str) -> str:
+def _entry_lines(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """What a pointer entry says: the version, and its schema as JSON (older entries lack it)."""
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, f"{folder}/{name}")
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        return [line for line in (reader.readLine(), reader.readLine()) if line is not None]
     finally:
         stream.close()
 
@@ -76,14 +79,14 @@ def _entry_text(spark: SparkSession, folder: str, name: str) -> str:
 def versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """The versions of a table that were ever made current, oldest first."""
     folder = f"{root}/{name}/{POINTER}"
-    return [_entry_text(spark, folder, entry) for entry in _entries(spark, folder)]
+    return [_entry_lines(spark, folder, entry)[0] for entry in _entries(spark, folder)]
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """The folder of the table's current version, or None when the table does not exist."""
     folder = f"{root}/{name}/{POINTER}"
     entries = _entries(spark, folder)
-    return f"{root}/{name}/{_entry_text(spark, folder, entries[-1])}" if entries else None
+    return f"{root}/{name}/{_entry_lines(spark, folder, entries[-1])[0]}" if entries else None
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -91,10 +94,14 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = current_path(spark, root, name)
-    if path is None:
+    """The current version of a table, in the schema it was written with (so an empty one can be read too)."""
+    folder = f"{root}/{name}/{POINTER}"
+    entries = _entries(spark, folder)
+    if not entries:
         raise FileNotFoundError(f"no table {name} under {root}")
-    return spark.read.parquet(path)
+    version, *schema = _entry_lines(spark, folder, entries[-1])
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema[0]))) if schema else spark.read
+    return reader.parquet(f"{root}/{name}/{version}")
 
 
 def append(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
@@ -142,5 +149,7 @@ def publish(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
-    _new_entry(spark, f"{root}/{name}/{POINTER}", version)
-    return spark.read.parquet(path)
+    own = [f for f in df.schema.fields if f.name not in parts]
+    schema = StructType([*own, *[df.schema[p] for p in parts]])
+    _new_entry(spark, f"{root}/{name}/{POINTER}", f"{version}\n{schema.json()}")
+    return spark.read.schema(schema).parquet(path)

@@ -155,7 +155,12 @@ def test_sequence_within_groups_splits_a_hot_group(spark):
     rows = [("hot", i, f"s{i % 3}") for i in range(300)] + [(f"g{i % 7}", i, f"s{i % 2}") for i in range(50)]
     df = spark.createDataFrame(rows, "grp string, ts int, store string")
     got = sequence_within_groups(df, "grp", [F.col("ts")], ["store"], partitions=6)
-    assert got.filter(F.col("grp") == "hot").select(F.spark_partition_id()).distinct().count() >= 1
+    # Adaptive execution would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert got.filter(F.col("grp") == "hot").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
     w = Window.partitionBy("grp").orderBy("ts")
     want = df.withColumns({"_seq": F.row_number().over(w), "_prev_store": F.lag("store").over(w)})
     assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count()
@@ -206,3 +211,22 @@ def test_ingest_json_appends_each_file_once(spark, scratch):
     third = jobs.ingest_json(spark, feed, "sales_transactions", target, loaded).collect()[0]
     assert (third.files_read, third.rows_appended) == (1, 1)
     assert sorted(r.transaction_id for r in table().collect()) == ["T1", "T2", "T5"]
+
+
+def test_json_numbers_stay_exact(spark, scratch):
+    # Made-up amounts, quoted and not, a cut-off file and an empty array.
+    amounts = ['0.10', '"0.10"', "99999999.99", '"99999999.99"', "1234567.89", "7"]
+    rows = ",\n".join(
+        f'{{"transaction_id": "T{i}", "sale_timestamp": "2026-06-29T10:00:00Z", "sale_date": "2026-06-29", "store_id": "S",'
+        f' "product_id": "P", "sku": "000001", "quantity": "{i}", "unit_price": {a},\n "total_amount": {a}, "more": [1]}}'
+        for i, a in enumerate(amounts)
+    )
+    os.makedirs(f"{scratch}/feed")
+    for name, text in {"a": f"\n [{rows}]", "b": '[{"transaction_id": "T', "c": "[]"}.items():
+        with open(f"{scratch}/feed/{name}.json", "w") as f:
+            f.write(text)
+    found = jobs.ingest_json(spark, f"{scratch}/feed", "sales_transactions", f"{scratch}/out", dt.datetime(2026, 6, 30)).first()
+    assert (found.files_read, found.rows_read, found.rows_rejected, found.rows_appended) == (2, 7, 1, 6)
+    table = storage.read_table(spark, f"{scratch}/out", "sales_transactions").orderBy("quantity").collect()
+    assert [str(r.total_amount) for r in table] == ["0.10", "0.10", "99999999.99", "99999999.99", "1234567.89", "7.00"]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/_quarantine_json_sales_transactions").collect()] == ["file is not JSON"]

@@ -53,7 +53,7 @@ def test_sizing_conf_scales_partitions_with_input():
     ten_tb = sizing_conf(10 << 40)
     assert ten_tb["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
     assert ten_tb["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == ten_tb["spark.sql.shuffle.partitions"]
-    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
 
 
 @pytest.mark.parametrize("name", ["inventory_status", "inventory_alerts", "alert_counters", "replenishment_plan"])
