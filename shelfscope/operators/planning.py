@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,3 +162,29 @@ def retention_cohorts(t: Tables) -> DataFrame:
         "cohort_month", "months_since", size.alias("cohort_size"), active.alias("active_customers"),
         pct(active, size).alias("retention_pct"), money(F.coalesce(here["revenue"], F.lit(0))).alias("revenue"),
     )
+
+
+def product_bundles(t: Tables, days: int = 90, min_count: int = 10, min_share: float = 0.001) -> DataFrame:
+    """Sets of products bought together more often than chance would have it: candidates for bundles.
+
+    A basket is the set of products of one transaction. Reported are sets of
+    two or more, of any size, that at least ``min_count`` baskets and a share
+    of ``min_share`` of all baskets contain in full, if their ``lift`` is above 1:
+    their share divided by the product of each product's own share. Frequent
+    sets are mined with parallel FP-growth, which never lists the sets of a basket.
+    """
+    lines = t.sales_last(days).select("transaction_id", "product_id").distinct()
+    baskets = lines.groupBy("transaction_id").agg(F.collect_set("product_id").alias("items")).select("items")
+    n = lines.select("transaction_id").distinct().count()
+    least = max(min_count, math.ceil(round(n * min_share, 6)))
+    # The miner rounds share times baskets up; half a basket less makes that exact.
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(n, 1))).fit(baskets).freqItemsets
+    single = found.filter("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("own"))
+    sets = found.filter("size(items) > 1").select(F.array_sort("items").alias("items"), "freq")
+    chance = sets.select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+    out = chance.groupBy("items", "freq").agg(F.product("own").alias("chance"))
+    share = F.col("freq") / F.lit(n)
+    return out.select(
+        F.array_join("items", "+").alias("products"), F.size("items").alias("product_count"), F.col("freq").alias("baskets"),
+        share.alias("share"), (share / F.col("chance")).alias("lift"),
+    ).filter("lift > 1")

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.exprs import utc_date
 from shelfscope.operators import views
 from shelfscope.sources.schemas import BASE_TABLES, KEYS
 from shelfscope.sources.tables import Tables
@@ -56,6 +57,65 @@ def key_checks(t: Tables) -> DataFrame:
     return out.withColumn("result", F.when(ok, "PASS").otherwise("FAIL"))
 
 
+#: Columns that name a row of another table, by table: column and the table it refers to.
+REFERENCES = {
+    "sales_transactions": {
+        "store_id": "stores", "product_id": "products", "customer_id": "customers", "promotion_id": "promotions",
+    },
+    "inventory_snapshots": {"store_id": "stores", "product_id": "products"},
+    "products": {"category_id": "categories", "supplier_id": "suppliers"},
+    "categories": {"parent_category_id": "categories"},
+    "customers": {"preferred_store_id": "stores"},
+}
+
+
+def consistency_checks(t: Tables) -> DataFrame:
+    """Do the base tables agree with each other, and do their amounts add up? One row per check.
+
+    ``REFERENCE`` checks count rows that name an unknown store, product and so
+    on; ``VALUE`` checks count rows that break a rule of calculation. Tables
+    are taken as given, repeats counted. A column is reduced to its values
+    before it meets the other table, so the join never sees single rows.
+    """
+    results = []
+    for name, columns in REFERENCES.items():
+        for c, other in columns.items():
+            values = t.table(name).filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            known = t.table(other).select(F.col(KEYS[other][0]).alias("value"))
+            errors = values.join(known, "value", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("error_count"))
+            results.append(errors.select(F.lit(f"{name}.{c}").alias("check_id"), F.lit("REFERENCE").alias("check_type"), "error_count"))
+
+    def amount(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    total = amount("unit_price") * amount("quantity") - amount("discount_amount") + amount("tax_amount")
+    stock = amount("beginning_inventory") + amount("received_quantity") - amount("sold_quantity")
+    stock = stock - amount("transferred_out") + amount("transferred_in") - amount("shrinkage")
+    rules = {
+        "sales_transactions": {
+            "total_amount": F.abs(amount("total_amount") - total) <= F.lit("0.01").cast("decimal(3,2)"),
+            "sale_date": F.col("sale_date") == utc_date("sale_timestamp"),
+        },
+        "inventory_snapshots": {"ending_inventory": F.col("ending_inventory") == F.greatest(F.lit(0), stock)},
+    }
+    for name, checks in rules.items():
+        broken = [
+            F.struct(
+                F.lit(f"{name}.{c}").alias("check_id"), F.lit("VALUE").alias("check_type"),
+                F.count_if(~F.coalesce(holds, F.lit(False))).alias("error_count"),
+            )
+            for c, holds in checks.items()
+        ]
+        results.append(t.table(name).agg(F.array(*broken).alias("checks")).select(F.inline("checks")))
+    out = results[0]
+    for one in results[1:]:
+        out = out.unionByName(one)
+    return out.select(
+        "check_id", F.substring_index("check_id", ".", 1).alias("table_name"), "check_type", "error_count",
+        (F.col("error_count") == 0).alias("check_result"),
+    )
+
+
 def sales_profile(t: Tables) -> DataFrame:
     """One profile row of the loaded sales table, every row counted."""
     return t.sales_raw.agg(
@@ -71,44 +131,43 @@ def sales_profile(t: Tables) -> DataFrame:
     )
 
 
+def mart_measures(name: str) -> dict[str, F.Column]:
+    """The quality checks of one nightly mart as aggregates over its rows, all in one pass."""
+    rows, count_if = F.count(F.lit(1)), F.count_if
+    return {
+        "daily_sales_agg": {
+            "daily_sales_rows": rows, "latest_sale_date": F.max("sale_date"),
+            "null_total_sales": count_if(F.col("total_sales").isNull()),
+        },
+        "store_performance": {"store_performance_rows": rows},
+        "inventory_alerts": {"inventory_alert_rows": rows, "critical_alerts": count_if(F.col("priority") == "CRITICAL")},
+        "customer_segments": {"customer_segment_rows": rows}
+        | {f"segment:{label}": count_if(F.col("customer_segment") == label) for label in views.CUSTOMER_SEGMENTS},
+        "product_performance": {"top_performers": count_if(F.col("performance_category") == "TOP_PERFORMER")},
+    }[name]
+
+
 def mart_quality_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Nine measures over freshly built marts, one row per check; checks of marts that aren't given are left out.
 
     ``marts`` maps the mart names ``daily_sales_agg``, ``store_performance``,
     ``inventory_alerts``, ``customer_segments`` and ``product_performance``
-    to their frames (views or materialized tables alike).
+    to their frames (views or materialized tables alike). Each is read once. A
+    segment without customers gives no row.
     """
-    daily, stores = marts.get("daily_sales_agg"), marts.get("store_performance")
-    alerts, segs, prods = marts.get("inventory_alerts"), marts.get("customer_segments"), marts.get("product_performance")
-
-    def one(name: str, df: DataFrame | None, value: F.Column, value_date: F.Column | None = None) -> DataFrame | None:
-        return None if df is None else df.agg(
-            F.lit(name).alias("check_name"),
-            value.cast("bigint").alias("value"),
-            (value_date if value_date is not None else F.lit(None)).cast("date").alias("value_date"),
-        )
-
-    parts = [
-        one("daily_sales_rows", daily, F.count(F.lit(1))),
-        one("store_performance_rows", stores, F.count(F.lit(1))),
-        one("inventory_alert_rows", alerts, F.count(F.lit(1))),
-        one("customer_segment_rows", segs, F.count(F.lit(1))),
-        one("latest_sale_date", daily, F.lit(None), F.max("sale_date")),
-        one("null_total_sales", daily, F.count(F.when(F.col("total_sales").isNull(), 1))),
-        one("critical_alerts", alerts, F.count(F.when(F.col("priority") == "CRITICAL", 1))),
-        None if segs is None else segs.groupBy("customer_segment").agg(
-            F.count(F.lit(1)).alias("value")
-        ).select(
-            F.concat(F.lit("segment:"), F.col("customer_segment")).alias("check_name"),
-            F.col("value").cast("bigint").alias("value"),
-            F.lit(None).cast("date").alias("value_date"),
-        ),
-        one("top_performers", prods, F.count(F.when(F.col("performance_category") == "TOP_PERFORMER", 1))),
-    ]
-    out, *others = [p for p in parts if p is not None]
-    for p in others:
-        out = out.unionByName(p)
-    return out
+    out = None
+    for name, mart in marts.items():
+        checks = [
+            F.struct(
+                F.lit(check).alias("check_name"),
+                F.lit(None).cast("bigint").alias("value") if check == "latest_sale_date" else value.cast("bigint").alias("value"),
+                (value if check == "latest_sale_date" else F.lit(None)).cast("date").alias("value_date"),
+            )
+            for check, value in mart_measures(name).items()
+        ]
+        one = mart.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+        out = one if out is None else out.unionByName(one)
+    return out.filter("not (check_name like 'segment:%' and value = 0)")
 
 
 def core_marts(t: Tables) -> dict[str, DataFrame]:

@@ -316,6 +316,9 @@ def inventory_alerts(t: Tables) -> DataFrame:
 
 
 # ------------------------------------------------------------- customer views
+CUSTOMER_SEGMENTS = ("VIP_ACTIVE", "HIGH_VALUE", "FREQUENT_BUYER", "AT_RISK", "DORMANT", "NEW_CUSTOMER", "REGULAR")
+
+
 def customer_segments(t: Tables, days: int = 365) -> DataFrame:
     """Per customer who bought in the window: spend, frequency, recency, breadth, segment, churn risk.
 

@@ -14,10 +14,11 @@ import datetime as dt
 import json
 import logging
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.exprs import utc_date
@@ -186,6 +187,31 @@ def ingest_pos_feed(events: DataFrame, target: str, sales_name: str = "sales_tra
     return pos_feed.to_sales_lines(parsed)
 
 
+def quarantined_events(spark: SparkSession, target: str) -> DataFrame:
+    """The feed events in quarantine: bad ones that weren't recovered since."""
+    bad = spark.read.parquet(f"{target}/_pos_quarantine")
+    return bad.join(spark.read.parquet(f"{target}/_pos_ingested").select("event_id"), "event_id", "left_anti")
+
+
+def reprocess_quarantine(
+    spark: SparkSession, products: DataFrame, target: str, sales_name: str = "sales_transactions"
+) -> DataFrame:
+    """Recover quarantined events that lack only their product, where the SKU names exactly one.
+
+    Their lines are appended to the sales table under ``target``, and their ids
+    to the list of ingested events, which takes them out of quarantine; so a
+    rerun finds nothing new. Returns the recovered events as sales lines.
+    """
+    one_each = products.groupBy("sku").agg(F.min("product_id").alias("_found"), F.count(F.lit(1)).alias("_n")).filter("_n = 1")
+    lacking = pos_feed.parse_events(quarantined_events(spark, target)).filter("product_id is null")
+    filled = lacking.join(one_each, "sku").withColumn("product_id", F.col("_found")).drop("_found", "_n")
+    required_checkpoint_root(spark)
+    found = pos_feed.to_sales_lines(filled.withColumn("_bad_reason", pos_feed.bad_reason())).checkpoint()
+    storage.append(found.select(*pos_feed.SALES_COLUMNS), target, sales_name, PARTITION_BY["sales_transactions"])
+    found.select("event_id", "received_at").write.mode("append").parquet(f"{target}/_pos_ingested")
+    return found
+
+
 def json_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The objects of multi-line JSON files: the columns of table ``name`` as text, ``_file`` and ``_broken``.
 
@@ -238,6 +264,14 @@ def ingest_json(spark: SparkSession, path: str, name: str, target: str, loaded_a
     return report
 
 
+def log_checks(checks: DataFrame, target: str, at: dt.datetime) -> DataFrame:
+    """Append check results with their time to the audit table ``data_quality_checks``; return this run's."""
+    required_checkpoint_root(checks.sparkSession)
+    checks = checks.checkpoint()
+    checks.withColumn("checked_at", F.lit(at).cast("timestamp")).write.mode("append").parquet(f"{target}/data_quality_checks")
+    return checks
+
+
 # --------------------------------------------------------------- erasure
 def erase_customers(customers: DataFrame, sales: DataFrame, requests: DataFrame, salt: str, target: str) -> DataFrame:
     """Write customers and sales without the personal data of those who asked for erasure.
@@ -291,76 +325,110 @@ MART_NAMES = {
 }
 
 
-def append_run_log(spark: SparkSession, target: str, run: Mapping[str, object]) -> None:
-    """Append one row to the run log: date, pipeline, status, tables, minutes, summary JSON, time."""
-    row = spark.createDataFrame(
-        [
-            (
-                run["execution_date"], run["pipeline_name"], run["status"], ",".join(run["tables_refreshed"]),
-                float(run["execution_time_minutes"]), json.dumps(run["summary"], default=str), run["created_at"],
-            )
-        ],
-        "execution_date date, pipeline_name string, status string, tables_refreshed string, "
-        "execution_time_minutes double, summary_json string, created_at timestamp",
-    )
+#: The longest look-back of a mart, in days.
+MART_DAYS = 365
+#: The base tables that the marts need.
+MART_SOURCES = {
+    "sales_raw": "sales_transactions", "inventory_raw": "inventory_snapshots",
+    **{n: n for n in ("stores", "categories", "products", "customers")},
+}
+RUN_LOG_SCHEMA = (
+    "execution_id string, execution_date date, pipeline_name string, start_time timestamp, end_time timestamp, "
+    "status string, records_processed bigint, error_message string, tables_refreshed string, summary_json string"
+)
+
+
+def append_run_log(spark: SparkSession, target: str, **run: object) -> None:
+    """Append one row to the run log; its columns are those of ``RUN_LOG_SCHEMA``, null where not given."""
+    names = [part.split()[0] for part in RUN_LOG_SCHEMA.split(", ")]
+    row = spark.createDataFrame([tuple(run.get(n) for n in names)], RUN_LOG_SCHEMA)
     row.write.mode("append").parquet(f"{target}/pipeline_run_log")
 
 
+def run_log(spark: SparkSession, target: str) -> DataFrame:
+    """Every run of the nightly refresh under ``target``, failed ones included."""
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{target}/pipeline_run_log")
+
+
 def refresh_marts(
-    t: Tables, target: str, run_time: dt.datetime, only: list[str] | None = None, log_run: bool = True
+    t: Tables, target: str, run_time: dt.datetime, only: list[str] | None = None, log_run: bool = True,
+    execution_id: str | None = None,
 ) -> DataFrame:
     """Nightly refresh: rebuild the five marts for ``as_of``, check them, log the run, raise alerts.
 
     Each mart is published as a new version (daily mart partitioned by
-    ``sale_date``), so readers switch atomically. Returns one row per
-    rebuilt mart with its written row count.
+    ``sale_date``), so readers switch atomically. Rows and quality measures are
+    counted while the marts are written. A run that fails is logged with its
+    error, which is then raised; marts that it did not reach stay as they were.
+    Returns one row per rebuilt mart with its written row count.
     """
-    with shared_views(t, ("inventory_status", "store_performance")):
-        return _refresh_marts(t, target, run_time, only, log_run)
+    spark, started = t.spark, dt.datetime.now(dt.timezone.utc)
+    log_row = {
+        "execution_id": execution_id or uuid.uuid4().hex, "execution_date": t.as_of,
+        "pipeline_name": "daily_aggregations", "start_time": started,
+    }
+    names = [n for n in MART_NAMES if only is None or n in only or MART_NAMES[n] in only]
+    try:
+        missing = [source for field, source in MART_SOURCES.items() if getattr(t, field) is None]
+        if missing:
+            raise FileNotFoundError(f"no source for tables: {', '.join(missing)}")
+        rows, checks = _write_marts(t, target, run_time, names)
+    except Exception as error:
+        if log_run:
+            end = dt.datetime.now(dt.timezone.utc)
+            append_run_log(spark, target, **log_row, end_time=end, status="FAILED", records_processed=0, error_message=str(error))
+        raise
+    if log_run:
+        others = {n: storage.read_table(spark, target, MART_NAMES[n])
+                  for n in MART_NAMES if n not in names and storage.table_exists(spark, target, MART_NAMES[n])}
+        if others:
+            found = quality.mart_quality_checks(others).collect()
+            checks |= {r["check_name"]: r["value"] if r["value_date"] is None else r["value_date"] for r in found}
+        append_run_log(
+            spark, target, **log_row, end_time=dt.datetime.now(dt.timezone.utc), status="SUCCESS",
+            records_processed=sum(rows.values()), tables_refreshed=",".join(MART_NAMES[n] for n in names),
+            summary_json=json.dumps(checks, default=str),
+        )
+    return spark.createDataFrame(
+        [(MART_NAMES[n], rows[n], run_time) for n in names], "mart_name string, row_count bigint, last_updated timestamp"
+    )
 
 
-def _refresh_marts(
-    t: Tables, target: str, run_time: dt.datetime, only: list[str] | None, log_run: bool
-) -> DataFrame:
+def _write_marts(
+    t: Tables, target: str, run_time: dt.datetime, names: list[str]
+) -> tuple[dict[str, int], dict[str, object]]:
+    """Publish the named marts; return their row counts and their quality measures, and raise alerts."""
     spark = t.spark
-    started = dt.datetime.now(dt.timezone.utc)
-    marts = quality.core_marts(t)
-    names = [n for n in MART_NAMES if only is None or n in only or MART_NAMES[n] in only]
+    staged = None
+    if not t.deduplicated:
+        # Repeated sales lines are removed once here, not by each mart for itself.
+        staged = f"v={uuid.uuid4().hex}"
+        lines = t.sales_last(MART_DAYS).sortWithinPartitions("sale_date")
+        t = t.replace(sales_raw=storage.publish(lines, target, "_mart_sales", version=staged), deduplicated=True)
     stamp = F.lit(run_time).cast("timestamp")
-    tasks = [
-        (
-            lambda n=n: storage.publish(
-                marts[n].withColumn("last_updated", stamp), target, MART_NAMES[n],
-                partition_by="sale_date" if n == "daily_sales_agg" else None,
-            )
-        )
-        for n in names
-    ]
-    written: dict[str, DataFrame] = dict(zip(names, run_concurrently(tasks)))
-    parts = [
-        w.agg(F.lit(MART_NAMES[n]).alias("mart_name"), F.count(F.lit(1)).alias("row_count"), F.max("last_updated").alias("last_updated"))
-        .withColumn("last_updated", F.coalesce("last_updated", stamp))
-        for n, w in written.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if log_run:
-        current = {n: (written[n] if n in written else storage.read_table(spark, target, MART_NAMES[n]))
-                   for n in MART_NAMES if n in written or storage.table_exists(spark, target, MART_NAMES[n])}
-        found = quality.mart_quality_checks(current).collect()
-        checks = {r["check_name"]: r["value"] if r["value_date"] is None else r["value_date"] for r in found}
-        quality.operational_alerts(t, emit_log=True)
-        minutes = (dt.datetime.now(dt.timezone.utc) - started).total_seconds() / 60.0
-        append_run_log(
-            spark, target,
-            {
-                "execution_date": t.as_of, "pipeline_name": "daily_refresh", "status": "SUCCESS",
-                "tables_refreshed": [MART_NAMES[n] for n in names], "execution_time_minutes": minutes,
-                "summary": checks, "created_at": run_time,
-            },
+    rows: dict[str, int] = {}
+    checks: dict[str, object] = {}
+
+    def write(name: str, mart: DataFrame) -> None:
+        counted = Observation()
+        measures = {"rows": F.count(F.lit(1))} | quality.mart_measures(name)
+        storage.publish(
+            mart.withColumn("last_updated", stamp), target, MART_NAMES[name], since=run_time, counts=(counted, measures),
+            partition_by="sale_date" if name == "daily_sales_agg" else None,
         )
-    return out
+        found = counted.get
+        rows[name] = found.pop("rows", 0)
+        checks.update({k: v for k, v in found.items() if v or not k.startswith("segment:")})
+
+    try:
+        with shared_views(t, ("inventory_status", "store_performance")):
+            marts = quality.core_marts(t)
+            run_concurrently([(lambda n=n: write(n, marts[n])) for n in names])
+            quality.operational_alerts(t, emit_log=True)
+    finally:
+        if staged:
+            storage.remove_version(spark, target, "_mart_sales", staged)
+    return rows, checks
 
 
 def publish_marts(t: Tables, target: str, run_time: dt.datetime, database: str = "retail_marts") -> DataFrame:
@@ -389,6 +457,8 @@ def publish_marts(t: Tables, target: str, run_time: dt.datetime, database: str =
             spark.catalog.refreshTable(table)
         else:
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        # With row counts and column statistics Spark can order joins with the marts and pick their kind.
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
         one = spark.table(table).agg(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count"))
         out = one if out is None else out.unionByName(one)
     return out
@@ -468,29 +538,48 @@ def compact_table(
     about ``target_file_bytes`` of the source's files, so each writes one
     contiguous slice of a day into one file, sorted by the cluster keys; then
     readers are repointed. There are at least as many tasks as cores, which
-    adds at most one file for each. The source is only read.
+    adds at most one file for each. The source is only read. The new files are
+    compared with the rows that went into them before anyone gets to use the result.
     """
     spark = df.sparkSession
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     n = max(spark.sparkContext.defaultParallelism, math.ceil(size / target_file_bytes))
     keys = [partition_by, *cluster_by]
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    return storage.publish(laid_out, target, name, partition_by=partition_by, arrange=False).select(*df.columns)
+    written = Observation()
+    counts = (written, storage.fingerprint(df))
+    copy = storage.publish(laid_out, target, name, partition_by=partition_by, arrange=False, counts=counts).select(*df.columns)
+    storage.check_copy(written, copy, f"compacting {name}")
+    return copy
 
 
 def backup_table(df: DataFrame, location: str) -> DataFrame:
-    """Copy a table in full to ``location``; fail if anything exists there; verify the row count."""
+    """Copy a table in full to ``location``; fail if anything exists there or if the copy differs in any value.
+
+    Both sides are compared by an order-free fingerprint of all rows, that of the source taken during the copy.
+    """
     spark = df.sparkSession
     if storage.exists(spark, location):
         raise FileExistsError(f"backup location already exists: {location}")
-    df.write.mode("errorifexists").parquet(location)
-    copy = spark.read.parquet(location).select(*df.columns)
-    src_rows, copy_rows = df.count(), copy.count()
-    if src_rows != copy_rows:
-        raise RuntimeError(f"backup row count {copy_rows} differs from source {src_rows}")
+    written = Observation()
+    df.observe(written, *[v.alias(n) for n, v in storage.fingerprint(df).items()]).write.mode("errorifexists").parquet(location)
+    copy = spark.read.schema(df.schema).parquet(location).select(*df.columns)
+    storage.check_copy(written, copy, f"backup to {location}")
     return copy
 
 
+def restore_table(backup: DataFrame, target: str, name: str, backup_time: dt.datetime) -> DataFrame:
+    """Restore table ``name`` under ``target``: older lines from the backup, later ones from the damaged table.
+
+    Lines with ``created_at`` at or after ``backup_time`` are kept as they are.
+    The restored rows become a new version in one step, so readers never see
+    half of them; the backup is only read.
+    """
+    live = storage.read_table(backup.sparkSession, target, name)
+    since = live.filter(F.col("created_at") >= F.lit(backup_time).cast("timestamp")).select(*backup.columns)
+    return storage.publish(backup.unionByName(since), target, name, partition_by=PARTITION_BY.get(name)).select(*backup.columns)
+
+
 # ------------------------------------------------------------------ views
 VIEW_FUNCTIONS = {
     "daily_sales_agg": views.daily_sales_agg,

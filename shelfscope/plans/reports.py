@@ -26,7 +26,7 @@ from shelfscope.operators import merchandising as M
 from shelfscope.operators import store as S
 from shelfscope.operators import supply as C
 from shelfscope.operators import planning as P
-from shelfscope.plans import jobs, retention
+from shelfscope.plans import access, jobs, retention
 from shelfscope.sources import pos_feed
 from shelfscope.session import checkpoint_root
 from shelfscope.streaming import pos_stream
@@ -386,6 +386,29 @@ def mask_pii(spark, path):
     return policies.mask_pii(tables(spark, path).customers, ["analysts"])
 
 
+GUARDED_REVENUE = """
+    SELECT s.store_id, c.email, count(*) AS lines, CAST(sum(s.total_amount) AS DECIMAL(20,2)) AS revenue
+    FROM sales s LEFT JOIN customers c ON s.customer_id = c.customer_id
+    GROUP BY s.store_id, c.email
+"""
+
+
+def guarded_tables(spark, path):
+    """What one and the same SQL shows to a store manager, an executive and a guest, each in their own session."""
+    manager = tables(spark, path).store_access.agg(F.min("user_name")).first()[0] or ""
+    readers = {
+        "manager": (manager, ["store_managers", "analysts"]),
+        "executive": ("executive", ["executives", "customer_service"]),
+        "guest": ("guest", []),
+    }
+    out = None
+    for reader, (user, groups) in readers.items():
+        session = access.guard_session(tables(spark.newSession(), path), user, groups)
+        seen = session.sql(GUARDED_REVENUE).select(F.lit(reader).alias("reader"), "*")
+        out = seen if out is None else out.unionByName(seen)
+    return out
+
+
 # ------------------------------------------------------------- derivations
 def price_sale_lines(spark, path):
     t = tables(spark, path)
@@ -412,6 +435,18 @@ def ingest_pos_feed(spark, path):
     return jobs.ingest_pos_feed(t.pos_events, scratch_location(spark, "pos"))
 
 
+def reprocess_quarantine(spark, path):
+    """Events of the point-of-sale feed that lack their product, recovered by SKU after the feed was ingested."""
+    t, target = tables(spark, path), scratch_location(spark, "pos")
+    jobs.ingest_pos_feed(t.pos_events, target)
+    return jobs.reprocess_quarantine(spark, t.products, target)
+
+
+def consistency_checks(spark, path):
+    """Whether the base tables agree with each other; the results are also logged for audit."""
+    return jobs.log_checks(quality.consistency_checks(tables(spark, path)), scratch_location(spark, "checks"), RUN_TIME)
+
+
 def customer_erasure(spark, path):
     """Customers with their sales lines after the ``erasure_requests`` were carried out; both tables are written anew.
 
@@ -481,6 +516,10 @@ def pos_lines(spark, path) -> DataFrame:
 
 
 # ---------------------------------------------------------------- planning
+def product_bundles(spark, path):
+    return P.product_bundles(tables(spark, path))
+
+
 def price_elasticity(spark, path):
     return P.price_elasticity(tables(spark, path))
 

@@ -112,7 +112,7 @@ class Tables:
 
     @property
     def spark(self) -> SparkSession:
-        return self.sales_raw.sparkSession
+        return next(df for df in map(self.__getattr__, self.NAMES) if df is not None).sparkSession
 
     def at(self, as_of: dt.date) -> Tables:
         """The same tables for another reporting date."""
