@@ -264,9 +264,9 @@ def sales_anomalies(t: Tables, lookback_days: int = 28, min_days: int = 14, z_cu
     """Flag store-days whose revenue departs sharply from that store's recent normal.
 
     The baseline for each store-day is the mean and standard deviation of
-    that store's daily revenue over the previous ``lookback_days`` days
-    (a range window on the day number, so missing days do not stretch
-    it). A day is flagged when its z-score passes ``z_cut`` in either
+    that store's daily revenue over the previous ``lookback_days`` days. A day
+    without sales counts as one with no revenue, from the store's first sale
+    on, so a store that suddenly stands still is noticed. A day is flagged when its z-score passes ``z_cut`` in either
     direction and the baseline holds at least ``min_days`` days. Works on
     store-day totals, one row per store and day.
     """
@@ -274,8 +274,11 @@ def sales_anomalies(t: Tables, lookback_days: int = 28, min_days: int = 14, z_cu
         t.sales_between()
         .groupBy("store_id", "sale_date")
         .agg(F.sum("total_amount").cast("double").alias("revenue"))
-        .withColumn("_day", F.unix_date("sale_date"))
     )
+    since = daily.groupBy("store_id").agg(F.min("sale_date").alias("_first"))
+    every_day = since.select("store_id", F.explode(F.sequence("_first", F.lit(t.as_of))).alias("sale_date"))
+    daily = every_day.join(daily, ["store_id", "sale_date"], "left").fillna(0.0, ["revenue"])
+    daily = daily.withColumn("_day", F.unix_date("sale_date"))
     w = Window.partitionBy("store_id").orderBy("_day").rangeBetween(-lookback_days, -1)
     out = daily.withColumns(
         {

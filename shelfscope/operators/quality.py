@@ -117,17 +117,23 @@ def consistency_checks(t: Tables) -> DataFrame:
 
 
 def sales_profile(t: Tables) -> DataFrame:
-    """One profile row of the loaded sales table, every row counted."""
+    """One profile row of the loaded sales table, every row counted.
+
+    Each distinct count is a subquery of its own that reads a single column.
+    """
+
+    def distinct(c: str) -> F.Column:
+        return t.sales_raw.select(c).distinct().agg(F.count(c)).scalar()
+
     return t.sales_raw.agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
         F.try_divide(F.sum("total_amount").cast("double"), F.count(F.lit(1))).alias("avg_line_amount"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("store_id").alias("stores"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("transaction_id").alias("transactions"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
+    ).select(
+        "lines", "revenue", "avg_line_amount", distinct("customer_id").alias("customers"), distinct("store_id").alias("stores"),
+        distinct("product_id").alias("products"), distinct("transaction_id").alias("transactions"), "first_date", "last_date",
     )
 
 

@@ -1,6 +1,6 @@
 -- Per store over eight weeks: weekly receipts and deliveries, lead time, on-time rate and transfers.
 WITH inv AS (SELECT DISTINCT * FROM inventory_snapshots WHERE inventory_date BETWEEN DATE '2026-06-30' - INTERVAL 56 DAY AND DATE '2026-06-30'),
-x AS (SELECT i.*, su.lead_time_days FROM inv i LEFT JOIN products p USING (product_id) LEFT JOIN suppliers su ON su.supplier_id = p.supplier_id),
+x AS (SELECT i.*, su.lead_time_days FROM inv i JOIN products p USING (product_id) LEFT JOIN suppliers su ON su.supplier_id = p.supplier_id),
 g AS (SELECT store_id, CAST(date_trunc('week', inventory_date) AS DATE) AS wk, lead_time_days,
              SUM(COALESCE(received_quantity, 0)) AS received, COUNT(*) FILTER (WHERE COALESCE(received_quantity, 0) > 0) AS deliveries,
              COUNT(*) FILTER (WHERE COALESCE(received_quantity, 0) > 0 AND COALESCE(inventory_date - ordered_date <= lead_time_days, false)) AS on_time,

@@ -336,7 +336,7 @@ def logistics_metrics(t: Tables, weeks: int = 8) -> DataFrame:
 
     Weekly means are taken over store x week x lead-time groups, so a week
     with receipts from suppliers of different lead times counts once per
-    lead time, as the chain defines it.
+    lead time, as the chain defines it. Stock of products that the chain doesn't list is left out.
     """
     inv = t.inventory_between(t.as_of - dt.timedelta(days=7 * weeks))
     lead = (
@@ -344,7 +344,7 @@ def logistics_metrics(t: Tables, weeks: int = 8) -> DataFrame:
         .join(t.suppliers.select("supplier_id", "lead_time_days"), "supplier_id", "left")
         .select("product_id", "lead_time_days")
     )
-    rows = inv.join(lead, "product_id", "left")
+    rows = inv.join(lead, "product_id")
     recv = F.coalesce(F.col("received_quantity"), F.lit(0))
     delivered = recv > 0
     rows = rows.withColumns(

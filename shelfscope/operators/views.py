@@ -14,6 +14,7 @@ mean amount per *line*.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.exprs import (
     daily_sales_target,
     daily_transaction_target,
+    days_before,
     ladder,
     money,
     ratio,
@@ -61,6 +63,37 @@ def distinct_counts(lines: DataFrame, keys: list[str], measures: dict[str, F.Col
     return tx.join(cust, keys)
 
 
+def value_counts(lines: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Per ``key`` the exact number of different values of some columns, given as ``{result: column}``.
+
+    Each column takes two plain aggregates, which combine before their
+    shuffles: one row per key and value, then one per key. So no line is copied
+    for each count, and a key with a third of all lines is spread by its values.
+    """
+    out = None
+    for name, c in columns.items():
+        pairs = lines.groupBy(key, c).agg(F.count(F.lit(1)).alias("_n"))
+        one = pairs.groupBy(key).agg(F.count(c).alias(name))
+        out = one if out is None else out.join(one, key)
+    return out
+
+
+def few(c: str) -> F.Column:
+    """The exact number of different values of a column that has few of them, such as stores: the set is held whole."""
+    return F.size(F.collect_set(c)).cast("bigint")
+
+
+def day_bits(day: F.Column, first: dt.date, days: int) -> dict[str, F.Column]:
+    """Aggregates that mark each day from ``first`` on as one bit, 64 to a column; ``bit_total`` counts them."""
+    at = F.datediff(day, F.lit(first))
+    one = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(at, F.lit(64)).cast("int"))
+    return {f"_days{i}": F.bit_or(F.when(F.floor(at / 64) == i, one(i))) for i in range(days // 64 + 1)}
+
+
+def bit_total(names: Iterable[str]) -> F.Column:
+    return sum((F.coalesce(F.bit_count(n), F.lit(0)) for n in names), F.lit(0)).cast("bigint")
+
+
 def daily_store_summary(t: Tables) -> DataFrame:
     """Revenue, distinct customers and transactions per day and store over the whole history.
 
@@ -327,16 +360,17 @@ def customer_segments(t: Tables, days: int = 365) -> DataFrame:
     """
     prods = t.products.select("product_id", "category_id")
     lines = t.sales_last(days).filter(F.col("customer_id").isNotNull()).join(prods, "product_id", "left")
+    bits = day_bits(F.col("sale_date"), days_before(t.as_of, days), days)
     agg = lines.groupBy("customer_id").agg(
-        F.count_distinct("transaction_id").alias("total_transactions"),
         money(F.sum("total_amount")).alias("total_spent"),
         F.avg(F.col("total_amount").cast("double")).alias("avg_transaction_value"),
         F.min("sale_date").alias("first_purchase_date"),
         F.max("sale_date").alias("last_purchase_date"),
-        F.count_distinct("sale_date").alias("active_days"),
-        F.count_distinct("store_id").alias("stores_visited"),
-        F.count_distinct("category_id").alias("categories_purchased"),
-    )
+        *[v.alias(k) for k, v in bits.items()],
+        few("store_id").alias("stores_visited"),
+        few("category_id").alias("categories_purchased"),
+    ).withColumn("active_days", bit_total(bits))
+    agg = agg.join(value_counts(lines, "customer_id", {"total_transactions": "transaction_id"}), "customer_id")
     cust = t.customers.select(
         "customer_id", "first_name", "last_name", "email", "loyalty_tier", "preferred_store_id"
     )
@@ -414,18 +448,19 @@ def product_performance(t: Tables, days: int = 90, include_unsold: bool = False)
     adds every other product with zero sales and its last sale ever.
     """
     qty = F.col("quantity")
-    sales = t.sales_last(days).groupBy("product_id").agg(
+    lines, bits = t.sales_last(days), day_bits(F.col("sale_date"), days_before(t.as_of, days), days)
+    sales = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         money(F.sum("total_amount")).alias("total_revenue"),
         money(F.sum("discount_amount")).alias("total_discounts"),
-        F.count_distinct("transaction_id").alias("transaction_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("store_id").alias("stores_sold_in"),
         F.avg(F.when(qty != 0, F.col("total_amount").cast("double") / qty)).alias("avg_selling_price"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
-        F.count_distinct("sale_date").alias("active_sales_days"),
-    )
+        *[v.alias(k) for k, v in bits.items()],
+        few("store_id").alias("stores_sold_in"),
+    ).withColumn("active_sales_days", bit_total(bits))
+    distinct = {"transaction_count": "transaction_id", "unique_customers": "customer_id"}
+    sales = sales.join(value_counts(lines, "product_id", distinct), "product_id")
     prods = t.products.select("product_id", "product_name", "category_id", "retail_price", "unit_cost")
     if include_unsold:
         out = prods.join(sales, "product_id", "left")
@@ -490,18 +525,17 @@ def promotional_performance(t: Tables, days: int = 365, baseline_days: int = 180
     """
     start = t.as_of - dt.timedelta(days=days)
     promos = t.promotions.filter((F.col("start_date") >= F.lit(start)) & (F.col("start_date") <= F.lit(t.as_of)))
+    lines = t.sales_between().filter(F.col("promotion_id").isNotNull())
+    distinct = {"promotion_transactions": "transaction_id", "unique_customers": "customer_id"}
     tagged = (
-        t.sales_between()
-        .filter(F.col("promotion_id").isNotNull())
-        .groupBy("promotion_id")
+        lines.groupBy("promotion_id")
         .agg(
-            F.count_distinct("transaction_id").alias("promotion_transactions"),
             money(F.sum("total_amount")).alias("promotion_revenue"),
             money(F.sum("discount_amount")).alias("total_discount_given"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("store_id").alias("participating_stores"),
             F.avg(F.col("total_amount").cast("double")).alias("avg_transaction_value"),
+            few("store_id").alias("participating_stores"),
         )
+        .join(value_counts(lines, "promotion_id", distinct), "promotion_id")
     )
     baseline = (
         t.sales_last(baseline_days)

@@ -25,7 +25,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType, TimestampType
 
 from shelfscope.sources.schemas import BASE_TABLES, SCHEMAS, SIDE_TABLES
 
@@ -34,13 +34,24 @@ DEFAULT_AS_OF = dt.date(2026, 6, 30)
 INVENTORY_KEY = ["inventory_date", "store_id", "product_id"]
 
 
+def _changed(name: str, own: DataType, value: F.Column, declared: DataType) -> F.Column:
+    """Does the cast lose something, such as cents beyond the second or the time of a date?"""
+    if isinstance(declared, StringType):
+        return F.lit(False)
+    # Text is compared in a type that holds all it can say; other values are cast back.
+    exact = own
+    if isinstance(own, StringType):
+        exact = {DecimalType: DecimalType(38, 18), DateType: TimestampType()}.get(type(declared), declared)
+    return F.coalesce(F.col(name).try_cast(exact) != value.try_cast(exact), F.lit(False))
+
+
 def declared_columns(df: DataFrame, name: str) -> tuple[list[F.Column], F.Column]:
     """The declared columns of table ``name`` matched by name and cast, and what could not be cast.
 
     A column missing from the source becomes a typed null, so an optional
     column (such as ``ordered_date`` on inventory) never breaks a report. So
-    does a value that does not cast; the second result then says which one
-    (null for a row without such a value).
+    does a value that does not cast; the second result then says which one, and
+    also names a value that the cast rounds or cuts (null for a row without such values).
     """
     own = {f.name: f.dataType for f in df.schema.fields}
     cols, problems = [], []
@@ -52,7 +63,7 @@ def declared_columns(df: DataFrame, name: str) -> tuple[list[F.Column], F.Column
         else:
             value = F.col(f.name).try_cast(f.dataType)
             text = F.concat(F.lit(f"unreadable {f.name}: "), F.col(f.name).cast("string"))
-            problems.append(F.when(F.col(f.name).isNotNull() & value.isNull(), text))
+            problems.append(F.when(F.col(f.name).isNotNull() & (value.isNull() | _changed(f.name, own[f.name], value, f.dataType)), text))
         cols.append(value.alias(f.name))
     return cols, F.coalesce(*problems) if problems else F.lit(None).cast("string")
 

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from handmade import bundle, frame
-from shelfscope.operators import derive, merchandising, store, supply, views
+from shelfscope.operators import analytics, derive, merchandising, store, supply, views
 from shelfscope.operators.policies import filter_rows_by_store, mask_pii
 from shelfscope.plans import jobs
 from shelfscope.sources.tables import read_raw
@@ -409,3 +409,33 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(written.inputFiles()) > 3 and written.count() == 40_000
+
+
+def test_stock_of_unlisted_products_is_no_delivery(spark):
+    day = {"inventory_date": AS_OF, "store_id": "S", "received_quantity": 5, "ordered_date": AS_OF, "transferred_in": 1}
+    t = bundle(
+        spark, AS_OF, products=[{"product_id": "P", "supplier_id": "U"}], suppliers=[{"supplier_id": "U", "lead_time_days": 3}],
+        inventory_raw=[day | {"product_id": "P"}, day | {"product_id": "unlisted"}],
+    )
+    row = supply.logistics_metrics(t).first()
+    assert (row.avg_weekly_receipts, row.transfers_in) == (5.0, 1)
+
+
+def test_a_store_that_stands_still_is_flagged(spark):
+    sales = [
+        {"transaction_id": f"T{i}", "store_id": "S", "sale_date": AS_OF - dt.timedelta(days=i), "total_amount": Decimal(100 + i % 3)}
+        for i in range(1, 40)
+    ]
+    found = analytics.sales_anomalies(bundle(spark, AS_OF, sales_raw=sales)).collect()
+    assert [(r.sale_date, r.revenue, r.direction) for r in found] == [(AS_OF, 0.0, "DROP")]
+
+
+def test_values_that_a_cast_would_change_are_rejected(spark, scratch):
+    # Made-up lines as text; only the first converts without loss.
+    line = {"transaction_id": "T", "sale_date": "2026-06-01", "sale_timestamp": "2026-06-01T10:00:00.5Z", "store_id": "S",
+            "product_id": "P", "sku": "1", "quantity": "2", "unit_price": "10.10", "total_amount": "20.200"}
+    rows = [line, line | {"unit_price": "10.129"}, line | {"sale_date": "2026-06-01 10:00:00"}, line | {"quantity": "2.5"}]
+    kept, rejected = jobs.load_table(spark.createDataFrame(rows), "sales_transactions", scratch, dt.datetime(2026, 7, 1))
+    assert [str(r.total_amount) for r in kept.collect()] == ["20.20"]
+    assert sorted(r.reason for r in rejected.collect()) == [
+        "unreadable quantity: 2.5", "unreadable sale_date: 2026-06-01 10:00:00", "unreadable unit_price: 10.129"]
