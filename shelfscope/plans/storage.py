@@ -131,7 +131,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_version(spark, root, name, current)
 
 
-#: Folders that this process has written. Nothing else is ever removed.
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only what they have written themselves, in this process."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+#: Versions that this process has written. Nothing else is ever removed.
 _WRITTEN: set[str] = set()
 
 
@@ -139,8 +145,7 @@ def remove_version(spark: SparkSession, root: str, name: str, version: str) -> b
     """Delete the files of a table's version, if this process wrote them; says whether they are gone."""
     path = f"{root}/{name}/{version}"
     if path in _WRITTEN:
-        fs, p = _fs(spark, path)
-        fs.delete(p, True)
+        delete(spark, path)
         _WRITTEN.discard(path)
     return not exists(spark, path)
 

@@ -5,7 +5,7 @@ checkpoint folder and process each micro-batch in ``foreachBatch`` with
 ordinary DataFrame operations; the stock-alert job first passes its rows
 through a stateful step that holds the newest row per store and product
 in Spark's state store. Each batch appends its rows tagged with the
-batch id; nothing is ever overwritten or deleted. A batch replayed after a
+batch id; nothing is ever overwritten. A batch replayed after a
 failure reads the same input and appends the same rows again, and readers
 drop exact repeats, so a stop and restart from the checkpoint neither loses
 nor repeats a row.
@@ -59,7 +59,8 @@ def _unseen(events: DataFrame, folder: str, since: F.Column | None = None) -> Da
     spark = events.sparkSession
     if not storage.exists(spark, folder):
         return events
-    stored = spark.read.parquet(folder)
+    # With a schema, a folder that has no rows yet can be read too.
+    stored = spark.read.schema("event_id bigint, received_at timestamp, received_day date, sale_day date").parquet(folder)
     return events.join((stored if since is None else stored.filter(since)).select("event_id"), "event_id", "left_anti")
 
 
@@ -119,40 +120,59 @@ def ingested_lines(spark: SparkSession, target: str) -> DataFrame:
     return _read_batches(spark, f"{target}/lines").drop("batch", "received_day")
 
 
+#: How far behind the newest sale a line may be and still count.
+LATENESS = dt.timedelta(days=4)
+
+
 def stream_store_hourly_revenue(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Revenue, lines and transactions per store and UTC hour of sale, kept up to date per micro-batch.
 
-    Each batch stores its new lines' (store, hour, transaction, amount)
-    rows as state and writes the refreshed totals of the hours it touched
-    to ``<target>/updates/batch=<id>``. Lines are never dropped for
-    lateness, so the totals are exact. State is partitioned by sale day. A
-    redelivered event has the sale day of its first delivery, so however late
-    it comes, the days of the batch's own lines (a short list, collected per
-    batch) are all that must be read to count it once. Ids of events that
-    first came broken are kept in ``<target>/bad`` and stay out for good.
+    Each batch adds its new lines (store, hour, transaction, amount) to
+    ``<target>/state`` and writes the refreshed totals of the hours it touched to
+    ``<target>/updates/batch=<id>``; the newest total of an hour is the one that
+    counts. State is partitioned by sale day, and only the days of the batch's own
+    lines are read. Days that end ``LATENESS`` or more before the newest sale of earlier batches
+    are closed: later lines for them are left out, and the lines in their state are deleted, as
+    far as this process wrote them. An event counts once, and its first delivery decides; ids of those that first came
+    broken are kept in ``<target>/bad``.
     """
     state_folder, bad_folder, updates_folder = f"{target}/state", f"{target}/bad", f"{target}/updates"
+    newest = None
+    if storage.exists(spark, updates_folder):
+        newest = spark.read.parquet(updates_folder).agg(F.max("window_start")).first()[0]
+    written: dict[dt.date, list[str]] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
+        open_since = (newest - LATENESS).date() if newest else dt.date(1970, 1, 1)
         parsed = pos_feed.parse_events(pos_feed.first_deliveries(batch)).persist()
         lines = pos_feed.to_sales_lines(parsed).select(
             "event_id", "store_id", F.date_trunc("hour", "sale_timestamp").alias("window_start"), "transaction_id", "total_amount",
             utc_date("sale_timestamp").alias("sale_day"),
-        )
+        ).filter(F.col("sale_day") >= F.lit(open_since))
         days = [r[0] for r in lines.select("sale_day").distinct().collect()]
         same_days = F.col("sale_day").isin(days)
         bad = pos_feed.quarantine_rows(parsed).select("event_id", utc_date("received_at").alias("received_day"))
+        first_day = parsed.agg(utc_date(F.min("received_at") - F.lit(LATENESS))).first()[0]
         # An event that counts already stays good when a later delivery of it is broken.
-        new = _unseen(_unseen(lines, state_folder, same_days), bad_folder)
+        new = _unseen(_unseen(lines, state_folder, same_days), bad_folder, F.col("received_day") >= F.lit(first_day))
+        folders = {day: f"{state_folder}/sale_day={day}/batch={batch_id}" for day in days}
+        fresh = {day: folder for day, folder in folders.items() if not storage.exists(spark, folder)}
         _append(new, state_folder, batch_id, ("sale_day",))
         _append(bad, bad_folder, batch_id, ("received_day",))
+        for day, folder in fresh.items():
+            written.setdefault(day, []).append(folder)
         if days:
             touched = lines.select("store_id", "window_start").distinct()
             state = spark.read.parquet(state_folder).filter(same_days)
             _append(hourly_totals(state.join(touched, ["store_id", "window_start"], "left_semi")), updates_folder, batch_id)
+            newest = max(filter(None, [newest, lines.agg(F.max("window_start")).first()[0]]))
         parsed.unpersist()
+        for day in [d for d in written if d < (newest - LATENESS).date()] if newest else []:
+            for folder in written.pop(day):
+                storage.delete(spark, folder)
 
     return (
         _source(spark, source, "pos_events", files_per_batch)
@@ -172,8 +192,10 @@ def hourly_totals(rows: DataFrame) -> DataFrame:
 
 
 def store_hourly_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Current totals per store and hour from the stream's stored state."""
-    return hourly_totals(spark.read.parquet(f"{target}/state"))
+    """Current totals per store and hour: the newest update of each."""
+    totals = F.struct("revenue", "lines", "transactions")
+    last = spark.read.parquet(f"{target}/updates").groupBy("store_id", "window_start").agg(F.max_by(totals, "batch").alias("last"))
+    return last.select("store_id", "window_start", "last.*")
 
 
 def _alerted(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import Window
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.exprs import stock_alert
 from shelfscope.plans import jobs, storage
 from shelfscope.sources import pos_feed
+from shelfscope.sources.schemas import SCHEMAS
 from shelfscope.streaming import pos_stream
 
 
@@ -82,6 +85,48 @@ def test_hourly_revenue_restart_matches_batch(spark, odd_dir, scratch):
         assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_hourly_revenue_forgets_closed_hours(spark, scratch):
+    # Made-up events in four files: a redelivery, a late line that counts, one too late to, and two transactions of one hour.
+    def event(event_id, received, sold, transaction="E1"):
+        sale = {"transaction_id": transaction, "sale_timestamp": sold, "store_id": "S", "product_id": "P", "sku": "1",
+                "quantity": 1, "unit_price": 1.1, "total_amount": 1.19}
+        return event_id, dt.datetime.fromisoformat(received), "till", json.dumps(sale)
+
+    batches = [
+        [event(1, "2026-06-01T10:30", "2026-06-01T10:10:00Z"), event(2, "2026-06-01T10:31", "2026-06-01T12:10:00+02:00", "E2")],
+        [event(1, "2026-06-01T11:00", "2026-06-01T10:10:00Z"), event(3, "2026-06-05T09:00", "2026-06-05T09:00:00Z")],
+        [event(4, "2026-06-05T09:10", "2026-06-01T10:59:00Z"), event(5, "2026-06-09T09:10", "2026-06-09T09:10:00Z")],
+        [event(6, "2026-06-09T09:20", "2026-06-01T10:20:00Z")],
+    ]
+    source = f"{scratch}/feed"
+
+    def caught_up():
+        pos_stream.stream_store_hourly_revenue(spark, source, f"{scratch}/out", f"{scratch}/progress", 1).awaitTermination()
+
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["pos_events"]).coalesce(1).write.mode("append").parquet(source)
+        if i:  # the first run takes two batches, the others start again from the checkpoint
+            caught_up()
+    found = pos_stream.store_hourly_revenue(spark, f"{scratch}/out").orderBy("window_start").collect()
+    assert [(r.window_start.day, r.window_start.hour, str(r.revenue), r.lines, r.transactions) for r in found] == [
+        (1, 10, "3.57", 3, 2), (5, 9, "1.19", 1, 1), (9, 9, "1.19", 1, 1)]
+
+
+def test_hourly_revenue_deletes_the_state_of_closed_days(spark, scratch):
+    # Made-up events, one a day for a week.
+    rows = []
+    for day in range(1, 8):
+        at = dt.datetime(2026, 6, day, 10)
+        sale = {"transaction_id": "E", "sale_timestamp": at.isoformat(), "store_id": "S", "product_id": "P", "sku": "1",
+                "quantity": 1, "unit_price": 1, "total_amount": 1}
+        rows.append((day, at, "till", json.dumps(sale)))
+    _write_chunks(spark.createDataFrame(rows, SCHEMAS["pos_events"]), "received_at", f"{scratch}/feed", 7)
+    pos_stream.stream_store_hourly_revenue(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/progress", 1).awaitTermination()
+    assert pos_stream.store_hourly_revenue(spark, f"{scratch}/out").count() == 7
+    kept = {f for f in os.listdir(f"{scratch}/out/state") if f.startswith("sale_day") and os.listdir(f"{scratch}/out/state/{f}")}
+    assert kept == {f"sale_day=2026-06-0{day}" for day in range(3, 8)}
+
+
 def test_stock_alerts_restart_keep_newest_row(spark, odd_dir, scratch):
     inv = spark.read.parquet(os.path.join(odd_dir, "inventory_snapshots.parquet"))
     target = _run_in_two_phases(spark, inv, "created_at", pos_stream.stream_stock_alerts, scratch)
