@@ -226,8 +226,8 @@ def table_health(t: Tables) -> DataFrame:
 def operational_alerts(t: Tables, max_stockouts: int = 10, max_stores: int = 2, emit_log: bool = True) -> DataFrame:
     """Two threshold alerts: too many CRITICAL stock items, too many stores below 0.8 of target.
 
-    With ``emit_log`` the rows are evaluated once and each raised alert is
-    logged as a warning; the returned frame holds the same two rows.
+    With ``emit_log`` the two rows are evaluated here, once: each raised alert
+    is logged as a warning, and the returned frame holds those very rows.
     """
     crit = views.inventory_status(t).agg(F.count(F.when(F.col("priority") == "CRITICAL", 1)).alias("count"))
     low = views.store_performance(t).agg(F.count(F.when(F.col("sales_vs_target_ratio") < 0.8, 1)).alias("count"))
@@ -235,7 +235,10 @@ def operational_alerts(t: Tables, max_stockouts: int = 10, max_stores: int = 2,
     out = out.unionByName(
         low.select(F.lit("stores_below_target").alias("alert"), "count", F.lit(max_stores).alias("threshold"))
     ).withColumns({"threshold": F.col("threshold").cast("int"), "raised": F.col("count") > F.col("threshold")})
-    if emit_log:
-        for r in out.filter("raised").collect():
+    if not emit_log:
+        return out
+    rows = out.collect()
+    for r in rows:
+        if r["raised"]:
             log.warning("operational alert %s: %d above threshold %d", r["alert"], r["count"], r["threshold"])
-    return out
+    return out.sparkSession.createDataFrame(rows, out.schema)

@@ -26,7 +26,7 @@ from shelfscope.operators import merchandising as M
 from shelfscope.operators import store as S
 from shelfscope.operators import supply as C
 from shelfscope.operators import planning as P
-from shelfscope.plans import access, jobs, retention
+from shelfscope.plans import access, jobs, retention, stock_table
 from shelfscope.sources import pos_feed
 from shelfscope.session import checkpoint_root
 from shelfscope.streaming import pos_stream
@@ -482,6 +482,14 @@ def publish_marts(spark, path):
     return jobs.publish_marts(tables(spark, path), target, RUN_TIME, f"retail_marts_{target[-8:]}")
 
 
+def bucketed_inventory_status(spark, path):
+    """The stock status of every store and product, from snapshots stored in buckets by both."""
+    t, target = tables(spark, path), scratch_location(spark, "stock")
+    name = f"inventory_snapshots_{target[-8:]}"
+    stock_table.append_snapshots(t.inventory_raw, name, target)
+    return views.inventory_status(stock_table.with_bucketed_stock(t, name))
+
+
 def apply_data_retention(spark, path):
     t = tables(spark, path)
     live = {"sales_transactions": t.sales_raw, "inventory_snapshots": t.inventory_raw, "pos_events": t.pos_events}

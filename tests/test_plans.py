@@ -15,7 +15,7 @@ WRITES = {
     "clean_sales", "ingest_pos_feed", "load_base_tables", "refresh_marts", "initial_marts", "compact_table",
     "backup_table", "dashboard_refresh", "register_views", "stream_pos_ingest", "stream_store_hourly_revenue",
     "stream_stock_alerts", "operational_alerts", "category_tree_paths", "churn_propensity", "abc_analysis",
-    "pos_lines", "publish_marts", "apply_data_retention",
+    "pos_lines", "publish_marts", "apply_data_retention", "bucketed_inventory_status",
 }
 READS = sorted(
     n for n, f in vars(reports).items()
