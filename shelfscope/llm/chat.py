@@ -89,7 +89,12 @@ def learn_model(labelled: DataFrame, turns_col: str = "turns") -> dict[str, np.n
 
 
 def most_likely_states(lines: list[str], model: dict[str, np.ndarray]) -> list[int]:
-    """The Viterbi path over the lines."""
+    """The Viterbi path over the lines.
+
+    Of equally likely paths, that whose last state comes first in the model
+    wins, then the one before it, and so on. Time and memory grow with the
+    number of lines: a transcript of a million lines takes some 50 MB.
+    """
     shown = [model["marker"][:, m] + model["length"][:, n] + model["end"][:, e] for m, n, e in map(line_features, lines)]
     score, back = model["start"] + shown[0], []
     for seen in shown[1:]:

@@ -1,45 +1,41 @@
-"""Stupid-backoff language-model scores, computed by joining n-grams with their counts.
-
-Documents are dealt into blocks. A block lists its distinct words and word
-pairs with how often it has them; the lists of all blocks are dealt by
-hash, summed into the corpus's count tables, and each block gets the counts
-it asked for. Then every document is scored in its block. However frequent
-an n-gram is, a block asks for it once, so no hash value gathers more rows
-than there are blocks.
+"""Stupid-backoff language-model scores: n-grams joined with their counts, summed per document.
+
+Every word of every text is a row with the word before it (as 64-bit
+hashes). Word counts are a table of their own. Pairs of words are counted
+where hash partitioning brings their rows together, so the rows get their
+pair's count without a second shuffle. Then each row looks up the one word
+count that its score needs, and the scores are summed.
+
+Some words are everywhere. At most ``common`` words can make up one in
+``common`` of all words each; these, and the counts of pairs made of them
+alone, are tables of bounded size that every task gets whole, so their rows
+are scored where they are read. All other words and pairs are so rare that
+no partition gets more than a small share of the rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from math import log
 
-from shelfscope.llm.common import column
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+from shelfscope.llm.common import column, stored
 
 
-def _grams(bodies) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and of the pairs of neighbours of some texts, and the text that each word is from."""
-    texts = [body.split() if body else [] for body in bodies]
-    sizes = [len(t) for t in texts]
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in t), np.uint64, sum(sizes))
-    pairs = (words[:-1] * _ODD) ^ (words[1:] + (words[1:] << np.uint64(7)))
-    return words, pairs, np.repeat(np.arange(len(texts)), sizes)
+def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``doc`` (a hash of id and text) and the hashes of the text's words in order."""
+    body = F.coalesce(column(text_col).cast("string"), F.lit(""))
+    words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    key = column(id_col).cast("long")
+    return docs.select(key.alias("id"), F.xxhash64(key, body).alias("doc"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
-def _asked(bodies, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Distinct n-grams of a block in the order of their parts: keys, counts, parts, and where each place's key is."""
-    words, pairs, owner = _grams(bodies)
-    inside = owner[:-1] == owner[1:]
-    keys, index, counts = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True, return_counts=True)
-    part = (keys >> np.uint64(20)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.arange(len(keys))
-    return keys[order], counts[order], part[order].astype(np.int64), (place[index], owner, inside)
+def exploded_pairs(texts: DataFrame) -> DataFrame:
+    """A row for each word: ``doc``, ``word`` and the word ``before``, null for a text's first one."""
+    before = F.concat(F.array(F.lit(None).cast("long")), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))))
+    both = F.when(F.size("words") > 0, F.arrays_zip(before.alias("before"), F.col("words").alias("word")))
+    return texts.select("doc", F.inline(both))
 
 
 def score_documents(
@@ -48,7 +44,7 @@ def score_documents(
     text_col: str = "text",
     backoff: float = 0.4,
     least_count: int = 2,
-    block_bytes: int = 16 << 20,
+    common: int = 500,
 ) -> DataFrame:
     """Per document the id, ``n_words``, ``log_score`` and ``mean_log_score`` under the corpus's own bigram model.
 
@@ -58,48 +54,44 @@ def score_documents(
     word does without the factor. Scores are natural logarithms summed over
     the whole text. Documents without words have a score of 0 and no mean.
     Repeated rows and rows with a null id count for the model and are scored
-    like any other. An empty table gives an empty result.
+    like any other. ``common`` changes the plan, never the scores. An empty
+    table gives an empty result.
     """
-    texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("binary").alias("body"))
-    size = F.regexp_count(F.coalesce(column(text_col).cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    seen = docs.agg(F.sum(size).alias("words"), F.sum(F.octet_length(column(text_col))).alias("bytes")).first()
-    total, parts = seen.words or 0, max(1, -(-(seen.bytes or 0) // block_bytes))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", F.xxhash64("body")), F.lit(parts)))
-
-    def ask(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts, part, _ = _asked(group["body"], parts)
-        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        rows = [
-            (int(part[a]), group["block"].iloc[0], keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
-            for a, b in zip(edges, edges[1:], strict=False)
-        ]
-        return pd.DataFrame(rows, columns=["part", "block", "keys", "counts"])
-
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
-        _, index = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(index, counts).astype(np.int64)[index]
-        ends = np.cumsum([len(k) for k in keys])
-        found = [sums[b - len(k) : b].tobytes() for k, b in zip(keys, ends, strict=True)]
-        return pd.DataFrame({"part": group["part"], "block": group["block"], "found": found})
-
-    def score(texts_of: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        _, _, _, (place, owner, inside) = _asked(texts_of["body"], parts)
-        found = np.frombuffer(b"".join(answers.sort_values("part")["found"]), np.int64)
-        n = found[place] if len(place) else np.empty(0, np.int64)
-        words, pairs = n[: len(owner)], n[len(owner) :]
-        scores = np.log(np.maximum(words, 1)) - np.log(max(total, 1))
-        after = np.flatnonzero(inside) + 1
-        known = pairs >= least_count
-        scores[after] = np.where(known, np.log(np.maximum(pairs, 1) / words[after - 1]), scores[after] + np.log(backoff))
-        sizes = np.bincount(owner, minlength=len(texts_of))
-        sums = np.bincount(owner, scores, len(texts_of))
-        return pd.DataFrame({"id": texts_of["id"], "n_words": sizes, "log_score": sums})
-
-    asked = blocks.groupBy("block").applyInPandas(ask, "part long, block long, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInPandas(answer, "part long, block long, found binary")
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    scored = scored.applyInPandas(score, "id long, n_words long, log_score double")
-    mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
-    return scored.select(F.col("id").alias(id_col), "n_words", "log_score", mean.alias("mean_log_score"))
+    texts = hashed_texts(docs, id_col, text_col)
+    pairs = exploded_pairs(texts)
+    counts = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    frequent = F.broadcast(counts.filter(F.col("n") * common >= total))
+
+    marked = pairs.join(frequent.withColumnRenamed("n", "n_word"), "word", "left")
+    marked = marked.join(frequent.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
+    first, here = F.col("before").isNull(), F.expr("n_word is not null and (before is null or n_before is not null)")
+
+    frequent_pairs = marked.filter(here & ~first).groupBy("before", "word").agg(F.count(F.lit(1)).alias("n_pair"))
+    frequent_pairs = F.broadcast(stored(frequent_pairs.filter(F.col("n_pair") >= least_count), "pair-counts"))
+    alone = F.log("n_word") - log(total) + F.when(first, 0.0).otherwise(log(backoff))
+    after = F.log("n_pair") - F.log("n_before")
+    scored_here = marked.filter(here).join(frequent_pairs, ["before", "word"], "left").select(
+        "doc", first.alias("first"), F.coalesce(after, alone).alias("score")
+    )
+
+    # Each other row needs one word count: that of the word before in a known pair, else its own word's.
+    seen = F.count(F.lit(1)).over(Window.partitionBy("before", "word"))
+    rare = marked.filter(~here).select("doc", "before", "word").withColumn("n_pair", seen)
+    known = ~first & (F.col("n_pair") >= least_count)
+    rare = rare.select(
+        "doc", first.alias("first"), known.alias("known"),
+        F.when(known, F.log("n_pair")).when(first, -log(total)).otherwise(log(backoff) - log(total)).alias("part"),
+        F.when(known, F.col("before")).otherwise(F.col("word")).alias("word"),
+    )
+    score = F.col("part") + F.when(F.col("known"), -F.log("n")).otherwise(F.log("n"))
+    looked_up = rare.join(frequent, "word").unionByName(rare.join(frequent, "word", "left_anti").join(counts, "word"))
+    every = scored_here.unionByName(looked_up.select("doc", "first", score.alias("score")))
+
+    # Rows that repeat an id and its text share a hash; each of them has one first word.
+    sums = every.groupBy("doc").agg((F.sum("score") / F.count_if("first")).alias("log_score"))
+    out = texts.select("id", "doc", F.size("words").alias("n_words")).join(sums, "doc", "left")
+    return out.select(
+        F.col("id").alias(id_col), "n_words", F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
+        (F.col("log_score") / F.col("n_words")).alias("mean_log_score"),
+    )

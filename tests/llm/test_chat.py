@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
-from shelfscope.llm.chat import format_transcripts, learn_model, render
+import numpy as np
+
+from shelfscope.llm.chat import (
+    FEATURES, ROLES, format_transcripts, learn_model, line_features, most_likely_states, parse_transcript, render,
+)
 
 STYLES = [("System: ", "User: ", "Assistant: "), ("### Context: ", "Q: ", "A: "), ("[system]: ", "[human]: ", "[bot]: ")]
 
@@ -46,3 +51,42 @@ def test_a_model_without_labels_follows_the_markers(spark):
     table = spark.createDataFrame([(1, "User: a\nBot: b\nUser: c")], "conv_id long, transcript string")
     assert [t.role for t in format_transcripts(table, model).first().turns] == ["user", "assistant", "user"]
     assert format_transcripts(table.limit(0), model).count() == 0
+
+
+def path_score(path, lines, model):
+    score = model["start"][path[0]] + sum(model["move"][a, b] for a, b in zip(path, path[1:]))
+    for state, line in zip(path, lines):
+        score += sum(model[name][state, value] for name, value in zip(("marker", "length", "end"), line_features(line)))
+    return score
+
+
+def random_model(rng, values):
+    """Log weights drawn from a few values, so that ties occur."""
+    n = 2 * len(ROLES)
+    shapes = {"start": (n,), "move": (n, n), **{k: (n, f) for k, f in zip(("marker", "length", "end"), FEATURES)}}
+    return {name: np.log(rng.choice(values, shape)) for name, shape in shapes.items()}
+
+
+def test_states_are_the_best_of_all_paths():
+    rng = np.random.default_rng(4)
+    lines = ["User: hi?", "Bot: yes.", "", "some more words here", "Narrator: x", "System: be kind", "A: " + "w " * 90]
+    for values in (np.linspace(0.01, 1, 50), np.array([0.25, 0.5])):
+        for _ in range(15):
+            model = random_model(rng, values)
+            shown = list(rng.choice(lines, rng.integers(1, 6)))
+            every = {p: path_score(p, shown, model) for p in itertools.product(range(6), repeat=len(shown))}
+            best = max(every.values())
+            tied = [p for p, score in every.items() if score > best - 1e-9]
+            found = tuple(most_likely_states(shown, model))
+            assert found in tied
+            if len(tied) == 1:
+                assert found == tied[0]
+
+
+def test_a_tie_goes_to_the_first_state_and_long_transcripts_stay_whole():
+    flat = {name: np.zeros_like(table) for name, table in random_model(np.random.default_rng(1), [0.5]).items()}
+    assert most_likely_states(["a", "b", "c"], flat) == [0, 0, 0]
+    model = random_model(np.random.default_rng(2), np.linspace(0.01, 1, 50))
+    text = "User: made-up line\nand more\n" * 30_000
+    turns = parse_transcript(text, model)
+    assert sum(said.count("\n") + 1 for _, said in turns) == text.count("\n") + 1

@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from math import log
 
+import pytest
+
 from shelfscope.llm.ngrams import score_documents
 
 
@@ -23,17 +25,21 @@ def direct(rows, backoff=0.4, least=2):
     return out
 
 
-def test_scores_match_a_direct_calculation(spark):
+@pytest.mark.parametrize("common", [1, 40, 10**6])
+def test_scores_match_a_direct_calculation(spark, common):
     rng = random.Random(6)
-    common = ["the", "of", "é"]
+    often = ["the", "of", "é"]
     rows = [
-        (i, " ".join(rng.choice(common) if rng.random() < 0.6 else f"w{rng.randrange(400)}" for _ in range(rng.randrange(60))))
+        (i, " ".join(rng.choice(often) if rng.random() < 0.6 else f"w{rng.randrange(400)}" for _ in range(rng.randrange(60))))
         for i in range(500)
     ]
     rows += [(600, None), (601, " "), (602, "once"), (603, "the of " * 20_000), (None, "the of w1")]
+    rows += [(7, rows[7][1]), (7, rows[7][1]), (604, rows[7][1])]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_words string")
     expected = direct(rows)
-    found = {r.doc_id: r for r in score_documents(docs).collect()}
+    scored = score_documents(docs, common=common).collect()
+    assert Counter(r.doc_id for r in scored) == Counter(i for i, _ in rows)
+    found = {r.doc_id: r for r in scored}
     assert set(found) == set(expected)
     for i, r in found.items():
         n, score = expected[i]
