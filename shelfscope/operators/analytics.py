@@ -104,17 +104,26 @@ def _weekly_grid(sales: DataFrame, last_week: dt.date, weeks: int, min_weeks: in
     )
 
 
-def _levels(grid: DataFrame, weeks: int, alphas: tuple[float, ...]) -> DataFrame:
-    """Exponentially smoothed level at the end of each pair's grid, one column per smoothing weight.
+def elapsed_week(d: dt.date) -> float:
+    """The part of the Monday week of ``d`` that is over at the end of that day."""
+    return (d.weekday() + 1) / 7
+
+
+def smoothed_level(alpha: F.Column, weeks: int, elapsed: float = 1.0) -> F.Column:
+    """Exponentially smoothed units a week at the end of a pair's grid, as an aggregate.
 
     Simple exponential smoothing started at the first week has the closed
-    form of a weighted mean with weights ``(1 - a) ** age``; every weight is
-    computed in the same aggregation pass.
+    form of a weighted mean with weights ``(1 - alpha) ** age``. Of the last
+    week only the part ``elapsed`` is over, so it counts as that part of a week.
     """
-    cols = []
-    for i, a in enumerate(alphas):
-        w = F.pow(F.lit(1.0 - a), F.lit(weeks - 1) - F.col("i"))
-        cols.append((F.sum(F.col("units") * w) / F.sum(w)).alias(f"_level{i}"))
+    w = F.pow(F.lit(1.0) - alpha, F.lit(weeks - 1) - F.col("i"))
+    length = F.when(F.col("i") == weeks - 1, elapsed).otherwise(1.0)
+    return F.sum(F.col("units") * w) / F.sum(length * w)
+
+
+def _levels(grid: DataFrame, weeks: int, alphas: tuple[float, ...]) -> DataFrame:
+    """The smoothed level of each pair, one column per smoothing weight, all in one aggregation pass."""
+    cols = [smoothed_level(F.lit(a), weeks).alias(f"_level{i}") for i, a in enumerate(alphas)]
     return grid.groupBy("store_id", "product_id").agg(*cols)
 
 
@@ -134,7 +143,8 @@ def _fit_alpha(sales: DataFrame, cutoff: dt.date, weeks: int, min_weeks: int, ho
     )
     joined = _levels(grid, weeks, SMOOTHING_GRID).join(actual, ["store_id", "product_id"], "left")
     truth = F.coalesce(F.col("_actual"), F.lit(0.0))
-    errors = joined.agg(*[F.sum(F.abs(F.col(f"_level{i}") * horizon - truth)).alias(f"e{i}") for i in range(len(SMOOTHING_GRID))])
+    span = horizon - 1 + elapsed_week(cutoff)
+    errors = joined.agg(*[F.sum(F.abs(F.col(f"_level{i}") * span - truth)).alias(f"e{i}") for i in range(len(SMOOTHING_GRID))])
     pairs = F.array(*[F.struct(F.col(f"e{i}").alias("err"), F.lit(a).alias("alpha")) for i, a in enumerate(SMOOTHING_GRID)])
     return errors.select(F.array_min(pairs)["alpha"]).scalar()
 
@@ -154,13 +164,13 @@ def demand_forecast(
     absolute error is used (a scalar chosen inside the plan, no driver
     round trip). Intermittent series are common, so counting weeks without
     sales as zeros is what lets this beat repeating the last selling week.
+    The running week counts only for the days that are over.
     """
     sales = t.sales_between()
     last = week_start_of(t.as_of)
     alpha = _fit_alpha(sales, t.as_of, weeks, min_weeks, horizon) if fit else F.lit(0.3)
     grid = _weekly_grid(sales, last, weeks, min_weeks)
-    w = F.pow(F.lit(1.0) - alpha, F.lit(weeks - 1) - F.col("i"))
-    level = grid.groupBy("store_id", "product_id").agg((F.sum(F.col("units") * w) / F.sum(w)).alias("level"))
+    level = grid.groupBy("store_id", "product_id").agg(smoothed_level(alpha, weeks, elapsed_week(t.as_of)).alias("level"))
     ahead = F.sequence(F.lit(1), F.lit(horizon))
     return level.select(
         "store_id", "product_id", F.explode(ahead).alias("h"), F.greatest(F.col("level"), F.lit(0.0)).alias("forecast_units")

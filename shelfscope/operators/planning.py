@@ -42,7 +42,7 @@ def promotion_store_test(t: Tables, t_cut: float = 1.96) -> DataFrame:
     A store's change is its mean daily revenue during the promotion less that
     of the equally long period before it. Sales are summed by store and day
     first and then meet the promotions' days, so lines are read once however
-    many promotions overlap.
+    many promotions overlap, and none from before the first period compared.
     """
     named = F.trim("applicable_stores")
     days = F.datediff("end_date", "start_date") + 1
@@ -51,7 +51,9 @@ def promotion_store_test(t: Tables, t_cut: float = 1.96) -> DataFrame:
         F.transform(F.split(named, ","), lambda store: F.trim(store)).alias("chosen"),
     ).filter("days > 0")
     on_days = tests.withColumn("sale_date", F.explode(F.expr("sequence(date_sub(start_date, days), end_date)")))
-    daily = t.sales_between().groupBy("store_id", "sale_date").agg(F.sum("total_amount").alias("revenue"))
+    period = tests.agg(F.min(F.date_sub("start_date", F.col("days"))).alias("first"), F.max("end_date").alias("last"))
+    compared = t.sales_between().filter(F.col("sale_date").between(period.select("first").scalar(), period.select("last").scalar()))
+    daily = compared.groupBy("store_id", "sale_date").agg(F.sum("total_amount").alias("revenue"))
     during = F.col("sale_date") >= F.col("start_date")
     change = F.sum(F.when(during, F.col("revenue")).otherwise(-F.col("revenue"))).cast("double")
     changes = (

@@ -70,3 +70,10 @@ def test_sizing_conf_bounds_broadcasts():
     conf = sizing_conf(10 << 40, broadcast_bytes=256 << 20)
     assert conf["spark.sql.autoBroadcastJoinThreshold"] == str(64 << 20)
     assert conf["spark.sql.adaptive.autoBroadcastJoinThreshold"] == str(256 << 20)
+
+
+def test_promotion_test_drops_other_days_before_the_first_shuffle(spark, data_dir):
+    text = plan_text(reports.promotion_store_test(spark, os.path.join(data_dir, "sf0.001"))).split("\n\n")
+    read = next(i for i, part in enumerate(text) if "Scan parquet" in part and "total_amount" in part)
+    shuffled = next(i for i, part in enumerate(text) if i > read and "Exchange" in part)
+    assert any("Filter" in part and "ubquery" in part and "sale_date" in part for part in text[read:shuffled])

@@ -439,3 +439,13 @@ def test_values_that_a_cast_would_change_are_rejected(spark, scratch):
     assert [str(r.total_amount) for r in kept.collect()] == ["20.20"]
     assert sorted(r.reason for r in rejected.collect()) == [
         "unreadable quantity: 2.5", "unreadable sale_date: 2026-06-01 10:00:00", "unreadable unit_price: 10.129"]
+
+
+def test_forecast_counts_the_running_week_by_its_days(spark):
+    """Ten units every day, seen up to a Tuesday: the forecast stays at 70 a week."""
+    as_of = dt.date(2026, 6, 30)
+    days = [as_of - dt.timedelta(days=i) for i in range(200)]
+    sales = [{"store_id": "S", "product_id": "P", "sale_date": d, "quantity": 10} for d in days]
+    for fit in (True, False):
+        found = analytics.demand_forecast(bundle(spark, as_of, sales_raw=sales), fit=fit).collect()
+        assert len(found) == 4 and all(abs(r.forecast_units - 70) < 1e-9 for r in found)
