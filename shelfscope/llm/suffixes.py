@@ -77,6 +77,7 @@ def shared_passages(
     least_words: int = 50,
     phrase: int = 8,
     window: int = 24,
+    common: int = 10_000,
 ) -> DataFrame:
     """One row per passage of at least ``least_words`` words that stands elsewhere too: ``id, begin, end, other_id``.
 
@@ -88,7 +89,8 @@ def shared_passages(
 
     The order covers the suffixes' words and the ids, so a passage in a third
     of all documents spans many tasks. Neighbours on either side of a border
-    between two tasks are compared in a second step.
+    between two tasks are compared in a second step. ``common`` changes the
+    plan, never the passages.
     """
     rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("binary").alias("body"))
     rows = rows.filter("id is not null and length(body) > 0")
@@ -100,11 +102,15 @@ def shared_passages(
                 {"id": batch["id"], "at": [f[0].astype(np.int32) for f in found], "key": [f[1].view(np.int64) for f in found]}
             )
 
-    arrays = rows.mapInPandas(anchored, "id long, at array<int>, key array<long>")
+    arrays = stored(rows.mapInPandas(anchored, "id long, at array<int>, key array<long>"), "anchors")
     anchors = arrays.select("id", F.inline(F.arrays_zip("at", "key")))
-    often = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    repeated = anchors.join(often, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("starts"))
-    repeated = stored(repeated, "starts")
+    often = stored(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "phrases")
+    # At most ``common`` phrases can make up one in ``common`` of all positions each. Every task gets
+    # these whole, so the positions of a very common phrase stay where they are.
+    most = F.broadcast(often.filter(F.col("n") * common >= arrays.agg(F.sum(F.size("key"))).scalar()).select("key"))
+    others = anchors.join(most, "key", "left_anti").join(often.select("key"), "key")
+    repeated = anchors.join(most, "key").unionByName(others)
+    repeated = stored(repeated.groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("starts")), "starts")
 
     order = ["key", "right", "left", "id", "at"]
     suffix_types = "key long, right binary, left binary, id long, at int"

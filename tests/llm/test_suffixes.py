@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import contextlib
 import random
 
+import pytest
+
 from shelfscope.llm.suffixes import shared_passages
 
 
@@ -62,3 +65,34 @@ def test_texts_with_the_end_of_a_passage_do_not_hide_it(spark):
     for tasks in ("8", "90"):
         with settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             assert {r.doc_id: (r.begin, r.end) for r in shared_passages(docs).collect()} == expected
+
+
+def repeated_spans(rows, least=50):
+    """Every place in a window of ``least`` words that stands at two places, joined into spans."""
+    texts = {i: text.split() for i, text in rows}
+    places = collections.defaultdict(list)
+    for i, text in texts.items():
+        for at in range(len(text) - least + 1):
+            places[tuple(text[at : at + least])].append((i, at))
+    spans = collections.defaultdict(list)
+    for i, at in sorted(place for found in places.values() if len(found) > 1 for place in found):
+        if spans[i] and at <= spans[i][-1][1]:
+            spans[i][-1] = (spans[i][-1][0], at + least)
+        else:
+            spans[i].append((at, at + least))
+    return {(i, *span) for i, found in spans.items() for span in found}
+
+
+@pytest.mark.parametrize("common", [1, 10**6])
+def test_passages_equal_a_search_of_all_windows(spark, common):
+    rng = random.Random(21)  # made-up words
+    parts = [words(rng, rng.randrange(10, 70)) for _ in range(60)]
+    rows = []
+    for i in range(250):
+        chosen = [parts[0]] + [rng.choice(parts) if rng.random() < 0.6 else words(rng, 30) for _ in range(rng.randrange(1, 7))]
+        rng.shuffle(chosen)
+        rows.append((i, " ".join(w for part in chosen for w in part)))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), common=common).collect()
+    expected = repeated_spans(rows)
+    assert len(expected) > 60
+    assert {(r.doc_id, r.begin, r.end) for r in found} == expected
