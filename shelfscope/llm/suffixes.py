@@ -53,7 +53,8 @@ def _common(a: list[bytes], b: list[bytes]) -> int:
 
 def _matches(rows: list[tuple]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=["id", "begin", "end", "other_id", "edge", "digest"], dtype=object)
-    out["edge"] = [None if e is None else dict(zip(("key", "right", "left", "id", "at"), e)) for e in out["edge"]]
+    edges = [None if e is None else dict(zip(("key", "right", "left", "id", "at"), e)) for e in out["edge"]]
+    out["edge"] = pd.Series(edges, dtype=object)  # without rows pandas would take it for numbers
     return out
 
 

@@ -96,3 +96,11 @@ def test_passages_equal_a_search_of_all_windows(spark, common):
     expected = repeated_spans(rows)
     assert len(expected) > 60
     assert {(r.doc_id, r.begin, r.end) for r in found} == expected
+
+
+def test_batches_without_any_match(spark):
+    rng = random.Random(8)  # made-up words
+    phrases = [words(rng, 12) for _ in range(20)]
+    rows = [(i, " ".join(words(rng, 40) + rng.choice(phrases) + words(rng, 40))) for i in range(200)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
