@@ -181,6 +181,22 @@ def test_silver_sales_and_compaction_keep_every_row(spark, odd_dir, scratch):
     assert compacted.exceptAll(sales).count() == 0 and sales.exceptAll(compacted).count() == 0
 
 
+def test_staged_rows_are_gone_after_a_load(spark, scratch):
+    # Made-up categories as text; the checks of a row run once, on the way into the staged table.
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def level(text):
+        seen.add(1)
+        return text
+
+    raw = spark.createDataFrame([(f"C{i}", "x", str(i) if i else "no") for i in range(10)], "category_id string, category_name string, level string")
+    raw = raw.select("category_id", "category_name", level.asNondeterministic()("level").alias("category_level"))
+    kept, rejected = jobs.load_table(raw, "categories", scratch, dt.datetime(2026, 7, 1))
+    assert (kept.count(), rejected.count(), seen.value) == (9, 1, 10)
+    assert not [name for name in os.listdir(scratch) if name.startswith("_staged")]
+
+
 def test_ingest_json_appends_each_file_once(spark, scratch):
     # Made-up sales lines in multi-line JSON files; one line lacks its store and one has a non-number quantity.
     import json
