@@ -197,6 +197,19 @@ def test_staged_rows_are_gone_after_a_load(spark, scratch):
     assert not [name for name in os.listdir(scratch) if name.startswith("_staged")]
 
 
+def test_compaction_bounds_the_rows_of_a_task(spark, scratch):
+    def tasks(days: int) -> int:
+        rows = spark.range(4000).selectExpr(f"date'2026-01-01' + cast(id % {days} as int) as sale_date", "'S' as store_id", "id as product_id")
+        out = jobs.compact_table(rows, scratch, f"sales_{days}", task_rows=100)
+        assert out.exceptAll(rows).isEmpty() and out.count() == 4000
+        names = [r[0] for r in out.select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).distinct().collect()]
+        return len(names)
+
+    cores = spark.sparkContext.defaultParallelism
+    # Many small days are dealt to many tasks; a single day that fits one file isn't cut further.
+    assert tasks(4 * cores) > 2 * cores and tasks(1) <= cores
+
+
 def test_ingest_json_appends_each_file_once(spark, scratch):
     # Made-up sales lines in multi-line JSON files; one line lacks its store and one has a non-number quantity.
     import json
