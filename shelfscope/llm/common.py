@@ -31,11 +31,11 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: int) -> DataFrame:
     """Write a table to the shared folder and read it back: it is computed once, survives lost
-    executors, and Spark knows its true size when it plans joins with it."""
+    executors, and Spark knows its true size when it plans joins with it. ``options`` are the writer's."""
     path = shared_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

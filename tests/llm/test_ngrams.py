@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from math import log
+from pathlib import Path
 
 import pytest
 
@@ -49,3 +51,23 @@ def test_scores_match_a_direct_calculation(spark, common):
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def shuffled_bytes(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path: path.stat().st_size for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_shuffled_pairs_do_not_stay_on_disk(spark):
+    rng = random.Random(8)
+    n_words = 300_000
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(300))) for i in range(n_words // 300)]
+    earlier = shuffled_bytes(spark)
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(r.n_words for r in scored.collect()) == n_words
+    for _ in range(20):
+        left = sum(size for path, size in shuffled_bytes(spark).items() if path not in earlier)
+        if left < 2 * n_words:
+            break
+        time.sleep(0.5)
+    assert left < 2 * n_words
