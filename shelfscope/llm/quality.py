@@ -11,7 +11,7 @@ labels exist to show anything, a rule rejects nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import exp, lgamma, log, log1p
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfscope.llm.common import column, stored
 
@@ -63,25 +63,24 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return n, chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def counted(texts: pa.Array) -> pa.Array:
+    """``COUNTS`` of each text, as a struct."""
+    counts = np.array([text_counts(text.as_py()) for text in texts], np.int64).reshape(-1, len(COUNTS))
+    return pa.StructArray.from_arrays([pa.array(c) for c in counts.T], COUNTS)
+
+
 def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str, carry: str | None = None) -> DataFrame:
-    """Rows ``(id, stratum, *COUNTS)``, one per document; ``carry`` adds a column with the whole input row."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.array([text_counts(text.as_py()) for text in batch.column("body")], np.int64).reshape(-1, len(COUNTS))
-            kept = [c for c in batch.schema.names if c != "body"]
-            columns = [*(batch.column(c) for c in kept), *(pa.array(c) for c in counts.T)]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, *COUNTS])
-
-    texts = docs.select(
-        column(id_col).cast("long").alias("id"), column(stratum_col).cast("string").alias("stratum"),
-        *([F.struct(*[column(c) for c in docs.columns]).alias(carry)] if carry else []),
-        column(text_col).alias("body"),
+    """Rows ``(id, stratum, *COUNTS)``, one per document; ``carry`` adds a column with the whole input row.
+
+    Only the texts are sent to Python. The other columns, and the rows carried along, stay with Spark.
+    """
+    own = [F.struct(*[column(c) for c in docs.columns]).alias(carry)] if carry else []
+    rows = docs.select(
+        column(id_col).cast("long").alias("id"), column(stratum_col).cast("string").alias("stratum"), *own,
+        counted(column(text_col)).alias("counts"),
     )
-    schema = StructType(texts.drop("body").schema.fields)
-    for name in COUNTS:
-        schema = schema.add(name, "long")
-    return texts.mapInArrow(counted, schema)
+    return rows.select("id", "stratum", *([column(carry)] if carry else []), "counts.*")
 
 
 def binomial_tail(rejected: int, good: int, share: float) -> float:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from math import comb
 
-from shelfscope.llm.quality import binomial_tail, choose_cutoff, judge, text_counts
+from shelfscope.llm.quality import binomial_tail, choose_cutoff, judge, measured, text_counts
 
 
 def plain_counts(text):
@@ -82,3 +83,11 @@ def test_very_long_text_and_whole_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     found = judge(docs, labels, carry="document").filter("kept").select("document.*").collect()
     assert sorted(map(tuple, found), key=lambda r: r[3]) == [rows[0], rows[3]]
+
+
+def test_only_texts_go_to_python(spark):
+    docs = spark.createDataFrame([(1, "a b c a b c #", "en", "x"), (None, None, None, "y")], "doc_id long, text string, lang string, more string")
+    found = measured(docs, "doc_id", "text", "lang", carry="document")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w*(?:Python|InArrow|InPandas)) (.*?#)", plan) == [("ArrowEvalPython", "[counted(text#")]
+    assert [tuple(r) for r in found.select("id", "document.more", "n_words", "n_symbols", "n_repeat_words").collect()] == [(1, "x", 7, 1, 6), (None, "y", 0, 0, 0)]
