@@ -5,10 +5,14 @@ from __future__ import annotations
 import collections
 import contextlib
 import random
+import time
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.llm.suffixes import shared_passages
+from shelfscope.session import checkpoint_root
 
 
 @contextlib.contextmanager
@@ -104,3 +108,48 @@ def test_batches_without_any_match(spark):
     rows = [(i, " ".join(words(rng, 40) + rng.choice(phrases) + words(rng, 40))) for i in range(200)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("held, slices", [(1, 1), (7, 3)])
+def test_slices_and_memory_leave_the_passages_alone(spark, held, slices):
+    rng = random.Random(22)  # made-up words
+    parts = [words(rng, rng.randrange(10, 70)) for _ in range(40)]
+    rows = [(i, " ".join(w for part in rng.sample(parts, rng.randrange(1, 6)) for w in part + words(rng, i % 3))) for i in range(200)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), held=held, slices=slices).collect()
+    assert {(r.doc_id, r.begin, r.end) for r in found} == repeated_spans(rows)
+
+
+def texts_around_a_passage(rng, n):
+    passage = words(rng, 60)
+    return [(i, " ".join(words(rng, 40) + passage + words(rng, 40))) for i in range(n)]
+
+
+def test_sorted_suffixes_do_not_stay_on_disk(spark):
+    docs = spark.createDataFrame(texts_around_a_passage(random.Random(5), 3000), "doc_id long, text string")  # made-up words
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {path: path.stat().st_size for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    earlier = shuffled()
+    shared_passages(docs)
+    for _ in range(50):  # Spark removes them in the background
+        left = sum(size for path, size in shuffled().items() if path not in earlier)
+        if left < 100_000:
+            break
+        time.sleep(0.2)
+    assert left < 100_000
+
+
+def test_windows_that_stand_at_one_place_are_seldom_stored(spark):
+    rng = random.Random(6)  # made-up words
+    texts = [text for _ in range(60) for _, text in texts_around_a_passage(rng, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    earlier = set(root.glob("matches-*"))
+    assert shared_passages(docs).count() == 300
+    stored = [str(path) for path in set(root.glob("matches-*")) - earlier]
+    assert stored
+    # The passage takes the words 40 to 99. Only suffixes that begin like those of another task may bring other windows along.
+    windows = spark.read.parquet(*stored).filter(F.col("digest").isNotNull())
+    assert windows.filter(~F.col("begin").between(40, 50)).count() < 1000
